@@ -1,0 +1,30 @@
+"""Size-checked broadcast.
+
+A side is broadcast only when it is shown to be small: either its row count
+is bounded by construction (a top-n, a fixed word list) or it is counted and
+found below the limit. Otherwise the join is left to a shuffle join, which
+adaptive execution may still turn into a broadcast at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows up to this count go out as a broadcast hash table.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else return it as is.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the side turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_bounded(df: DataFrame) -> DataFrame:
+    """Broadcast a side whose size is bounded by construction (caller's proof)."""
+    return F.broadcast(df)
