@@ -156,11 +156,12 @@ def corpus_of(t: dict[str, DataFrame]) -> DataFrame:
         "chunk_id", "source", "row_no", "text", "metadata")
 
 
+# Result table each route returns, and its columns ranked descending.
 ROUTE_TABLES = {
-    "topics": ("themes", [F.desc("recent_30d_count"), F.desc("priority_score"), F.desc("review_count")]),
-    "rating_drops": ("recent_rating_drop", [F.desc("rating_drop"), F.desc("recent_review_count")]),
-    "categories": ("category_summary", [F.desc("low_score_ratio"), F.desc("review_count")]),
-    "titles": ("title_summary", [F.desc("low_score_ratio"), F.desc("review_count")]),
+    "topics": ("themes", ["recent_30d_count", "priority_score", "review_count"]),
+    "rating_drops": ("recent_rating_drop", ["rating_drop", "recent_review_count"]),
+    "categories": ("category_summary", ["low_score_ratio", "review_count"]),
+    "titles": ("title_summary", ["low_score_ratio", "review_count"]),
 }
 
 
@@ -169,7 +170,7 @@ def route_chunks_of(t: dict[str, DataFrame]) -> DataFrame:
     keys = {"topics": "themes", "rating_drops": "rating_drops", "categories": "categories", "titles": "titles"}
     parts = []
     for route, (source, order) in ROUTE_TABLES.items():
-        r = _render(t[keys[route]], source, order + [F.lit(1)], TOP_K, source)
+        r = _render(t[keys[route]], source, [F.desc(c) for c in order] + [F.lit(1)], TOP_K, source)
         parts.append(r.select(F.lit(route).alias("route"), "row_no", "source", "text"))
     parts.append(t["digest"].select(
         F.lit("insight_cards").alias("route"),

@@ -16,8 +16,14 @@ REVIEW_TABLES = {"app": "app_reviews", "game": "game_reviews"}
 SOURCE_TABLES = ("app_info", "game_info", "app_reviews", "game_reviews")
 
 
+_TYPES = {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(),
+          "timestamp": T.TimestampType()}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)  # DDL string -> StructType
+    """StructType from 'name type, name type, ...' (no session needed)."""
+    fields = [f.split() for f in ddl.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[dtype]) for name, dtype in fields])
 
 
 DECLARED_SCHEMAS: dict[str, T.StructType] = {
