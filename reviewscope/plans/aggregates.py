@@ -17,7 +17,7 @@ from reviewscope.functions.labels import round_even, share
 from reviewscope.operators.ngrams import top_terms, with_terms
 from reviewscope.operators.quantiles import approx_quantiles, exact_median
 from reviewscope.plans.base import load_base
-from reviewscope.plans.common import days_before, job, latest_date
+from reviewscope.plans.common import days_before, job, latest_date, with_base
 from reviewscope.sources.tables import read_table
 
 RECENT_DAYS = 30
@@ -409,3 +409,146 @@ def approx_distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based median, 90th and 99th percentile text length per rating bucket."""
     return approx_text_length_quantiles_of(_base(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _trend_sql(unit: str) -> str:
+    start = "cast(review_date as date)" if unit == "day" else f"cast(date_trunc('{unit}', review_date) as date)"
+    return with_base(f"""
+select {start} as period_start, count(*) as review_count, round_even(avg(review_score), 4) as average_rating,
+       round_even(avg(cast(is_low_score as double)), 4) as low_score_ratio,
+       round_even(avg(cast(is_high_score as double)), 4) as high_score_ratio, '{unit}' as period_type
+from base_flagged where review_date is not null group by 1""")
+
+
+TREND_DAILY_SQL = _trend_sql("day")
+TREND_WEEKLY_SQL = _trend_sql("week")
+TREND_MONTHLY_SQL = _trend_sql("month")
+
+LOW_HIGH_TREND_WEEKLY_SQL = with_base("""
+select cast(date_trunc('week', review_date) as date) as period_start, count(*) as review_count,
+       avg(cast(is_low_score as double)) as low_score_ratio, avg(cast(is_high_score as double)) as high_score_ratio,
+       avg(review_score) as average_rating
+from base_flagged where review_date is not null group by 1""")
+
+CATEGORY_SUMMARY_SQL = with_base("""
+select entity_type, primary_category, count(*) as review_count, round_even(avg(review_score), 4) as average_rating,
+       round_even(avg(cast(is_low_score as double)), 4) as low_score_ratio,
+       round_even(avg(cast(is_high_score as double)), 4) as high_score_ratio,
+       round_even(avg(helpful_count), 2) as average_helpful_count, count(distinct title) as title_count,
+       round_even(count(*) / sum(count(*)) over (), 4) as review_share
+from base_flagged group by 1, 2""")
+
+TITLE_SUMMARY_SQL = with_base("""
+, m as (select max(review_date) as m from base_flagged)
+select entity_type, title, primary_category, count(*) as review_count,
+       round_even(avg(review_score), 4) as average_rating,
+       round_even(avg(cast(is_low_score as double)), 4) as low_score_ratio,
+       round_even(avg(cast(is_high_score as double)), 4) as high_score_ratio,
+       round_even(avg(helpful_count), 2) as average_helpful_count,
+       strftime(max(review_date), '%Y-%m-%d') as latest_review_date,
+       count(*) filter (where review_date >= (select m from m) - interval 29 day) as recent_30d_reviews
+from base_flagged group by 1, 2, 3""")
+
+VERSION_RATING_CHANGE_SQL = with_base("""
+, v as (select *, regexp_replace(version, '^[\\s\\x{85}\\p{Z}]+|[\\s\\x{85}\\p{Z}]+$', '', 'g') as v
+        from base_flagged where review_date is not null)
+select title, v as version, cast(date_trunc('month', review_date) as date) as month_start,
+       count(*) as review_count, avg(review_score) as average_rating
+from v where v is not null and v <> '' group by 1, 2, 3""")
+
+TEXT_LENGTH_BY_BUCKET_SQL = with_base("""
+select rating_bucket, round_even(avg(review_text_length), 2) as average_text_length,
+       round_even(median(review_text_length), 2) as median_text_length,
+       round_even(avg(review_word_count), 2) as average_word_count, count(*) as review_count
+from base_flagged group by 1""")
+
+SENTIMENT_DISTRIBUTION_SQL = with_base("""
+select rating_sentiment, text_sentiment_label, count(*) as review_count,
+       round_even(count(*) / sum(count(*)) over (), 4) as share
+from base_flagged group by 1, 2""")
+
+SENTIMENT_MISMATCH_SQL = with_base("""
+select rating_sentiment, text_sentiment_label,
+       (rating_sentiment = 'positive' and text_sentiment_label = 'negative')
+       or (rating_sentiment = 'negative' and text_sentiment_label = 'positive') as sentiment_mismatch_flag,
+       count(*) as review_count
+from base_flagged group by 1, 2""")
+
+SENTIMENT_TREND_WEEKLY_SQL = with_base("""
+select cast(date_trunc('week', review_date) as date) as period_start, text_sentiment_label,
+       count(*) as review_count, round_even(avg(review_score), 4) as average_rating
+from base_flagged where review_date is not null group by 1, 2""")
+
+
+def _sentiment_sql(keys: str) -> str:
+    return with_base(f"""
+select {keys}, count(*) as review_count,
+       round_even(avg(cast(text_sentiment_label = 'negative' as double)), 4) as negative_text_share,
+       round_even(avg(cast(text_sentiment_label = 'positive' as double)), 4) as positive_text_share,
+       round_even(avg(cast(sentiment_mismatch_flag as double)), 4) as mismatch_share,
+       round_even(avg(review_score), 4) as average_rating
+from base_flagged group by {keys}""")
+
+
+CATEGORY_SENTIMENT_SQL = _sentiment_sql("entity_type, primary_category")
+TITLE_SENTIMENT_SQL = _sentiment_sql("entity_type, title")
+
+RECENT_RATING_DROP_SQL = with_base("""
+, d as (select * from base_flagged where review_date is not null),
+m as (select max(review_date) as m from d),
+w as (select d.*, review_date >= m.m - interval 29 day as recent,
+             review_date >= m.m - interval 59 day and review_date < m.m - interval 29 day as previous
+      from d, m),
+g as (select entity_type, title, primary_category,
+             count(*) filter (where recent) as rc, coalesce(avg(review_score) filter (where recent), 0) as ra,
+             count(*) filter (where previous) as pc, coalesce(avg(review_score) filter (where previous), 0) as pa
+      from w where recent or previous group by 1, 2, 3)
+select entity_type, title, primary_category, rc as recent_review_count, round_even(ra, 4) as recent_average_rating,
+       pc as previous_review_count, round_even(pa, 4) as previous_average_rating,
+       round_even(pa - ra, 4) as rating_drop,
+       round_even(case when pc <= 0 then case when rc > 0 then 1.0 else 0.0 end else (rc - pc) / pc end, 4)
+         as review_volume_change_rate
+from g where rc >= 25 or pc >= 25""")
+
+AGGREGATE_SNAPSHOT_SQL = with_base("""
+, m as (select max(review_date) as m from base_flagged),
+w as (select b.*, coalesce(review_date >= m.m - interval 29 day, false) as recent,
+             coalesce(review_date >= m.m - interval 59 day and review_date < m.m - interval 29 day, false) as previous
+      from base_flagged b, m),
+tc as (select primary_category from base_flagged group by entity_type, primary_category
+       order by count(*) desc, avg(review_score) asc nulls last, primary_category, entity_type limit 1),
+tt as (select title from base_flagged group by entity_type, title, primary_category
+       order by count(*) desc, avg(review_score) asc nulls last, title, entity_type, primary_category limit 1),
+h as (select strftime(max(review_date), '%Y-%m-%d') as latest_review_date, count(*) as total_review_count,
+             round_even(avg(review_score), 4) as average_rating,
+             round_even(avg(cast(is_low_score as double)), 4) as low_score_ratio,
+             round_even(avg(cast(is_high_score as double)), 4) as high_score_ratio,
+             count(*) filter (where recent) as rc, count(*) filter (where previous) as pc,
+             round_even(coalesce(avg(review_score) filter (where recent), 0), 4) as recent_30d_average_rating
+      from w)
+select latest_review_date, total_review_count, average_rating, low_score_ratio, high_score_ratio,
+       rc as recent_30d_review_count,
+       round_even(case when pc <= 0 then case when rc > 0 then 1.0 else 0.0 end else (rc - pc) / pc end, 4)
+         as recent_30d_review_growth_rate,
+       recent_30d_average_rating, (select primary_category from tc) as top_category,
+       (select title from tt) as top_title
+from h""")
+
+TITLE_RATING_ZSCORE_SQL = with_base("""
+, t as (select entity_type, title, primary_category, avg(review_score) as average_rating
+        from base_flagged where review_score is not null group by 1, 2, 3)
+select *, coalesce(case when stddev_pop(average_rating) over () = 0 then 0.0
+          else (average_rating - avg(average_rating) over ()) / stddev_pop(average_rating) over () end, 0.0)
+          as rating_zscore
+from t""")
+
+DOWNLOADS_BY_ENTITY_TYPE_SQL = with_base("""
+, m as (select entity_type, cast(median(downloads) as double) as median_downloads from base_flagged group by 1)
+select entity_type, median_downloads,
+       case when abs(median_downloads) >= 1000000 then cast(round_even(median_downloads / 1e6, 1) as varchar) || 'M'
+            when abs(median_downloads) >= 1000 then cast(round_even(median_downloads / 1e3, 1) as varchar) || 'K'
+            else cast(cast(trunc(median_downloads) as bigint) as varchar) end as compact
+from m""")
+

@@ -21,7 +21,7 @@ from reviewscope.functions import labels, periods
 from reviewscope.operators.dedupe import asc_key, desc_number_key, desc_time_key, keep_first
 from reviewscope.operators.lexicon import with_lexicon_sentiment
 from reviewscope.operators.quantiles import approx_quantiles, exact_quantile
-from reviewscope.plans.common import job
+from reviewscope.plans.common import job, with_base
 from reviewscope.plans.ingest import item_dimension, join_items, paired_sources, parsed_reviews
 from reviewscope.sources.sinks import shared_dir, write_json, write_parquet
 from reviewscope.sources.tables import read_table
@@ -216,3 +216,14 @@ def approx_abnormal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("is_empty_review")).alias("empty_rows"),
         F.count_if(abnormal_flag(sketch)).alias("abnormal_rows"),
     ).select(sketch.alias("max_reasonable_length"), "rows", "empty_rows", "abnormal_rows")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DATA_PROFILE_SQL = with_base("""
+select cast(sum(copies) as bigint) as merged_rows, cast(sum(copies) - count(*) as bigint) as duplicate_rows,
+       count(*) as analysis_rows, round_even(avg(cast(is_empty_review as double)), 4) as empty_review_ratio,
+       round_even(avg(cast(is_abnormal_text as double)), 4) as abnormal_text_ratio,
+       min(review_date) as min_review_date, max(review_date) as max_review_date,
+       count(*) filter (where source_key = 'app') as app_rows, count(*) filter (where source_key = 'game') as game_rows
+from base_flagged""")

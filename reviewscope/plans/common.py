@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +28,13 @@ def latest_date(df: DataFrame, col: str = "review_date") -> Column:
 def days_before(ts: Column, days: int) -> Column:
     """``ts`` minus a whole number of days, time of day kept."""
     return ts - F.make_interval(days=F.lit(days))
+
+
+# The analysis base as DuckDB SQL (a CTE chain ending in ``base_flagged``);
+# reference queries over it check the Spark plans in tests.
+ANALYSIS_BASE_SQL = Path(__file__).with_name("analysis_base.sql").read_text()
+
+
+def with_base(select_sql: str) -> str:
+    """A DuckDB query over the reference base."""
+    return ANALYSIS_BASE_SQL + select_sql

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reviewscope.functions import labels
 from reviewscope.functions.labels import round_even
 from reviewscope.plans.base import base_location, load_base
-from reviewscope.plans.common import days_before, job
+from reviewscope.plans.common import days_before, job, with_base
 from reviewscope.sources.sinks import write_parquet
 
 CUBE_KEYS = ["review_day", "entity_type", "primary_category", "title"]
@@ -175,3 +175,65 @@ def dashboard_title_frame(spark: SparkSession, data_dir: str) -> DataFrame:
         round_even(F.try_divide(F.sum("sum_score"), F.sum("n_scored")), 4).alias("average_rating"),
         round_even(F.try_divide(F.sum("n_low"), F.sum("n")), 4).alias("low_score_ratio"),
         round_even(F.try_divide(F.sum("sum_helpful"), F.sum("n")), 2).alias("average_helpful_count"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DEFAULT_SLICE = """
+, bounds as (select min(cast(review_date as date)) as lo, max(cast(review_date as date)) as hi from base_flagged),
+s as (select f.* from base_flagged f, bounds b
+      where f.entity_type in ('app', 'game') and f.review_date is not null
+        and cast(f.review_date as date) between greatest(b.lo, b.hi - 180) and b.hi)
+"""
+
+BUILD_DASHBOARD_CUBE_SQL = with_base("""
+select cast(review_date as date) as review_day, entity_type, primary_category, title, count(*) as n,
+       count(review_score) as n_scored, coalesce(sum(review_score), 0) as sum_score,
+       count(*) filter (where is_low_score) as n_low, count(*) filter (where is_high_score) as n_high,
+       sum(helpful_count) as sum_helpful
+from base_flagged group by 1, 2, 3, 4""")
+
+SLICE_REVIEWS_SQL = with_base("""
+select source_key, item_id, review_date, review_score, review_text_clean from base_flagged
+where entity_type in ('game') and primary_category in ('Puzzle', 'Action') and review_date is not null
+  and cast(review_date as date) between date '2024-07-01' and date '2024-12-31'""")
+
+SLICER_OPTIONS_SQL = with_base("""
+, e as (select distinct entity_type as value from base_flagged where entity_type is not null),
+c as (select distinct primary_category as value from base_flagged where primary_category is not null),
+t as (select title as value, count(*) as n from base_flagged group by 1)
+select 'entity_type' as kind, cast(row_number() over (order by value) as integer) as position, value from e
+union all
+select 'category', cast(row_number() over (order by value) as integer), value from c
+union all
+select * from (select 'title', cast(row_number() over (order by n desc, value) as integer) as position, value
+               from t) where position <= 80""")
+
+DASHBOARD_KPIS_SQL = with_base(_DEFAULT_SLICE + """
+, m as (select max(review_date) as m from s),
+w as (select count(*) filter (where review_date >= m.m - interval 29 day) as r,
+             count(*) filter (where review_date >= m.m - interval 59 day and review_date < m.m - interval 29 day) as p
+      from s, m)
+select (select count(*) from s) as total_reviews,
+       coalesce((select avg(review_score) from s), 0.0) as average_rating,
+       coalesce((select avg(cast(is_low_score as double)) from s), 0.0) as low_score_ratio,
+       case when p <= 0 then case when r > 0 then 1.0 else 0.0 end else (r - p) / p end as recent_growth
+from w""")
+
+DASHBOARD_DAILY_TREND_SQL = with_base(_DEFAULT_SLICE + """
+select cast(review_date as date) as trend_date, count(*) as review_count,
+       round_even(avg(review_score), 4) as avg_rating
+from s group by 1""")
+
+DASHBOARD_CATEGORY_FRAME_SQL = with_base(_DEFAULT_SLICE + """
+select entity_type, primary_category, count(*) as review_count, round_even(avg(review_score), 4) as average_rating,
+       round_even(avg(cast(is_low_score as double)), 4) as low_score_ratio,
+       round_even(avg(cast(is_high_score as double)), 4) as high_score_ratio
+from s group by 1, 2""")
+
+DASHBOARD_TITLE_FRAME_SQL = with_base(_DEFAULT_SLICE + """
+select entity_type, title, primary_category, count(*) as review_count,
+       round_even(avg(review_score), 4) as average_rating,
+       round_even(avg(cast(is_low_score as double)), 4) as low_score_ratio,
+       round_even(avg(helpful_count), 2) as average_helpful_count
+from s group by 1, 2, 3""")

@@ -17,6 +17,7 @@ from reviewscope.functions import categories as cat
 from reviewscope.functions import parse, text
 from reviewscope.operators.dedupe import asc_key, desc_number_key, desc_time_key, keep_first
 from reviewscope.operators.sizing import broadcast_if_small
+from reviewscope.plans.common import job, with_base
 from reviewscope.sources.schema import SourceTable, pair_sources
 from reviewscope.sources.tables import SOURCE_TABLES, read_table
 
@@ -141,6 +142,7 @@ def parsed_reviews(reviews: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- queries
 
+@job
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All review rows of both sources, each joined to its own source's latest item row."""
     items, reviews = paired_sources(spark, data_dir)
@@ -150,12 +152,14 @@ def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         "helpful_count", F.col("version").alias("app_version"), "crawled_at", "title", "categories")
 
 
+@job
 def latest_item_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed item: the newest listing of re-listed ids."""
     items, _ = paired_sources(spark, data_dir)
     return latest_items(items)
 
 
+@job
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review row with cleaned and normalised text, length, word count, emptiness."""
     _, reviews = paired_sources(spark, data_dir)
@@ -164,6 +168,7 @@ def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
                       "review_text_length", "review_word_count", "is_empty_review")
 
 
+@job
 def parse_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw scores per source with their parsed, clipped star score and row count."""
     _, reviews = paired_sources(spark, data_dir)
@@ -173,6 +178,7 @@ def parse_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                           parse.parse_score(F.col("raw_score")).alias("review_score"), "row_count")
 
 
+@job
 def parse_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw date strings with their parsed timestamp and row count."""
     _, reviews = paired_sources(spark, data_dir)
@@ -181,6 +187,7 @@ def parse_review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("raw_date", parse.parse_date(F.col("raw_date")).alias("review_date"), "row_count")
 
 
+@job
 def primary_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw tag lists with their split tags and primary category."""
     items, _ = paired_sources(spark, data_dir)
@@ -188,3 +195,104 @@ def primary_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = cat.split_tags(F.col("raw_categories"))
     return distinct.select("raw_categories", tags.alias("tags"),
                            cat.primary_category(tags).alias("primary_category"))
+
+
+@job
+def score_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct parsed scores with rating bucket, rating sentiment, low/high flags and row count."""
+    from reviewscope.functions import labels
+    _, reviews = paired_sources(spark, data_dir)
+    scores = reviews.select(parse.parse_score(F.col("review_score")).alias("review_score"))
+    counted = scores.groupBy("review_score").agg(F.count(F.lit(1)).alias("row_count"))
+    s = F.col("review_score")
+    return counted.select("review_score", labels.rating_bucket(s).alias("rating_bucket"),
+                          labels.rating_sentiment(s).alias("rating_sentiment"),
+                          labels.is_low_score(s).alias("is_low_score"),
+                          labels.is_high_score(s).alias("is_high_score"), "row_count")
+
+
+@job
+def period_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, Monday-start week and month labels of every distinct parsed review date."""
+    from reviewscope.functions import periods
+    _, reviews = paired_sources(spark, data_dir)
+    dates = (reviews.select(parse.parse_date(F.col("review_date")).alias("review_date"))
+             .where(F.col("review_date").isNotNull()).distinct())
+    d = F.col("review_date")
+    return dates.select("review_date", periods.day_label(d).alias("review_day"),
+                        periods.week_start(d).alias("week_start"), periods.week_label(d).alias("review_week"),
+                        periods.month_start(d).alias("month_start"), periods.month_label(d).alias("review_month"))
+
+
+@job
+def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon compound score and label of every review row (copies included)."""
+    from reviewscope.operators.lexicon import with_lexicon_sentiment
+    from reviewscope.sources.tables import read_table as _read
+    _, reviews = paired_sources(spark, data_dir)
+    cleaned = reviews.select("source_key", "item_id", text.clean_text(F.col("review_text")).alias("review_text"))
+    scored = with_lexicon_sentiment(cleaned, "review_text", _read(spark, data_dir, "sentiment_lexicon"))
+    return scored.select("source_key", "item_id", "review_text", "text_sentiment_score", "text_sentiment_label")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PARSE_REVIEW_SCORES_SQL = with_base("""
+select source_key, raw_score, any_value(review_score) as review_score, count(*) as row_count
+from parsed group by 1, 2""")
+
+PARSE_REVIEW_DATES_SQL = with_base("""
+select raw_date, any_value(review_date) as review_date, count(*) as row_count from parsed group by 1""")
+
+SCORE_FLAGS_SQL = with_base("""
+select review_score,
+       case when review_score is null then 'unknown' when review_score <= 2 then 'low'
+            when review_score >= 4 then 'high' else 'neutral' end as rating_bucket,
+       case when review_score is null then 'unknown' when review_score <= 2 then 'negative'
+            when review_score >= 4 then 'positive' else 'neutral' end as rating_sentiment,
+       coalesce(review_score <= 2, false) as is_low_score, coalesce(review_score >= 4, false) as is_high_score,
+       count(*) as row_count
+from parsed group by 1""")
+
+PERIOD_LABELS_SQL = with_base("""
+select distinct review_date, strftime(review_date, '%Y-%m-%d') as review_day,
+       cast(date_trunc('week', review_date) as date) as week_start,
+       strftime(date_trunc('week', review_date), '%Y-%m-%d') || '/'
+         || strftime(date_trunc('week', review_date) + interval 6 day, '%Y-%m-%d') as review_week,
+       cast(date_trunc('month', review_date) as date) as month_start, strftime(review_date, '%Y-%m') as review_month
+from parsed where review_date is not null""")
+
+CLEAN_REVIEW_TEXT_SQL = with_base("""
+select source_key, item_id, raw_text, review_text, review_text_clean, review_text_length,
+       len(list_filter(string_split(review_text_clean, ' '), lambda x: x <> '')) as review_word_count,
+       review_text_clean = '' as is_empty_review
+from parsed""")
+
+MERGE_SOURCES_SQL = with_base("""
+select p.source_key, p.entity_type, p.item_id, p.raw_text as review_text, p.raw_score as review_score,
+       p.raw_date as review_date, p.helpful_count, p.version as app_version, p.crawled_at, i.title, i.categories
+from parsed p left join items i on p.source_key = i.source_key and p.item_id = i.item_id""")
+
+PRIMARY_CATEGORY_SQL = with_base("""
+, d as (select distinct categories as raw_categories from items_raw),
+t as (select raw_categories,
+        list_filter(list_transform(string_split(coalesce(raw_categories, ''), ','),
+                                   lambda x: trim(regexp_replace(x, '[\\s\\x{85}\\p{Z}]+', ' ', 'g'))),
+                    lambda x: x <> '' and not starts_with(x, '#')) as tags from d)
+select raw_categories, tags,
+       coalesce(list_filter(tags, lambda x: lower(x) not in ('single player', 'multiplayer', 'offline', 'online',
+         'stylized', 'competitive multiplayer', 'casual', 'abstract', 'abstract graphics', 'business tools',
+         'budgeting tools', 'offline play'))[1], tags[1], 'Unknown') as primary_category
+from t""")
+
+DEDUPE_REVIEWS_SQL = with_base("""
+select source_key, item_id, review_date, review_score, review_text_clean, copies,
+       cast(coalesce(helpful_count, 0) as bigint) as helpful_count
+from ranked where rn = 1""")
+
+ABNORMAL_TEXT_THRESHOLD_SQL = with_base("""
+select (select max_len from threshold) as max_reasonable_length, count(*) as rows,
+       count(*) filter (where review_text_clean = '') as empty_rows,
+       count(*) filter (where review_text_clean = '' or review_text_length < 3
+                        or review_text_length > (select max_len from threshold)) as abnormal_rows
+from parsed""")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewscope.plans.common import job
+from reviewscope.plans.common import job, with_base
 from reviewscope.plans.ingest import inspect_sources, join_items, latest_items, paired_sources
 from reviewscope.sources.schema import FIELD_CANDIDATES, pair_sources, standardize_name
 from reviewscope.sources.tables import SOURCE_TABLES
@@ -108,3 +108,13 @@ def value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(d).alias("dimension"), v.alias("value")) for d, v in dims.items()])
     return (base.select(F.inline(entries)).groupBy("dimension", "value")
             .agg(F.count(F.lit(1)).alias("review_count")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALUE_DISTRIBUTIONS_SQL = with_base("""
+select 'entity_type' as dimension, entity_type as value, count(*) as review_count from base_flagged group by 2
+union all
+select 'review_score', cast(review_score as varchar), count(*) from base_flagged group by 2
+union all
+select 'rating_bucket', rating_bucket, count(*) from base_flagged group by 2""")
