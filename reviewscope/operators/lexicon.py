@@ -1,20 +1,32 @@
 """Lexicon sentiment: a compound score in [-1, 1] from word valences.
 
-The lexicon is a small fixed table (word, valence). It reaches every task as
-one map value computed by a scalar subquery, so scoring is a per-row
-expression with no join and no shuffle. The scoring rule: sum the valences of
-matched tokens, flipping the sign of a token when one of the three tokens
-before it is a negator, then normalise with s / sqrt(s^2 + alpha)
-(Hutto & Gilbert, 2014).
+The scoring rule: sum the valences of tokens found in the lexicon, flipping
+the sign of a token when one of the three tokens before it is a negator,
+then normalise with s / sqrt(s^2 + alpha) (Hutto & Gilbert, 2014).
+
+Tokenising and the final arithmetic are native column expressions. The sum
+itself runs as an Arrow-batched Pandas UDF over the token arrays: Spark has
+no hash lookup inside expressions (a map value is scanned linearly and
+lambdas are interpreted), while a Python dict lookup per token is constant
+time. The lexicon is a small fixed table, checked against a size bound and
+broadcast once.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.labels import text_sentiment_label
 
+# The scorer runs in tasks; ship its code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Words that flip the valence of a sentiment word up to three tokens after them.
 NEGATORS = ("not", "no", "never", "cannot", "isn't", "don't", "doesn't", "won't", "can't", "didn't")
 NEGATION_SPAN = 3
@@ -23,40 +35,55 @@ NORMALIZATION_ALPHA = 15.0
 # Tokens: maximal runs of letters, digits and straight apostrophes.
 TOKEN_PATTERN = r"[\p{L}\p{N}']+"
 
-# Upper bound on lexicon rows shipped to tasks as one map value.
+# Upper bound on lexicon rows broadcast to tasks.
 MAX_LEXICON_WORDS = 500_000
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as one MAP<word, valence> value (scalar subquery, computed once)."""
-    n = lexicon.limit(MAX_LEXICON_WORDS + 1).count()
-    if n > MAX_LEXICON_WORDS:
+def tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), F.lit(0))
+
+
+def load_lexicon(lexicon: DataFrame) -> dict[str, float]:
+    """The lexicon as a dict, after checking it is within the broadcast bound."""
+    rows = lexicon.select(F.lower("word").alias("w"), "valence").limit(MAX_LEXICON_WORDS + 1).collect()
+    if len(rows) > MAX_LEXICON_WORDS:
         raise ValueError(f"lexicon holds more than {MAX_LEXICON_WORDS} words")
-    return (lexicon.agg(F.map_from_entries(F.collect_list(F.struct(F.lower("word"), "valence"))))
-            .scalar())
+    return {r.w: float(r.valence) for r in rows}
 
 
-def tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), F.lit(0))
+def valence_sum(toks, lex: dict, negators: frozenset) -> float:
+    """Signed valence sum of one token list (None counts as no tokens)."""
+    s = 0.0
+    if toks is None:
+        return s
+    for i, t in enumerate(toks):
+        v = lex.get(t)
+        if v is None:
+            continue
+        window = toks[max(0, i - NEGATION_SPAN):i]
+        s += -v if any(x in negators for x in window) else v
+    return s
+
+
+def _sum_udf(bc):
+    negators = frozenset(NEGATORS)
+
+    @F.pandas_udf("double")
+    def score(token_lists: pd.Series) -> pd.Series:
+        lex = bc.value
+        return pd.Series(np.fromiter((valence_sum(t, lex, negators) for t in token_lists),
+                                     dtype=np.float64, count=len(token_lists)))
+
+    return score
 
 
 def with_lexicon_sentiment(df: DataFrame, text_col: str, lexicon: DataFrame,
                            score_col: str = "text_sentiment_score",
                            label_col: str = "text_sentiment_label") -> DataFrame:
     """Add the compound score and its label for the cleaned text in ``text_col``."""
-    negators = F.array(*[F.lit(w) for w in NEGATORS])
-    scored = df.withColumn("_lex", lexicon_map(lexicon)).withColumn("_tok", tokens(F.col(text_col)))
-
-    def token_value(t, i):
-        valence = F.coalesce(F.element_at(F.col("_lex"), t), F.lit(0.0))
-        first = F.greatest(i - NEGATION_SPAN, F.lit(0))
-        before = F.slice(F.col("_tok"), first + 1, i - first)
-        negated = F.exists(before, lambda x: F.array_contains(negators, x))
-        return F.when(negated, -valence).otherwise(valence)
-
-    total = F.aggregate(F.transform(F.col("_tok"), token_value), F.lit(0.0), lambda a, b: a + b)
+    bc = df.sparkSession.sparkContext.broadcast(load_lexicon(lexicon))
+    total = _sum_udf(bc)(tokens(F.col(text_col)))
     compound = total / F.sqrt(total * total + F.lit(NORMALIZATION_ALPHA))
     score = F.when(F.col(text_col) == "", F.lit(0.0)).otherwise(compound)
-    return (scored.withColumn(score_col, score)
-            .withColumn(label_col, text_sentiment_label(F.col(score_col), F.col(text_col)))
-            .drop("_lex", "_tok"))
+    return (df.withColumn(score_col, score)
+            .withColumn(label_col, text_sentiment_label(F.col(score_col), F.col(text_col))))

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewscope.sources.sinks import ensure_session_defaults
+from reviewscope.sources.sinks import ensure_session_defaults, shared_dir
 
 
 def job(fn):
@@ -20,6 +20,16 @@ def job(fn):
     return run
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table to the shared folder, cutting its lineage.
+
+    Used for result tables that several later plans read (each read would
+    otherwise recompute them from the base).
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def latest_date(df: DataFrame, col: str = "review_date") -> Column:
     """Latest value of ``col`` as a scalar subquery (computed once, no join)."""
     return df.agg(F.max(col)).scalar()

@@ -15,7 +15,7 @@ from reviewscope.functions import labels
 from reviewscope.plans import aggregates as agg
 from reviewscope.plans import topics
 from reviewscope.plans.base import load_base
-from reviewscope.plans.common import job
+from reviewscope.plans.common import job, materialize
 from reviewscope.sources.tables import read_table
 
 CONTEXT_ROWS = {"themes": 8, "rating_drops": 8, "categories": 8, "titles": 8, "keywords": 12, "sentiment": 12}
@@ -61,7 +61,7 @@ def context_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     base = load_base(spark, data_dir)
     stops = read_table(spark, data_dir, "stop_words")
     assigned, vocab, model = topics.discover(spark, base, stops)
-    return {
+    tables = {
         "snapshot": agg.aggregate_snapshot_of(base),
         "themes": topics.summary_of(assigned, topics.terms_of(spark, vocab, model)),
         "rating_drops": agg.recent_rating_drop_of(base),
@@ -70,6 +70,7 @@ def context_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "keywords": agg.low_score_keywords_of(base, stops),
         "sentiment": agg.sentiment_distribution_of(base),
     }
+    return {name: materialize(df) for name, df in tables.items()}
 
 
 def context_of(t: dict[str, DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from reviewscope.functions import text as text_fn
 from reviewscope.functions.parse import strip_edges
 from reviewscope.operators.char_ngrams import retrieve
 from reviewscope.plans import aggregates as agg
-from reviewscope.plans.common import job
+from reviewscope.plans.common import job, materialize
 from reviewscope.plans.digest import context_tables, context_of, digest_of
 from reviewscope.plans.ingest import latest_items, paired_sources
 from reviewscope.sources.tables import read_table
@@ -116,13 +116,14 @@ def corpus_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     from reviewscope.plans.base import load_base
     t = context_tables(spark, data_dir)
     base = load_base(spark, data_dir)
-    t.update({
+    extra = {
         "trend_weekly": agg.trend_of(base, "week"), "trend_monthly": agg.trend_of(base, "month"),
         "category_sentiment": agg.category_sentiment_of(base),
         "title_sentiment": agg.title_sentiment_of(base),
         "text_length_by_bucket": agg.text_length_by_bucket_of(base),
-    })
-    t["digest"] = digest_of(context_of(t))
+    }
+    t.update({name: materialize(df) for name, df in extra.items()})
+    t["digest"] = materialize(digest_of(context_of(t)))
     return t
 
 
@@ -262,7 +263,7 @@ def build_retrieval_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def extractive_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question answered from its four most similar corpus passages."""
     questions = read_table(spark, data_dir, "questions")
-    corpus = corpus_of(corpus_tables(spark, data_dir))
+    corpus = materialize(corpus_of(corpus_tables(spark, data_dir)))
     return answers_of(questions, similar_passages(questions, corpus))
 
 
@@ -273,7 +274,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     t = corpus_tables(spark, data_dir)
     routed = routed_passages(questions, route_chunks_of(t))
     unrouted = questions.join(routed.select("question_id").distinct(), "question_id", "left_anti")
-    similar = similar_passages(unrouted, corpus_of(t))
+    similar = similar_passages(unrouted, materialize(corpus_of(t)))
     passages = routed.unionByName(similar)
     return answers_of(questions, passages).join(
         passages.groupBy("question_id").agg(F.max("score").alias("top_score")), "question_id", "left")
