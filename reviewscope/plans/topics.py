@@ -213,7 +213,7 @@ def terms_of(spark: SparkSession, vocab: DataFrame, model) -> DataFrame:
 
 
 def summary_of(assigned: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per theme in the reference topic-table layout, by priority."""
+    """One row per theme: name, keywords, representative, size, rating, breadth, growth, priority."""
     rows = assigned.where(F.col("topic_id").isNotNull())
     score = theme_scorecard(rows, "topic_id", population=assigned)
     reps = representatives(rows, "topic_id", "topic_strength")
