@@ -84,7 +84,19 @@ def paired_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES
     items = _union([harmonize_items(m, frames[m.name]) for m in metas
                     if m.role == "info" and m.source_key in keys])
     reviews = _union([harmonize_reviews(r, frames[r.name]) for _, r in pairs])
-    return items, reviews
+    return items, spread(reviews)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a small input read as few splits (one small file per table).
+
+    Large inputs already scan as many splits as there are cores or more; then
+    this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def latest_items(items: DataFrame) -> DataFrame:
