@@ -10,13 +10,13 @@ the asked share; linked documents form groups, of which the smallest doc_id stay
    coordinate fills. Most texts need two or three rounds, not one hash per coordinate.
 2. Texts with equal sets are one class from here on, however many copies there are.
 3. Classes that agree on a band of the sketch may be linked. Within a band value, all
-   are compared with one leader; bands choose different leaders. Only what is then
-   still apart from the largest group of its band value is compared with the others,
-   so no list of all pairs of a large group arises, and no link is lost.
-4. Links are confirmed on the full shingle sets, built anew for the classes concerned.
+   are compared with one leader; bands choose different leaders. Where that leaves several
+   groups, the classes outside the largest one are compared with the others block by
+   block, on the sketches. So no list of all pairs of a group arises, and no link is lost.
+4. Pairs whose sketches agree are confirmed on the full shingle sets, built anew.
 
 With 32 bands of 5 coordinates, a pair at similarity 0.85 shares no band with a
-probability of 7e-9.
+probability of 7e-9, and agrees in too few coordinates with one of 1e-9.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BooleanType
 
 from .components import connected_components
 from .hashing import mix, shingle_sets, slices, windows
@@ -37,6 +39,9 @@ BANDS = 32
 BAND_WIDTH = 5
 SKETCH_SIZE = BANDS * BAND_WIDTH
 
+#: Rows of either side in one block of comparisons.
+BLOCK = 1000
+
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -61,6 +66,12 @@ def similarity_sketches(sets: list[np.ndarray], size: int = SKETCH_SIZE) -> np.n
     return sketch.reshape(len(sets), size)
 
 
+def _least_agreement(percent: int) -> int:
+    """How many coordinates a pair at the asked similarity shares, less six deviations."""
+    share = percent / 100
+    return max(1, int(SKETCH_SIZE * share - 6 * (SKETCH_SIZE * share * (1 - share)) ** 0.5))
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -82,7 +93,9 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 pa.array(_signed(keys[:, 1].copy())),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS),
                                          pa.array(_signed(bands.ravel()))),
-            ], names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "bands"])
+                # The lowest byte of each coordinate tells most different ones apart.
+                pa.array([row.tobytes() for row in sketches.astype(np.uint8)], pa.binary()),
+            ], names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,39 +132,74 @@ def _led_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
 
 
-def _apart_pairs(members: DataFrame, groups: DataFrame, tried: DataFrame) -> DataFrame:
-    """Pairs of a band value that are in different groups so far, leaving out ``tried``."""
+def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches agree enough."""
+    least = _least_agreement(percent)
+
+    @arrow_udf(BooleanType())
+    def agree(one: pa.Array, other: pa.Array) -> pa.Array:
+        rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), SKETCH_SIZE) for x in (one, other)]
+        return pa.array((rows[0] == rows[1]).sum(axis=1) >= least)
+
+    return (pairs.join(sketches.toDF("a", "of_a"), "a").join(sketches.toDF("b", "of_b"), "b")
+            .where(agree("of_a", "of_b")).select("a", "b"))
+
+
+def _compare_block(percent: int):
+    least = _least_agreement(percent)
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, groups, outside = (block.column(name).to_numpy() for name in ("id", "component", "outside"))
+        sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(len(ids), SKETCH_SIZE)
+        others = np.flatnonzero(~outside)
+        found = [np.empty((0, 2), np.int64)]
+        for row in np.flatnonzero(outside):
+            near = others[((sketch[others] == sketch[row]).sum(axis=1) >= least) & (groups[others] != groups[row])]
+            found.append(np.stack([np.minimum(ids[near], ids[row]), np.maximum(ids[near], ids[row])], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return compare
+
+
+def _apart_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a band value that are in different groups so far and have like sketches."""
     placed = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("band", "id", F.coalesce("component", "id").alias("component")))
     sizes = placed.groupBy("band", "component").count()
-    mixed = (sizes.groupBy("band").agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-             .where("n > 1").select("band", F.col("largest.component").alias("largest")))
-    placed = stored(placed.join(mixed, "band"))
-    rest = placed.where("component <> largest").select("band", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    pairs = (placed.join(rest, "band").where("component <> of_x")
-             .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct())
-    return pairs.join(tried, ["a", "b"], "left_anti")
+    mixed = (sizes.groupBy("band").agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("n"), F.count("*").alias("parts"))
+             .where("parts > 1")
+             .select("band", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+                     F.ceil((F.col("n") - F.col("largest.count")) / BLOCK).alias("outside_blocks")))
+    placed = stored(placed.join(mixed, "band").join(sketches, "id"))
+    part = lambda n: F.pmod(F.xxhash64("id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    columns = ("band", "id", "component", "sketch")
+    all_rows = placed.select(*columns, F.lit(False).alias("outside"), part(F.col("blocks")).alias("block"), every("outside_blocks").alias("with"))
+    outside = placed.where("component <> largest").select(
+        *columns, F.lit(True).alias("outside"), every("blocks").alias("block"), part(F.col("outside_blocks")).alias("with"))
+    return all_rows.union(outside).groupBy("band", "block", "with").applyInArrow(_compare_block(percent), "a long, b long").distinct()
 
 
 def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     """The columns of ``near_duplicate_groups`` and text_key, the hash of the text."""
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     sketched = stored(documents.mapInArrow(
-        _sketch_batches, "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>"))
+        _sketch_batches, "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"))
     classes = stored(sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-                     .agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("id")))
+                     .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
+                     .select("set_a", "set_b", F.col("first.doc_id").alias("id"), "first.bands", "first.sketch"))
     members = classes.select("id", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = stored(members.join(crowded, "band"))
-    led = stored(_led_pairs(members))
-    links = stored(_confirmed(led, documents, percent))
-    apart = stored(_apart_pairs(members, connected_components(links), led))
+    sketches = stored(classes.select("id", "sketch").join(members.select("id").distinct(), "id", "left_semi"))
+    links = stored(_confirmed(stored(_alike(_led_pairs(members), sketches, percent)), documents, percent))
+    apart = stored(_apart_pairs(members, connected_components(links), sketches, percent))
     links = links.union(_confirmed(apart, documents, percent))
     groups = stored(connected_components(links))
     classes = stored(classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
                      .select("set_a", "set_b", F.coalesce("component", "id").alias("component_id")))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (sketched.drop("bands").join(classes, ["set_a", "set_b"], "left")
+    return (sketched.drop("bands", "sketch").join(classes, ["set_a", "set_b"], "left")
             .select("doc_id", "text_key", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))
 
