@@ -17,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bit_table import bit_table, has_bit
 from .hashing import Slice, mix, prefix_hashes, slices, stretch_hashes, windows
 from .store import read_table, stored
 
@@ -31,7 +33,6 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles g kg mg lb lbs
          "gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years percent dollar dollars "
          "euro euros cent cents kmh mph degree degrees watt watts kw volt volts").split()
 
-_BITS = 26
 _NUMBER, _NAME, _UNIT = mix(np.arange(3, dtype=np.uint64), 31)
 
 _byte = np.arange(256)
@@ -87,7 +88,7 @@ def template_words(part: Slice) -> tuple[np.ndarray, ...]:
     return hashes, number | unit | name, starts, ends, first
 
 
-def _window_batches(table: np.ndarray | None):
+def _window_batches(table: Broadcast | None):
     """Windows of each text (id, key, text): place, hash and values of the placeholders;
     with a bit table, only those that have their bit set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,8 +100,7 @@ def _window_batches(table: np.ndarray | None):
                 slots = np.concatenate(([0], np.cumsum(slot)))
                 wanted = (np.arange(len(keys)) + WINDOW <= first[text + 1]) & (slots[WINDOW:][:len(keys)] - slots[:len(keys)] <= MOST_SLOTS)
                 if table is not None:
-                    bit = keys >> np.uint64(64 - _BITS)
-                    wanted &= (table[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    wanted &= has_bit(table.value, keys)
                 at = np.flatnonzero(wanted)
                 values = [[part.data[starts[k]:ends[k]].tobytes().decode("utf-8", "replace").lower() for k in range(i, i + WINDOW) if slot[k]]
                           for i in at.tolist()]
@@ -111,20 +111,10 @@ def _window_batches(table: np.ndarray | None):
     return run
 
 
-def _template_windows(texts: DataFrame, table: np.ndarray | None = None) -> DataFrame:
+def _template_windows(texts: DataFrame, table: Broadcast | None = None) -> DataFrame:
     return texts.mapInArrow(_window_batches(table), f"id {texts.dtypes[0][1]}, key long, place long, window long, slots array<string>")
 
 
-def _bit_table(keys: DataFrame) -> np.ndarray:
-    """2^26 bits, of which those of the windows are set: 8 MB, whatever the benchmark."""
-    bit = F.shiftrightunsigned("window", 64 - _BITS)
-    words = (keys.groupBy(F.shiftright(bit, 5).alias("word"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(31)).cast("int"))).alias("bits")).toPandas())
-    table = np.zeros(1 << (_BITS - 5), dtype="<u4")
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.uint64).astype("<u4")
-    return table.view(np.uint8)
-
-
 def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
 
@@ -134,7 +124,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, least_share: float) -> Da
     questions = stored(_template_windows(benchmark.select("item_id", F.xxhash64("text"), "text"))
                        .select(F.col("id").alias("item_id"), F.col("place").alias("number"), "window", F.col("slots").alias("asked")))
     sizes = questions.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
-    table = _bit_table(questions)
+    table = documents.sparkSession.sparkContext.broadcast(bit_table(questions, "window"))
     found = stored(_template_windows(_keyed(documents), table).join(questions, "window")
                    .select("id", "key", "item_id", "window", "place", "asked", "slots").distinct())
 

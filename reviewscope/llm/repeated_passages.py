@@ -12,7 +12,9 @@ of ``length``-byte prefixes, and only where a repeat is possible:
    with the same anchor make a *run*; there is about one run for 150 bytes of text.
 2. Runs with equal bytes are grouped, with their first place and their number.
 3. Where one anchor has runs of different bytes (the borders of a repeated passage),
-   one run of each kind is compared string by string.
+   one run of each kind is compared string by string. A few thousand of them fit in a
+   block with all runs of their anchors; the strings of an anchor with more kinds than
+   ``MOST_KINDS`` are compared across the cluster instead.
 """
 
 from __future__ import annotations
@@ -25,10 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .hashing import Slice, mix, prefix_hashes, slices, stretch_hashes
+from .bit_table import may_be_in
+from .hashing import Slice, prefix_hashes, slices, stretch_hashes
 from .store import read_table, stored
 
 ANCHOR_BYTES = 100
+MOST_KINDS = 500
+#: Runs in one block of comparisons, about.
+BLOCK_RUNS = 2000
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -78,29 +84,64 @@ def _run_batches(length: int):
     return run
 
 
+def _context_batches(length: int):
+    """The bytes of the runs (anchors, starts, mores) of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                data = batch.column(2)[row].as_buffer()
+                anchors, starts, mores = (batch.column(i)[row].values for i in (3, 4, 5))
+                whole = pa.array([0] * len(anchors))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, 1).take(whole), batch.column(1).slice(row, 1).take(whole), anchors, starts,
+                     pa.array([data.slice(start, more + length).to_pybytes() for start, more in zip(starts.to_pylist(), mores.to_pylist(), strict=True)],
+                              pa.binary())], names=["doc_id", "text_key", "anchor", "start", "bytes"])
+    return run
+
+
+def _strings(contexts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The strings of ``length`` bytes in each context: context, place in it, hash."""
+    sizes = np.array([len(x.as_buffer()) for x in contexts])
+    sums = prefix_hashes(np.frombuffer(b"".join(contexts.to_pylist()), np.uint8))
+    count = sizes - length + 1
+    context = np.repeat(np.arange(len(sizes)), count)
+    place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = place + np.repeat(np.cumsum(sizes) - sizes, count)
+    return context, place, stretch_hashes(sums, at, at + length)
+
+
 def _string_batches(length: int):
-    """Hashes of single strings, for the runs (starts, mores) of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column(2)):
-                sums = prefix_hashes(part.data)
-                own = batch.slice(part.first, len(part.offsets) - 1)
-                starts, mores = own.column(3), own.column(4)
-                text = np.repeat(np.arange(len(own)), np.asarray(starts.value_lengths()))
-                begin = starts.flatten().to_numpy()
-                count = mores.flatten().to_numpy() + 1
-                # The places begin, begin + 1, ... of every run, one after another.
-                place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(begin, count)
-                text = np.repeat(text, count)
-                at = place + part.offsets[text]
-                rows = pa.array(text)
+            for first in range(0, len(batch), BLOCK_RUNS):
+                own = batch.slice(first, BLOCK_RUNS)
+                context, place, string = _strings(own.column(4), length)
+                rows = pa.array(context)
                 yield pa.RecordBatch.from_arrays(
-                    [own.column(0).take(rows), own.column(1).take(rows), pa.array(place),
-                     pa.array(stretch_hashes(sums, at, at + length).view(np.int64))],
-                    names=["doc_id", "text_key", "start", "string"])
+                    [own.column(0).take(rows), own.column(1).take(rows), pa.array(place + own.column(3).to_numpy()[context]),
+                     pa.array(string.view(np.int64))], names=["doc_id", "text_key", "start", "string"])
     return run
 
 
+def _compare_block(length: int, keep_first: bool):
+    """Where the contexts of a block, in order of their places, have strings in common."""
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in ("doc_id", "text_key", "start")]) if keep_first else block
+        block = block.combine_chunks()
+        context, place, string = _strings(block.column("bytes").combine_chunks(), length)
+        _, first, number, count = np.unique(string, return_index=True, return_inverse=True, return_counts=True)
+        repeated = count[number] > 1
+        if keep_first:
+            repeated[first] = False
+        # Neighbouring strings make one span.
+        joined = np.concatenate(([False], repeated[1:] & repeated[:-1] & (context[1:] == context[:-1]), [False]))
+        begin, end = np.flatnonzero(repeated & ~joined[:-1]), np.flatnonzero(repeated & ~joined[1:])
+        rows, start = pa.array(context[begin]), block.column("start").to_numpy()[context[begin]]
+        return pa.table({"doc_id": block.column("doc_id").take(rows), "text_key": block.column("text_key").take(rows),
+                         "start": start + place[begin], "end": start + place[end] + length})
+    return compare
+
+
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the spans (starts, ends) out of each text."""
     for batch in batches:
@@ -136,29 +177,46 @@ def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool =
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     id_type = dict(texts.dtypes)["doc_id"]
     place = F.struct("doc_id", "text_key", "start")
+    same_row = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
+    kind = ["anchor", "lead", "more", "body"]
+
     runs = stored(texts.where(F.octet_length("text") >= length).mapInArrow(
         _run_batches(length), f"doc_id {id_type}, text_key long, start long, more long, lead long, anchor long, body long"))
-    kinds = stored(runs.groupBy("anchor", "lead", "more", "body").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    runs = stored(runs.join(again, "anchor", "left_semi"))
+    kinds = stored(runs.groupBy(*kind).agg(F.min(place).alias("first"), F.count("*").alias("n")))
 
     # The borders: anchors with runs of different bytes.
-    mixed = kinds.groupBy("anchor").count().where("count > 1").select("anchor")
-    compared = (kinds.join(mixed, "anchor").groupBy("first.doc_id", "first.text_key")
-                .agg(F.collect_list("first.start").alias("starts"), F.collect_list("more").alias("mores")))
-    same_row = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
-    strings = stored(texts.join(compared, same_row(texts, compared))
-                     .select(texts["doc_id"], texts["text_key"], "text", "starts", "mores")
-                     .dropDuplicates(["doc_id", "text_key"])
-                     .mapInArrow(_string_batches(length), f"doc_id {id_type}, text_key long, start long, string long"))
-    again = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"))
+    compared = stored(kinds.join(mixed, "anchor").groupBy("first.doc_id", "first.text_key")
+                      .agg(*(F.collect_list(name).alias(f"{name}s") for name in ("anchor", "first.start", "more")))
+                      .toDF("doc_id", "text_key", "anchors", "starts", "mores"))
+    holders = texts.where(may_be_in(compared, "text_key", "text_key"))
+    contexts = stored(holders.join(compared, same_row(holders, compared))
+                      .select(holders["doc_id"], holders["text_key"], "text", "anchors", "starts", "mores")
+                      .dropDuplicates(["doc_id", "text_key"])
+                      .mapInArrow(_context_batches(length), f"doc_id {id_type}, text_key long, anchor long, start long, bytes binary"))
+    found = f"doc_id {id_type}, text_key long, start long, end long"
+    blocks = 1 + contexts.count() // BLOCK_RUNS
+    few = contexts.join(mixed.where(F.col("kinds") <= MOST_KINDS), "anchor", "left_semi")
+    borders = few.groupBy(F.pmod("anchor", F.lit(blocks)).alias("block")).applyInArrow(_compare_block(length, keep_first), found)
+    many = contexts.join(mixed.where(F.col("kinds") > MOST_KINDS), "anchor", "left_semi").select("doc_id", "text_key", "anchor", "start", "bytes")
+    strings = stored(many.mapInArrow(_string_batches(length), f"doc_id {id_type}, text_key long, start long, string long"))
+    repeated = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = F.lit(not keep_first) | ~place.eqNullSafe(F.col("first"))
-    single = (strings.join(again, "string").where(later)
+    single = (strings.join(repeated, "string").where(later)
               .select("doc_id", "text_key", "start", (F.col("start") + length).alias("end")))
 
-    full = (runs.join(kinds.where("n > 1"), ["anchor", "lead", "more", "body"]).where(later)
+    full = (runs.join(kinds.where("n > 1"), kind).where(later)
             .select("doc_id", "text_key", "start", (F.col("start") + F.col("more") + length).alias("end")))
-    spans = (full.union(single).groupBy("doc_id", "text_key")
-             .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
-    return (texts.join(spans, same_row(texts, spans), "left").select(texts["doc_id"], "text", "starts", "ends")
+    spans = stored(full.union(borders).union(single).groupBy("doc_id", "text_key")
+                   .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    # Most texts have no span, and needn't be shuffled to find that out.
+    marked = texts.withColumn("marked", may_be_in(spans, "text_key", "text_key"))
+    touched = marked.where("marked")
+    none = F.array().cast("array<long>")
+    return (touched.join(spans, same_row(touched, spans), "left").select(touched["doc_id"], "text", "starts", "ends")
+            .union(marked.where("not marked").select("doc_id", "text", none, none))
             .mapInArrow(_cut_batches, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))
 
 
