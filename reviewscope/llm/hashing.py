@@ -1,7 +1,7 @@
 """Word and word-window hashes of many texts at once, on Arrow buffers with numpy.
 
 Words are the runs of bytes other than space and \\t \\n \\v \\f \\r; A-Z count as a-z.
-Texts are taken in slices of about a megabyte, so that memory does not depend on
+Texts are taken in slices of about half a megabyte, so that memory does not depend on
 the batch; a longer text makes a slice of its own.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SLICE_TEXTS = 2000
 
 _LOWER = np.arange(256, dtype=np.uint8)

@@ -32,7 +32,8 @@ from .hashing import Slice, prefix_hashes, slices, stretch_hashes
 from .store import read_table, stored
 
 ANCHOR_BYTES = 100
-MOST_KINDS = 500
+#: Kinds of runs of one anchor that a block has room for: about 3 MB of text, 100 MB of hashes.
+MOST_KINDS = 4000
 #: Runs in one block of comparisons, about.
 BLOCK_RUNS = 2000
 _LOW = np.uint64(0xFFFFFFFF)
