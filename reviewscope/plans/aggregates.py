@@ -17,7 +17,8 @@ from reviewscope.functions.labels import round_even, share
 from reviewscope.operators.ngrams import top_terms, with_terms
 from reviewscope.operators.quantiles import approx_quantiles, exact_median
 from reviewscope.plans.base import load_base
-from reviewscope.plans.common import days_before, job, latest_date, with_base
+from reviewscope.plans.common import days_before, job, latest_date, materialize, with_base
+from reviewscope.sources.sinks import new_output_dir, write_parquet
 from reviewscope.sources.tables import read_table
 
 RECENT_DAYS = 30
@@ -299,8 +300,15 @@ def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def low_high_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unrounded weekly low- and high-score shares with volume and rating."""
-    return low_high_trend_weekly_of(_base(spark, data_dir))
+    """Unrounded weekly low- and high-score shares with volume and rating.
+
+    Writes the table of each share to a folder of its own, beside returning both.
+    """
+    weekly = materialize(low_high_trend_weekly_of(_base(spark, data_dir)))
+    for share in ("low_score_ratio", "high_score_ratio"):
+        own = weekly.select("period_start", "review_count", share, "average_rating")
+        write_parquet(own, new_output_dir(spark, f"weekly-{share.replace('_', '-')}"))
+    return weekly
 
 
 @job

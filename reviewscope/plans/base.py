@@ -23,7 +23,7 @@ from reviewscope.operators.lexicon import with_lexicon_sentiment
 from reviewscope.operators.quantiles import approx_quantiles, exact_quantile
 from reviewscope.plans.common import job, with_base
 from reviewscope.plans.ingest import item_dimension, join_items, paired_sources, parsed_reviews
-from reviewscope.sources.sinks import shared_dir, write_json, write_parquet
+from reviewscope.sources.sinks import new_output_dir, write_json, write_parquet
 from reviewscope.sources.tables import read_table
 
 # A review is the same review when all of these agree (nulls equal).
@@ -107,10 +107,9 @@ def analysis_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*BASE_COLUMNS, *EXTRA_COLUMNS)
 
 
-def base_location(spark: SparkSession, data_dir: str) -> str:
-    """Stable folder of the base built from ``data_dir`` (a rebuild replaces it)."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/reviewscope/{digest}"
+def new_base_location(spark: SparkSession, data_dir: str) -> str:
+    """A folder for one build, so that readers of an earlier one are not disturbed."""
+    return new_output_dir(spark, f"base-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}")
 
 
 _BUILT: dict[tuple[str, str], str] = {}
@@ -137,7 +136,7 @@ def build_base(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Build and write the base, its data profile and schema report; return the base path."""
     from reviewscope.plans.profile import schema_report
 
-    root = out_dir or base_location(spark, data_dir)
+    root = out_dir or new_base_location(spark, data_dir)
     base_path = f"{root}/analysis_base"
     write_parquet(analysis_base(spark, data_dir), base_path, ["source_key", "review_month"])
     stored = spark.read.parquet(base_path)
@@ -153,9 +152,12 @@ def load_base(spark: SparkSession, data_dir: str) -> DataFrame:
     Within one application the input tables are treated as a snapshot; call
     :func:`build_base` to rebuild after they change.
     """
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    path = _BUILT.get(key) or build_base(spark, data_dir)
-    return spark.read.parquet(path).select(*BASE_COLUMNS, *EXTRA_COLUMNS)
+    return spark.read.parquet(base_path_of(spark, data_dir)).select(*BASE_COLUMNS, *EXTRA_COLUMNS)
+
+
+def base_path_of(spark: SparkSession, data_dir: str) -> str:
+    """Where the latest base of this application is, built if there is none."""
+    return _BUILT.get((spark.sparkContext.applicationId, data_dir.rstrip("/"))) or build_base(spark, data_dir)
 
 
 # ---------------------------------------------------------------- queries

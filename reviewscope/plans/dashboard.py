@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from reviewscope.functions import labels
 from reviewscope.functions.labels import round_even
-from reviewscope.plans.base import base_location, load_base
+from reviewscope.plans.base import base_path_of, load_base
 from reviewscope.plans.common import days_before, job, with_base
-from reviewscope.sources.sinks import write_parquet
+from reviewscope.sources.sinks import new_output_dir, write_parquet
 
 CUBE_KEYS = ["review_day", "entity_type", "primary_category", "title"]
 CUBE_COLUMNS = CUBE_KEYS + ["n", "n_scored", "sum_score", "n_low", "n_high", "sum_helpful"]
@@ -38,22 +38,23 @@ def cube_of(base: DataFrame) -> DataFrame:
         F.sum("helpful_count").cast("bigint").alias("sum_helpful"))
 
 
-_CUBES: dict[tuple[str, str], str] = {}
+#: The cube of each stored base, by the base's path: a new base has no cube yet.
+_CUBES: dict[str, str] = {}
 
 
 def build_cube(spark: SparkSession, data_dir: str) -> str:
-    """Write the cube partitioned by month of review_day; return its path."""
-    path = f"{base_location(spark, data_dir)}/dashboard_cube"
+    """Write the cube of the latest base, by month of review_day; return its path."""
+    base_path = base_path_of(spark, data_dir)
     cube = cube_of(load_base(spark, data_dir)).withColumn(
         "cube_month", F.coalesce(F.date_format("review_day", "yyyy-MM"), F.lit("none")))
+    path = new_output_dir(spark, "dashboard-cube")
     write_parquet(cube, path, ["cube_month"])
-    _CUBES[(spark.sparkContext.applicationId, data_dir.rstrip("/"))] = path
+    _CUBES[base_path] = path
     return path
 
 
 def load_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-    path = _CUBES.get(key) or build_cube(spark, data_dir)
+    path = _CUBES.get(base_path_of(spark, data_dir)) or build_cube(spark, data_dir)
     return spark.read.parquet(path).select(*CUBE_COLUMNS)
 
 

@@ -2,13 +2,15 @@
 
 The context gathers the headline snapshot and the top rows of the theme,
 rating-drop, category, title, keyword and sentiment tables into one tagged
-table (section, rank, payload). The digest renders it into sentences with
-native string formatting; its advice lines are fixed text.
+table (section, rank, payload). The digest turns its leading rows into short lines,
+and names an action for every theme and title that it lists.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewscope.functions import labels
@@ -20,26 +22,8 @@ from reviewscope.sources.tables import read_table
 
 CONTEXT_ROWS = {"themes": 8, "rating_drops": 8, "categories": 8, "titles": 8, "keywords": 12, "sentiment": 12}
 
-# Fixed advice lines of the digest, by section.
-ADVICE = {
-    "product_recommendations": [
-        "Fix the core experience problems behind high-priority themes first, especially themes whose "
-        "low-score reviews grew fastest in the last 30 days.",
-        "For the titles whose rating fell most, review recent releases and feature changes against "
-        "their representative reviews.",
-        "Feed the most helpful low-score reviews into defect reviews so repeated problems stop accumulating.",
-    ],
-    "operations_recommendations": [
-        "Reply in the review section and add release notes first for titles with the highest risk of "
-        "negative word of mouth.",
-        "Monitor the categories where low-score themes concentrate every week: low-score share and theme growth.",
-        "Turn positive keywords from high-score reviews into store copy to balance how the product is described.",
-    ],
-    "risk_alerts": [
-        "If high-priority themes keep spreading they can pull title ratings and organic conversion down further.",
-        "If titles with falling ratings cluster in one category, that category may share an experience problem.",
-    ],
-}
+#: Lines of each digest section, at most.
+LINES = 3
 
 
 def _payload(df: DataFrame) -> Column:
@@ -49,7 +33,6 @@ def _payload(df: DataFrame) -> Column:
 
 
 def _ranked(df: DataFrame, section: str, order: list[Column], n: int) -> DataFrame:
-    from pyspark.sql import Window
     w = Window.orderBy(*order)
     top = df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
     return top.select(F.lit(section).alias("section"), F.col("_rank").cast("int").alias("rank"),
@@ -95,49 +78,32 @@ def context_of(t: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def growth_sentence(g: Column) -> Column:
-    d = labels.growth_direction(g)
-    return (F.when(d == "up", F.lit("Review volume kept growing over the last 30 days; feedback is clearly more active."))
-            .when(d == "down", F.lit("Review volume fell over the last 30 days; recent feedback cooled down."))
-            .otherwise(F.lit("Review volume was broadly stable over the last 30 days.")))
-
-
-def _joined_top3(ctx: DataFrame, section: str, item: Column, empty: str) -> Column:
-    rows = ctx.where((F.col("section") == section) & (F.col("rank") <= 3))
-    text = rows.agg(F.array_join(F.transform(
-        F.sort_array(F.collect_list(F.struct("rank", item.alias("t")))), lambda s: s["t"]), "; ").alias("t"))
-    return text.select(F.coalesce(F.nullif(F.col("t"), F.lit("")), F.lit(empty))).scalar()
+def _lines(ctx: DataFrame, section: str, name: str, text: Column, keep: Column | None = None) -> DataFrame:
+    """The first ``LINES`` rows of a context section as lines of the digest section ``name``."""
+    rows = ctx.where(F.col("section") == section)
+    ranked = (rows if keep is None else rows.where(keep)).withColumn("ordinal", F.row_number().over(Window.orderBy("rank")))
+    return ranked.where(F.col("ordinal") <= LINES).select(F.lit(name).alias("section"), "ordinal", text.alias("text"))
 
 
 def digest_of(ctx: DataFrame) -> DataFrame:
-    """(section, ordinal, text) rows of the rule digest."""
-    p = F.col("payload")
-    snap = ctx.where(F.col("section") == "snapshot")
-    total = p["total_review_count"].cast("bigint")
-    summary = snap.select(
-        F.lit("weekly_summary").alias("section"), F.lit(1).alias("ordinal"),
-        F.concat(F.format_string("Reviews to date: %,d; average rating %.2f; low-score share %.1f%%. ",
-                                 total, p["average_rating"].cast("double"),
-                                 p["low_score_ratio"].cast("double") * 100),
-                 growth_sentence(p["recent_30d_review_growth_rate"].cast("double"))).alias("text"))
-    themes = _joined_top3(ctx, "themes", F.format_string(
-        "%s (volume %s, priority %s)", p["topic_name"], p["review_count"], p["priority_score"]),
-        "no clear concentration of issues.")
-    drops = _joined_top3(ctx, "rating_drops", F.format_string(
-        "%s (30-day rating %s, down %s)", p["title"], p["recent_average_rating"], p["rating_drop"]),
-        "no title with a significant rating drop.")
-    cats = _joined_top3(ctx, "categories", F.format_string(
-        "%s (average %s, low-score share %.1f%%)", p["primary_category"], p["average_rating"],
-        p["low_score_ratio"].cast("double") * 100), "no clearly low-rated category.")
-    issues = snap.select(F.explode(F.array(
-        F.struct(F.lit(1).alias("ordinal"), F.concat(F.lit("Low-score themes concentrate on: "), themes).alias("text")),
-        F.struct(F.lit(2).alias("ordinal"), F.concat(F.lit("Titles with falling ratings: "), drops).alias("text")),
-        F.struct(F.lit(3).alias("ordinal"), F.concat(F.lit("Categories to watch: "), cats).alias("text")),
-    )).alias("r")).select(F.lit("key_issues").alias("section"), "r.ordinal", "r.text")
-    advice = snap.select(F.explode(F.array(*[
-        F.struct(F.lit(section).alias("section"), F.lit(i + 1).alias("ordinal"), F.lit(line).alias("text"))
-        for section, lines in ADVICE.items() for i, line in enumerate(lines)])).alias("r")).select("r.*")
-    return summary.unionByName(issues).unionByName(advice)
+    """(section, ordinal, text): figures overall, by theme, fallen title and category, and one
+    action for each theme and title named. A title has fallen if its rating dropped and it
+    was rated in both windows."""
+    value = F.col("payload")
+    number = lambda name: value[name].cast("double")
+    count = F.format_string("%,d reviews", F.coalesce(F.coalesce(value["review_count"], value["total_review_count"]).cast("bigint"), F.lit(0)))
+    low = F.format_string("%.1f%% low", F.coalesce(number("low_score_ratio"), F.lit(0.0)) * 100)
+    fallen = (number("rating_drop") > 0) & (number("recent_average_rating") > 0) & (number("previous_average_rating") > 0)
+    parts = [
+        _lines(ctx, "snapshot", "overall", F.concat_ws(", ", count, F.concat(F.lit("rated "), value["average_rating"]), low,
+                                                       F.concat(F.lit("volume "), labels.growth_direction(number("recent_30d_review_growth_rate"))))),
+        _lines(ctx, "themes", "themes", F.concat_ws(", ", value["topic_name"], count, F.concat(F.lit("priority "), value["priority_score"]))),
+        _lines(ctx, "rating_drops", "drops", F.concat(value["title"], F.lit(": "), value["previous_average_rating"], F.lit(" to "), value["recent_average_rating"]), fallen),
+        _lines(ctx, "categories", "categories", F.concat_ws(", ", value["primary_category"], count, low)),
+        _lines(ctx, "themes", "theme_actions", F.concat(F.lit("Look into "), value["topic_name"])),
+        _lines(ctx, "rating_drops", "title_actions", F.concat(F.lit("Check what changed in "), value["title"]), fallen),
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- queries
@@ -150,7 +116,7 @@ def digest_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def weekly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule digest: overall sentence, growth phrase, top themes, drops, categories, fixed advice."""
+    """The week in short lines: overall, leading themes, fallen titles, categories and what to do."""
     return digest_of(context_of(context_tables(spark, data_dir)))
 
 

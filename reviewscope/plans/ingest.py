@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from reviewscope.functions import categories as cat
 from reviewscope.functions import parse, text
 from reviewscope.operators.dedupe import asc_key, desc_number_key, desc_time_key, keep_first
-from reviewscope.operators.sizing import broadcast_if_small
 from reviewscope.plans.common import job, with_base
-from reviewscope.sources.schema import SourceTable, pair_sources
-from reviewscope.sources.tables import SOURCE_TABLES, read_table
+from reviewscope.sources.schema import TableLayout, complete_sources
+from reviewscope.sources.tables import SOURCE_TABLES, path_exists, read_table, table_path
 
 # Unified item columns and their types; absent ones are null (price for games).
 ITEM_COLUMNS = {
@@ -41,25 +40,22 @@ def _field(df: DataFrame, fmap: dict[str, str], logical: str, dtype: str) -> Col
     return F.col(physical).cast(dtype)
 
 
-def inspect_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES
-                    ) -> list[tuple[SourceTable, DataFrame]]:
-    out = []
-    for name in names:
-        df = read_table(spark, data_dir, name)
-        out.append((SourceTable(name, df.columns), df))
-    return out
+def inspect_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> list[tuple[TableLayout, DataFrame]]:
+    """The source tables that are there, with the layout of their stored columns."""
+    tables = [(name, spark.read.parquet(table_path(data_dir, name))) for name in names if path_exists(spark, table_path(data_dir, name))]
+    return [(TableLayout.of(name, df.columns), df) for name, df in tables]
 
 
-def harmonize_items(meta: SourceTable, df: DataFrame) -> DataFrame:
-    fm = meta.field_map
+def harmonize_items(meta: TableLayout, df: DataFrame) -> DataFrame:
+    fm = meta.fields
     return df.select(F.lit(meta.source_key).alias("source_key"),
                      F.col(fm["entity_id"]).cast("bigint").alias("item_id"),
                      *[_field(df, fm, name, dtype).alias(name) for name, dtype in ITEM_COLUMNS.items()])
 
 
-def harmonize_reviews(meta: SourceTable, df: DataFrame) -> DataFrame:
-    fm = meta.field_map
-    crawl = meta.crawl_time_column
+def harmonize_reviews(meta: TableLayout, df: DataFrame) -> DataFrame:
+    fm = meta.fields
+    crawl = meta.crawl_time
     return df.select(
         F.lit(meta.source_key).alias("source_key"),
         F.lit(meta.entity_type).alias("entity_type"),
@@ -73,30 +69,13 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def paired_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES
-                   ) -> tuple[DataFrame, DataFrame]:
-    """(all item rows, all review rows) of the sources that have both roles."""
+def paired_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> tuple[DataFrame, DataFrame]:
+    """(all item rows, all review rows) of the sources that have both; others are skipped."""
     inspected = inspect_sources(spark, data_dir, names)
-    metas = [m for m, _ in inspected]
-    frames = {m.name: d for m, d in inspected}
-    pairs = pair_sources(metas)
-    keys = {info.source_key for info, _ in pairs}
-    items = _union([harmonize_items(m, frames[m.name]) for m in metas
-                    if m.role == "info" and m.source_key in keys])
-    reviews = _union([harmonize_reviews(r, frames[r.name]) for _, r in pairs])
-    return items, spread(reviews)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core on a small input read as few splits (one small file per table).
-
-    Large inputs already scan as many splits as there are cores or more; then
-    this is a no-op and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    complete = complete_sources([layout for layout, _ in inspected])
+    rows = {role: [read(layout, df) for layout, df in inspected if layout.role == role and layout.source_key in complete]
+            for role, read in (("info", harmonize_items), ("reviews", harmonize_reviews))}
+    return _union(rows["info"]), _union(rows["reviews"])
 
 
 def latest_items(items: DataFrame) -> DataFrame:
@@ -125,12 +104,11 @@ def item_dimension(items: DataFrame) -> DataFrame:
 def join_items(reviews: DataFrame, items: DataFrame, columns: list[str]) -> DataFrame:
     """Left join reviews to item rows of their own source (ids overlap across sources).
 
-    Item tables are a small fraction of the reviews; they are broadcast when
-    their row count is within the broadcast limit, otherwise joined by shuffle
-    (adaptive execution splits a hot item's partition).
+    Adaptive execution broadcasts the items if they turn out small, and else splits
+    the partitions of hot items.
     """
     side = items.select("source_key", "item_id", *columns)
-    return reviews.join(broadcast_if_small(side), ["source_key", "item_id"], "left")
+    return reviews.join(side, ["source_key", "item_id"], "left")
 
 
 def with_parsed_text(df: DataFrame, raw_col: str = "review_text") -> DataFrame:

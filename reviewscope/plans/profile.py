@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from reviewscope.plans.common import job, with_base
 from reviewscope.plans.ingest import inspect_sources, join_items, latest_items, paired_sources
-from reviewscope.sources.schema import FIELD_CANDIDATES, pair_sources, standardize_name
+from reviewscope.sources.schema import FIELD_CANDIDATES, complete_sources, standardize_name
 from reviewscope.sources.tables import SOURCE_TABLES
 
 
@@ -24,7 +24,7 @@ def schema_report(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> Da
     Fails when no item table and review table share a source key.
     """
     inspected = inspect_sources(spark, data_dir, names)
-    pair_sources([m for m, _ in inspected])
+    complete_sources([m for m, _ in inspected])
     frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(m.name).alias("table_name"), F.lit(m.source_key).alias("source_key"),
         F.lit(m.entity_type).alias("entity_type"), F.lit(m.role).alias("role"), "row_count",
@@ -48,7 +48,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = df.agg(F.count(F.lit(1)).alias("_rows"),
                         *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)])
         entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                                     F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                                     F.lit(df.schema[c].dataType.simpleString().removesuffix("_ntz")).alias("data_type"),
                                      F.col(f"_n{i}").alias("null_count"))
                             for i, c in enumerate(df.columns)])
         frames.append(counts.select(F.lit(meta.name).alias("table_name"), "_rows",
@@ -77,7 +77,7 @@ def field_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which physical columns feed each logical field across the source tables."""
     sources: dict[str, list[str]] = {}
     for meta, _ in inspect_sources(spark, data_dir):
-        for logical, physical in meta.field_map.items():
+        for logical, physical in meta.fields.items():
             sources.setdefault(logical, []).append(f"{meta.name}:{physical}")
     rows = [(logical, sorted(sources[logical])) for logical in FIELD_CANDIDATES if logical in sources]
     return _metadata_frame(spark, rows, "logical_field string, sources array<string>")

@@ -25,8 +25,6 @@ from reviewscope.sources.tables import read_table
 TOP_K = 8
 ANSWER_PASSAGES = 4
 PASSAGE_CHARS = 500
-THEME_ROWS = 50
-TABLE_ROWS = 80
 
 # Keyword families that route a question to saved result tables, in route order.
 ROUTES = [
@@ -76,40 +74,13 @@ def _meta(df: DataFrame) -> Column:
                              F.array(*[F.col(c).cast("string") for c in df.columns]))
 
 
-def _s(c: str) -> Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit(""))
-
-
-TEMPLATES = {
-    "themes": lambda: F.format_string(
-        "Theme %s, keywords %s, %s reviews, average rating %s, %s in the last 7 days, %s in the last 30 days, "
-        "30-day growth %s, priority %s (%s), representative title %s, categories %s.",
-        *[_s(c) for c in ("topic_name", "core_keywords", "review_count", "average_rating", "recent_7d_count",
-                          "recent_30d_count", "recent_30d_growth_rate", "priority_score", "priority_level",
-                          "representative_title", "top_categories")]),
-    "recent_rating_drop": lambda: F.format_string(
-        "Title %s (%s): %s reviews in the last 30 days averaging %s, previous 30 days averaging %s, "
-        "rating drop %s, volume change %s.",
-        *[_s(c) for c in ("title", "primary_category", "recent_review_count", "recent_average_rating",
-                          "previous_average_rating", "rating_drop", "review_volume_change_rate")]),
-    "category_summary": lambda: F.format_string(
-        "Category %s (%s): %s reviews, average rating %s, low-score share %s, high-score share %s, %s titles.",
-        *[_s(c) for c in ("primary_category", "entity_type", "review_count", "average_rating",
-                          "low_score_ratio", "high_score_ratio", "title_count")]),
-    "title_summary": lambda: F.format_string(
-        "Title %s (%s, %s): %s reviews, average rating %s, low-score share %s, %s reviews in the last 30 days.",
-        *[_s(c) for c in ("title", "entity_type", "primary_category", "review_count", "average_rating",
-                          "low_score_ratio", "recent_30d_reviews")]),
-}
-
-
-def _render(df: DataFrame, source: str, order: list[Column], n: int, template: str | None = None) -> DataFrame:
-    ranked = df.withColumn("_row", F.row_number().over(Window.orderBy(*order))).where(F.col("_row") <= n)
+def _render(df: DataFrame, source: str, order: list[Column], n: int | None = None) -> DataFrame:
+    ranked = df.withColumn("_row", F.row_number().over(Window.orderBy(*order)))
+    ranked = ranked if n is None else ranked.where(F.col("_row") <= n)
     body = df.columns
     view = ranked.select(*body, "_row")
-    text = TEMPLATES[template]() if template else _kv_text(df)
     return view.select(F.lit(source).alias("source"), F.col("_row").cast("int").alias("row_no"),
-                       text.alias("text"), _meta(df).alias("metadata"))
+                       _kv_text(df).alias("text"), _meta(df).alias("metadata"))
 
 
 def corpus_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -130,22 +101,18 @@ def corpus_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 def corpus_of(t: dict[str, DataFrame]) -> DataFrame:
     """(chunk_id, source, row_no, text, metadata) passages; chunk_id is stable across runs."""
     parts = [
-        _render(t["themes"], "themes", [F.desc("priority_score"), F.desc("review_count"), F.asc("topic_id")],
-                THEME_ROWS, "themes"),
+        _render(t["themes"], "themes", [F.desc("priority_score"), F.desc("review_count"), F.asc("topic_id")]),
         _render(t["rating_drops"], "recent_rating_drop",
-                [F.desc("rating_drop"), F.desc("recent_review_count"), F.asc("title")], TABLE_ROWS,
-                "recent_rating_drop"),
-        _render(t["categories"], "category_summary", [F.desc("review_count"), F.asc("primary_category")],
-                TABLE_ROWS, "category_summary"),
-        _render(t["titles"], "title_summary", [F.desc("review_count"), F.asc("title")], TABLE_ROWS, "title_summary"),
-        _render(t["keywords"], "low_score_keywords", [F.asc("rank")], TABLE_ROWS),
-        _render(t["sentiment"], "sentiment_distribution", [F.desc("review_count")], TABLE_ROWS),
-        _render(t["trend_weekly"], "trend_weekly", [F.desc("period_start")], TABLE_ROWS),
-        _render(t["trend_monthly"], "trend_monthly", [F.desc("period_start")], TABLE_ROWS),
-        _render(t["category_sentiment"], "category_sentiment", [F.desc("review_count"), F.asc("primary_category")],
-                TABLE_ROWS),
-        _render(t["title_sentiment"], "title_sentiment", [F.desc("review_count"), F.asc("title")], TABLE_ROWS),
-        _render(t["text_length_by_bucket"], "text_length_by_bucket", [F.asc("rating_bucket")], TABLE_ROWS),
+                [F.desc("rating_drop"), F.desc("recent_review_count"), F.asc("title")]),
+        _render(t["categories"], "category_summary", [F.desc("review_count"), F.asc("primary_category")]),
+        _render(t["titles"], "title_summary", [F.desc("review_count"), F.asc("title")]),
+        _render(t["keywords"], "low_score_keywords", [F.asc("rank")]),
+        _render(t["sentiment"], "sentiment_distribution", [F.desc("review_count")]),
+        _render(t["trend_weekly"], "trend_weekly", [F.desc("period_start")]),
+        _render(t["trend_monthly"], "trend_monthly", [F.desc("period_start")]),
+        _render(t["category_sentiment"], "category_sentiment", [F.desc("review_count"), F.asc("primary_category")]),
+        _render(t["title_sentiment"], "title_sentiment", [F.desc("review_count"), F.asc("title")]),
+        _render(t["text_length_by_bucket"], "text_length_by_bucket", [F.asc("rating_bucket")]),
         t["digest"].select(F.lit("weekly_digest").alias("source"),
                            F.row_number().over(Window.orderBy("section", "ordinal")).cast("int").alias("row_no"),
                            "text", F.create_map(F.lit("section"), F.col("section")).alias("metadata")),
@@ -166,12 +133,16 @@ ROUTE_TABLES = {
 }
 
 
+# What settles ties in those orders.
+KEYS = {"topics": "topic_id", "rating_drops": "title", "categories": "primary_category", "titles": "title"}
+
+
 def route_chunks_of(t: dict[str, DataFrame]) -> DataFrame:
     """(route, row_no, source, text): the fixed passages each route returns (bounded, <= 8 per table)."""
     keys = {"topics": "themes", "rating_drops": "rating_drops", "categories": "categories", "titles": "titles"}
     parts = []
     for route, (source, order) in ROUTE_TABLES.items():
-        r = _render(t[keys[route]], source, [F.desc(c) for c in order] + [F.lit(1)], TOP_K, source)
+        r = _render(t[keys[route]], source, [F.desc(c) for c in order] + [F.asc(KEYS[route])], TOP_K)
         parts.append(r.select(F.lit(route).alias("route"), "row_no", "source", "text"))
     parts.append(t["digest"].select(
         F.lit("insight_cards").alias("route"),
@@ -200,29 +171,20 @@ def routed_passages(questions: DataFrame, route_chunks: DataFrame) -> DataFrame:
 def similar_passages(questions: DataFrame, corpus: DataFrame) -> DataFrame:
     top = retrieve(corpus, ["chunk_id"], "text", questions.select("question_id", "question"),
                    "question_id", "question", TOP_K)
-    # The corpus is a few hundred rendered rows per table (bounded by the per-table caps).
-    return top.join(F.broadcast(corpus.select("chunk_id", "source", "text")), "chunk_id").select(
+    return top.join(corpus.select("chunk_id", "source", "text").dropDuplicates(["chunk_id"]), "chunk_id").select(
         "question_id", "rank", "source", F.substring(text_fn.clean_text(F.col("text")), 1, PASSAGE_CHARS)
         .alias("text"), F.bround("score", 4).alias("score"))
 
 
 def answers_of(questions: DataFrame, passages: DataFrame) -> DataFrame:
-    """Extractive answer: the question plus its first four passages with their sources."""
-    lines = passages.where(F.col("rank") <= ANSWER_PASSAGES).select(
-        "question_id", "rank", "source", F.format_string("- source %s: %s", "source", "text").alias("line"))
-    grouped = lines.groupBy("question_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "line", "source"))).alias("_l"))
-    q = questions.select("question_id", F.coalesce("question", F.lit("")).alias("question"))
-    joined = q.join(grouped, "question_id", "left")
-    body = F.array_join(F.transform("_l", lambda s: s["line"]), "\n")
-    answer = F.when(F.size(F.coalesce("_l", F.array())) == 0,
-                    F.lit("No analysis result matches this question yet; build the base and aggregates first.")) \
-        .otherwise(F.concat(F.lit("Question: "), F.col("question"),
-                            F.lit("\nMost relevant findings:\n"), body,
-                            F.lit("\nNarrow the time range, category or title for a more precise answer.")))
-    return joined.select("question_id", "question", answer.alias("answer"),
-                         F.coalesce(F.transform(F.slice("_l", 1, 3), lambda s: s["source"]),
-                                    F.array().cast("array<string>")).alias("cited_sources"))
+    """One answer for each question: its best passages in order, each with its source."""
+    best = passages.where(F.col("rank") <= ANSWER_PASSAGES).groupBy("question_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "source", "text"))).alias("found"))
+    joined = questions.select("question_id", F.coalesce("question", F.lit("")).alias("question")).join(best, "question_id", "left")
+    lines = F.transform("found", lambda p: F.concat(p["rank"].cast("string"), F.lit(". "), p["text"], F.lit(" ["), p["source"], F.lit("]")))
+    return joined.select("question_id", "question",
+                         F.concat_ws("\n", "question", F.coalesce(lines, F.array(F.lit("No saved result speaks to this.")))).alias("answer"),
+                         F.coalesce(F.transform(F.slice("found", 1, 3), lambda p: p["source"]), F.array().cast("array<string>")).alias("cited_sources"))
 
 
 # ---------------------------------------------------------------- queries

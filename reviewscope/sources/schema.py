@@ -1,14 +1,13 @@
-"""Schema inference for source tables of differing layouts.
+"""How the columns of a source table map to the fields that the jobs use.
 
-Everything here inspects column names only; no data is read. A table's role,
-source key and entity type come from its name and columns, and each logical
-field maps to the first of its candidate columns that the table holds.
+A layout is worked out from what a table's files hold, so a store that calls its review
+text ``comment`` is read like one that calls it ``review_text``.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 # Logical fields and their candidate column names, in priority order.
 FIELD_CANDIDATES: dict[str, tuple[str, ...]] = {
@@ -45,64 +44,38 @@ def standardize_name(name: str) -> str:
     return _NON_ALNUM_RUN.sub("_", name.lower()).strip("_")
 
 
-def infer_field_map(columns) -> dict[str, str]:
-    present = set(columns)
-    mapping = {}
-    for logical, candidates in FIELD_CANDIDATES.items():
-        for cand in candidates:
-            if cand in present:
-                mapping[logical] = cand
-                break
-    return mapping
+class TableLayout(NamedTuple):
+    """What a table is (``reviews``, ``info`` or ``unknown``) and which column feeds each field."""
 
-
-def infer_role(columns) -> str:
-    fm = infer_field_map(columns)
-    if "review_text" in fm and "review_score" in fm:
-        return "reviews"
-    if "title" in fm and "entity_id" in fm:
-        return "info"
-    return "unknown"
-
-
-def infer_source_key(table_name: str) -> str:
-    return table_name.split("_", 1)[0]
-
-
-def infer_entity_type(table_name: str) -> str:
-    return "game" if "game" in table_name else "app"
-
-
-@dataclass
-class SourceTable:
-    """A table with what was inferred about it from its name and columns."""
     name: str
     columns: list[str]
-    role: str = field(init=False)
-    source_key: str = field(init=False)
-    entity_type: str = field(init=False)
-    field_map: dict[str, str] = field(init=False)
+    fields: dict[str, str]
+    role: str
 
-    def __post_init__(self):
-        self.role = infer_role(self.columns)
-        self.source_key = infer_source_key(self.name)
-        self.entity_type = infer_entity_type(self.name)
-        self.field_map = infer_field_map(self.columns)
+    @classmethod
+    def of(cls, name: str, columns: list[str]) -> TableLayout:
+        found = ((logical, [c for c in candidates if c in columns]) for logical, candidates in FIELD_CANDIDATES.items())
+        fields = {logical: present[0] for logical, present in found if present}
+        roles = {"reviews": {"review_text", "review_score"}, "info": {"title", "entity_id"}}
+        return cls(name, columns, fields, next((role for role, needs in roles.items() if needs <= fields.keys()), "unknown"))
 
     @property
-    def crawl_time_column(self) -> str | None:
-        return next((c for c in CRAWL_TIME_CANDIDATES if c in self.columns), None)
+    def source_key(self) -> str:
+        return self.name.partition("_")[0]
+
+    @property
+    def entity_type(self) -> str:
+        return "game" if "game" in self.name else "app"
 
+    @property
+    def crawl_time(self) -> str | None:
+        return next((c for c in CRAWL_TIME_CANDIDATES if c in self.columns), None)
 
-def pair_sources(tables: list[SourceTable]) -> list[tuple[SourceTable, SourceTable]]:
-    """(info, reviews) pairs sharing a source key; review sources without info are skipped.
 
-    Several tables of one role and source are all kept (callers union them).
-    Raises when no pair exists.
-    """
-    infos = {t.source_key: t for t in tables if t.role == "info"}
-    pairs = [(infos[t.source_key], t) for t in tables
-             if t.role == "reviews" and t.source_key in infos]
-    if not pairs:
+def complete_sources(layouts: list[TableLayout]) -> set[str]:
+    """Keys of the sources with both an item and a review table; an error if there is none."""
+    by_role = [{t.source_key for t in layouts if t.role == role} for role in ("info", "reviews")]
+    complete = by_role[0] & by_role[1]
+    if not complete:
         raise ValueError("no item table and review table share a source key")
-    return pairs
+    return complete

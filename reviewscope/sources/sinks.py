@@ -2,8 +2,7 @@
 
 Jobs that persist results (the base table, aggregate tables, stream state)
 write under the shared folder the cluster names in ``spark.checkpoint.dir``.
-Only when the session has none (a laptop or a test) is a private folder
-created and registered as the checkpoint folder.
+Only a local session that has none (a laptop or a test) gets a private one.
 """
 
 from __future__ import annotations
@@ -24,15 +23,18 @@ def ensure_session_defaults(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a private one only when none is set."""
-    current = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not current:
-        current = tempfile.mkdtemp(prefix="reviewscope-")
-        spark.conf.set(_CHECKPOINT_KEY, current)
-        spark.sparkContext.setCheckpointDir(current)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    """The checkpoint folder of the session, which the driver and all executors share.
+
+    A local session without one gets a private folder; on a cluster that is an error.
+    """
+    folder = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="reviewscope-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

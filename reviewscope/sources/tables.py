@@ -69,5 +69,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported format: {fmt}")
 
 
-def read_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; a store that can't be asked raises its error."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(file)

@@ -1,169 +1,106 @@
 """Incremental review processing: streaming dedupe, daily volume and batch upserts.
 
-* ``dedupe_stream``: review rows as an unbounded stream in crawl order; a
-  stateful operator keyed by a 128-bit digest of the review key emits each
-  review once (its earliest crawl) and drops re-crawls for 400 days of event
-  time after the first copy. State and progress live in the checkpoint.
-* ``run_daily_volume``: the deduplicated stream updates a per-day table in
-  place (dynamic partition overwrite of the touched days); an epoch ledger
-  makes replayed micro-batches no-ops.
-* ``merge_batches``: daily crawl batches upserted into a stored review table
-  partitioned by review month; a ledger of merged batch days lets a restart
-  skip work, and merging a batch twice changes nothing.
+* ``run_dedupe``: both review tables as an unbounded stream. Each micro-batch is reduced
+  to one copy a review and written to a folder named after the batch, so a replayed batch
+  replaces itself. Reading the table picks the earliest crawl over all batches: no row is
+  ever too late, and the order of arrival doesn't matter.
+* ``run_daily_volume``: after each batch, the months that it touches are counted anew from
+  those reviews and replaced. Counts are never added up, so a stop between two writes or a
+  replay leaves nothing counted twice.
+* ``merge_batches``: daily crawl batches upserted into a stored review table partitioned
+  by review month; a ledger of merged batch days lets a restart skip work, and merging a
+  batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
+from functools import reduce
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reviewscope.operators.dedupe import desc_number_key, desc_time_key, keep_first
 from reviewscope.plans.base import DEDUPE_KEY
-from reviewscope.plans.ingest import harmonize_reviews, parsed_reviews
 from reviewscope.plans.common import job
-from reviewscope.sources.schema import SourceTable
+from reviewscope.plans.ingest import harmonize_reviews, inspect_sources, parsed_reviews
 from reviewscope.sources.sinks import new_output_dir, shared_dir
-from reviewscope.sources.tables import DECLARED_SCHEMAS, REVIEW_TABLES, table_path
+from reviewscope.sources.tables import REVIEW_TABLES, path_exists, table_path
 
-# The stateful function runs in tasks; ship its code with them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+OUTPUT_COLUMNS = [*DEDUPE_KEY, "crawled_at", "helpful_count"]
 
-RECRAWL_HORIZON_DAYS = 400
-WATERMARK_DELAY = "1 day"
-DAY_MS = 86_400_000
 
-OUTPUT_COLUMNS = DEDUPE_KEY + ["crawled_at", "helpful_count"]
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("source_key", T.StringType()), T.StructField("item_id", T.LongType()),
-    T.StructField("review_date", T.TimestampType()), T.StructField("review_score", T.DoubleType()),
-    T.StructField("review_text_clean", T.StringType()), T.StructField("crawled_at", T.TimestampType()),
-    T.StructField("helpful_count", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("first_crawl_ms", T.LongType())])
+def review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both review tables, a file or a folder each, as one stream of parsed rows."""
+    frames = []
+    for layout, stored in inspect_sources(spark, data_dir, tuple(REVIEW_TABLES.values())):
+        path = table_path(data_dir, layout.name)
+        file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        store = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        reader = spark.readStream.schema(stored.schema)
+        if not store.getFileStatus(file).isDirectory():
+            folder, _, name = path.rpartition("/")
+            reader, path = reader.option("pathGlobFilter", name), folder
+        frames.append(harmonize_reviews(layout, reader.parquet(path)))
+    return parsed_reviews(reduce(DataFrame.unionByName, frames)).select(*OUTPUT_COLUMNS)
 
 
-def review_key_digest():
-    """128-bit digest of the review key (nulls encoded), used as the state key."""
-    return F.md5(F.concat_ws(
-        "\u001f", F.col("source_key"), F.col("item_id").cast("string"),
-        F.coalesce(F.unix_micros("review_date").cast("string"), F.lit("~")),
-        F.coalesce(F.col("review_score").cast("string"), F.lit("~")), F.col("review_text_clean")))
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row a review: the earliest crawl, and of equal ones the largest helpful count."""
+    helpful = F.coalesce("helpful_count", F.lit(0)).cast("bigint")
+    best = F.min(F.struct(F.col("crawled_at").isNull(), "crawled_at", (-helpful).alias("less_helpful"))).alias("best")
+    return rows.groupBy(*DEDUPE_KEY).agg(best).select(
+        *DEDUPE_KEY, "best.crawled_at", (-F.col("best.less_helpful")).alias("helpful_count"))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+def _month(day: str) -> Column:
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as an unbounded file stream: a folder of files as is, a single file via its folder."""
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name])
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    folder, _, file_name = path.rpartition("/")
-    return reader.option("pathGlobFilter", file_name).parquet(folder)
+def append_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Store the reviews of a micro-batch; the same batch again replaces them."""
+    (first_copies(batch).withColumn("review_month", _month("review_date")).hint("rebalance", "review_month")
+     .write.mode("overwrite").partitionBy("review_month").parquet(f"{table}/batch_id={batch_id}"))
 
 
-def parsed_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both review tables read as one unbounded stream, harmonised and parsed."""
-    frames = []
-    for _, name in REVIEW_TABLES.items():
-        schema = DECLARED_SCHEMAS[name]
-        raw = table_stream(spark, data_dir, name)
-        frames.append(harmonize_reviews(SourceTable(name, schema.fieldNames()), raw))
-    stream = frames[0]
-    for f in frames[1:]:
-        stream = stream.unionByName(f)
-    return parsed_reviews(stream).select(*DEDUPE_KEY, "crawled_at", "helpful_count")
-
-
-def _first_copy(key, batches, state):
-    """Emit a review's earliest crawl once; later copies within the horizon are dropped."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches if not b.empty]
-    if state.exists or not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf["helpful_count"] = pdf["helpful_count"].fillna(0).astype("int64")
-    first = pdf.sort_values(["crawled_at", "helpful_count"], ascending=[True, False], kind="mergesort").head(1)
-    first_ms = int(pd.Timestamp(first["crawled_at"].iloc[0]).value // 1_000_000)
-    state.update((first_ms,))
-    state.setTimeoutTimestamp(first_ms + (RECRAWL_HORIZON_DAYS + 1) * DAY_MS)
-    yield first[OUTPUT_COLUMNS]
-
-
-def dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming DataFrame of first copies (append semantics)."""
-    rows = parsed_review_stream(spark, data_dir).withColumn("_key", review_key_digest())
-    return (rows.withWatermark("crawled_at", WATERMARK_DELAY)
-            .groupBy("_key")
-            .applyInPandasWithState(_first_copy, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+def _stored_reviews(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.option("basePath", table).parquet(table)
+
+
+def reviews_of(spark: SparkSession, table: str) -> DataFrame:
+    """Every review in the batches of ``table``, once."""
+    return first_copies(_stored_reviews(spark, table))
+
+
+def _run(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def run_dedupe(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> DataFrame:
-    """Process all available rows into the appended review table; return the table.
+    """Take in what is new since the last run with this checkpoint; return all reviews."""
+    _run(review_stream(spark, data_dir), lambda batch, batch_id: append_batch(batch, batch_id, table), checkpoint)
+    return reviews_of(spark, table)
 
-    Rerunning with the same checkpoint resumes where the last run stopped.
-    """
-    query = (dedupe_stream(spark, data_dir).writeStream.format("parquet")
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start(table))
-    query.awaitTermination()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(table)
-
-
-def _ledger_has(spark: SparkSession, ledger: str, col: str, value) -> bool:
-    try:
-        return spark.read.parquet(ledger).where(F.col(col) == F.lit(value)).limit(1).count() > 0
-    except Exception:  # no ledger yet
-        return False
-
-
-def _update_days(table: str, ledger: str):
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if _ledger_has(spark, ledger, "epoch_id", epoch_id):
-            return
-        deltas = (batch.where(F.col("review_date").isNotNull())
-                  .groupBy(F.to_date("review_date").alias("review_day"))
-                  .agg(F.count(F.lit(1)).alias("review_count"), F.count("review_score").alias("n_scored"),
-                       F.coalesce(F.sum("review_score"), F.lit(0.0)).alias("sum_score")))
-        try:
-            old = spark.read.parquet(table)
-            days = deltas.select("review_day")
-            old = old.join(days, "review_day", "left_semi")
-            merged = old.unionByName(deltas).groupBy("review_day").agg(
-                F.sum("review_count").alias("review_count"), F.sum("n_scored").alias("n_scored"),
-                F.sum("sum_score").alias("sum_score"))
-        except Exception:  # first batch: no table yet
-            merged = deltas
-        # Materialise before overwriting partitions that the plan reads.
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("review_day").parquet(table))
-        spark.createDataFrame([(epoch_id,)], "epoch_id long").write.mode("append").parquet(ledger)
-    return apply
+
+def update_days(batch: DataFrame, batch_id: int, reviews: str, days: str) -> None:
+    """Store a micro-batch and count the months that it touches anew."""
+    append_batch(batch, batch_id, reviews)
+    spark = batch.sparkSession
+    stored = _stored_reviews(spark, reviews)
+    touched = stored.where((F.col("batch_id") == batch_id) & F.col("review_date").isNotNull()).select("review_month").distinct()
+    counts = (first_copies(stored.where("review_date is not null").join(touched, "review_month", "left_semi"))
+              .groupBy(F.to_date("review_date").alias("review_day"))
+              .agg(F.count("*").alias("review_count"), F.count("review_score").alias("n_scored"),
+                   F.coalesce(F.sum("review_score"), F.lit(0.0)).alias("sum_score")))
+    (counts.withColumn("month", _month("review_day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(days))
 
 
 def run_daily_volume(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> DataFrame:
-    """Keep the per-day table current from the deduplicated stream; return the table."""
-    ledger = f"{table}_epochs"
-    query = (dedupe_stream(spark, data_dir).writeStream.foreachBatch(_update_days(table, ledger))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(table).select(
-        F.col("review_day").cast("date"), "review_count", "n_scored", "sum_score")
+    """Bring the per-day table up to date with the review stream; return it."""
+    reviews, days = f"{table}/reviews", f"{table}/days"
+    _run(review_stream(spark, data_dir), lambda batch, batch_id: update_days(batch, batch_id, reviews, days), checkpoint)
+    return spark.read.parquet(days).select("review_day", "review_count", "n_scored", "sum_score")
 
 
 # ---------------------------------------------------------------- batch upserts
@@ -182,13 +119,10 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
     rows = batch.select(*DEDUPE_KEY, "crawled_at",
                         F.coalesce(F.col("helpful_count"), F.lit(0)).cast("bigint").alias("helpful_count"))
     rows = rows.withColumn("review_month", F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit("none")))
-    try:
-        old = spark.read.parquet(table)
+    candidates = rows
+    if path_exists(spark, table):
         touched = rows.select("review_month").distinct()
-        old = old.join(F.broadcast(touched), "review_month", "left_semi")
-        candidates = old.unionByName(rows)
-    except Exception:  # first batch: no table yet
-        candidates = rows
+        candidates = spark.read.parquet(table).join(touched, "review_month", "left_semi").unionByName(rows)
     merged = _best_per_key(candidates.drop("review_month")).withColumn(
         "review_month", F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit("none")))
     merged = merged.checkpoint(eager=True)
@@ -211,10 +145,7 @@ def merge_batches(spark: SparkSession, data_dir: str, table: str, days_per_merge
     shared_dir(spark)
     parsed = parsed.checkpoint(eager=True)
     days = [r[0] for r in parsed.select("batch_day").distinct().orderBy("batch_day").collect()]
-    try:
-        done = {r[0] for r in spark.read.parquet(ledger).collect()}
-    except Exception:  # no ledger yet
-        done = set()
+    done = {r[0] for r in spark.read.parquet(ledger).collect()} if path_exists(spark, ledger) else set()
     pending = [d for d in days if d not in done]
     for i in range(0, len(pending), days_per_merge):
         chunk = pending[i:i + days_per_merge]
