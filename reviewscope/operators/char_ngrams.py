@@ -7,19 +7,29 @@ count * idf, idf = ln((1 + N) / (1 + df)) + 1 fitted on the passages, scaled
 to unit length; question vectors use the same idf and ignore grams no
 passage holds. The score of a pair is the dot product.
 
-Scoring is an equi-join of question grams with passage grams on the gram
-(adaptive execution splits the partitions of very common grams), summed per
-pair. Every question also gets the passages with the smallest keys at score
-0, so it always has ``k`` results when there are ``k`` passages.
+Every distinct passage text is scored once, in blocks of questions and passages; a
+block passes on the best ``k`` of each question, so no list of all pairs is shuffled.
+The best texts then bring their copies, in the order of the passage keys.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewscope.sources.sinks import shared_dir
+
 NGRAM_SIZES = (2, 3, 4)
 
+#: Questions or passages of one block, about.
+BLOCK = 1000
+GRAMS_AT_ONCE = 4096
+#: Scores are equal if they agree in so many digits: the same words in another order tie.
+SCORE_DIGITS = 10
+
 
 def char_grams(text: Column) -> Column:
     """ARRAY of the padded-word character n-grams of ``text``."""
@@ -35,10 +45,14 @@ def char_grams(text: Column) -> Column:
     return F.flatten(F.transform(words, word_grams))
 
 
-def _unit(weighted: DataFrame, keys: list[str]) -> DataFrame:
-    """Scale each vector (rows keyed by ``keys`` + gram, weight ``w``) to unit length."""
-    norms = weighted.groupBy(*keys).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    return weighted.join(norms, keys).select(*keys, "gram", (F.col("w") / F.col("_norm")).alias("w"))
+def _vectors(counts: DataFrame, idf: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: hashes of its grams and their weights, scaled to unit length."""
+    weighted = counts.join(idf, "gram").select(key, "gram", (F.col("tf") * F.col("idf")).alias("w"))
+    vectors = weighted.groupBy(key).agg(
+        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"),
+        F.collect_list(F.struct(F.xxhash64("gram").alias("gram"), "w")).alias("vec"))
+    return vectors.select(key, F.col("vec.gram").alias("grams"),
+                          F.transform("vec.w", lambda w: w / F.col("norm")).alias("weights"))
 
 
 def gram_counts(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
@@ -46,26 +60,91 @@ def gram_counts(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
             .groupBy(*keys, "gram").agg(F.count(F.lit(1)).alias("tf")))
 
 
+def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row number, gram, weight) of every entry of the vectors in ``rows``."""
+    grams = rows["grams"].combine_chunks()
+    return (np.repeat(np.arange(len(rows)), pc.list_value_length(grams).to_numpy(zero_copy_only=False)),
+            grams.flatten().to_numpy(), rows["weights"].combine_chunks().flatten().to_numpy())
+
+
+def _scores(questions: pa.Table, passages: pa.Table) -> np.ndarray:
+    """Dot products of all questions with all passages, some thousand grams at a time."""
+    asked, gram, asked_weight = _entries(questions)
+    held, held_gram, held_weight = _entries(passages)
+    known, gram = np.unique(gram, return_inverse=True)
+    scores = np.zeros((len(questions), len(passages)))
+    place = np.searchsorted(known, held_gram)
+    shared = np.isin(held_gram, known)
+    held, place, held_weight = held[shared], place[shared], held_weight[shared]
+    for first in range(0, len(known), GRAMS_AT_ONCE):
+        sides = []
+        for owner, at, weight, n in ((asked, gram, asked_weight, len(questions)), (held, place, held_weight, len(passages))):
+            now = (at >= first) & (at < first + GRAMS_AT_ONCE)
+            side = np.zeros((n, GRAMS_AT_ONCE))
+            side[owner[now], at[now] - first] = weight[now]
+            sides.append(side)
+        scores += sides[0] @ sides[1].T
+    return scores.round(SCORE_DIGITS)
+
+
+def _best_of_block(passage_keys: list[str], k: int):
+    def best(block: pa.Table) -> pa.Table:
+        questions = block.filter(pc.field("asked").is_valid())
+        passages = block.filter(pc.field("asked").is_null()).sort_by([(name, "ascending") for name in passage_keys])
+        scores = _scores(questions, passages)
+        # A stable sort leaves equal scores in the order of the keys.
+        top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        row = np.repeat(np.arange(len(questions)), top.shape[1])
+        found = passages.select(passage_keys).take(pa.array(top.ravel()))
+        return (found.add_column(0, "asked", questions["asked"].take(pa.array(row)))
+                .append_column("score", pa.array(scores[row, top.ravel()])))
+    return best
+
+
 def retrieve(passages: DataFrame, passage_keys: list[str], passage_text: str,
              questions: DataFrame, question_id: str, question_text: str, k: int = 8) -> DataFrame:
-    """Top ``k`` passages per question: question_id, rank, passage keys, score (unrounded)."""
-    n_passages = passages.agg(F.count(F.lit(1))).scalar()
-    p_tf = gram_counts(passages, passage_keys, passage_text)
-    idf = p_tf.groupBy("gram").agg(F.count(F.lit(1)).alias("df")).select(
-        "gram", (F.log((F.lit(1.0) + n_passages) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
-    p_vec = _unit(p_tf.join(idf, "gram").select(*passage_keys, "gram", (F.col("tf") * F.col("idf")).alias("w")),
-                  passage_keys)
-    q_tf = gram_counts(questions, [question_id], question_text)
-    q_vec = _unit(q_tf.join(idf, "gram").select(question_id, "gram", (F.col("tf") * F.col("idf")).alias("w")),
-                  [question_id])
-    products = (q_vec.withColumnRenamed("w", "wq").join(p_vec.withColumnRenamed("w", "wp"), "gram")
-                .select(question_id, *passage_keys, (F.col("wq") * F.col("wp")).alias("s")))
-    # Zero-score candidates: the k passages with the smallest keys, as one array value.
-    first_k = (passages.select(*passage_keys).orderBy(*passage_keys).limit(k)
-               .agg(F.collect_list(F.struct(*passage_keys))).scalar())
-    fill = questions.select(question_id, F.explode(first_k).alias("_p")).select(
-        question_id, *[F.col(f"_p.{c}").alias(c) for c in passage_keys], F.lit(0.0).alias("s"))
-    scores = products.unionByName(fill).groupBy(question_id, *passage_keys).agg(F.sum("s").alias("score"))
-    w = Window.partitionBy(question_id).orderBy(F.desc("score"), *[F.asc(c) for c in passage_keys])
-    return (scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(question_id, F.col("rank").cast("int"), *passage_keys, "score"))
+    """Top ``k`` passages per question: question_id, rank, passage keys, score.
+
+    Ties go to the smaller keys. ``question_id`` and the passage keys identify their rows.
+    """
+    shared_dir(passages.sparkSession)
+    texts = passages.select(*passage_keys, F.coalesce(passage_text, F.lit("")).alias("_text")).checkpoint()
+    n_passages, n_questions = texts.count(), questions.count()
+    in_order = Window.partitionBy("_text").orderBy(*passage_keys)
+    # Of a text's copies, no more than k can be among the best k.
+    copies = texts.withColumn("_copy", F.row_number().over(in_order)).where(F.col("_copy") <= k)
+    first = F.struct(*passage_keys).alias("_first")
+    distinct = copies.where("_copy = 1").select(first, "_text").join(texts.groupBy("_text").agg(F.count(F.lit(1)).alias("_n")), "_text")
+
+    counts = gram_counts(distinct, ["_first", "_n"], "_text").checkpoint()
+    idf = counts.groupBy("gram").agg(F.sum("_n").alias("df")).select(
+        "gram", (F.log(F.lit(1.0 + n_passages) / (F.lit(1.0) + F.col("df"))) + 1.0).alias("idf"))
+    none = (F.array().cast("array<bigint>"), F.array().cast("array<double>"))
+    filled = [F.coalesce("grams", none[0]).alias("grams"), F.coalesce("weights", none[1]).alias("weights")]
+    held = distinct.select("_first").join(_vectors(counts, idf, "_first"), "_first", "left").select("_first", *filled)
+    asked = questions.select(F.col(question_id).alias("asked"), question_text)
+    asked = asked.select("asked").join(_vectors(gram_counts(asked, ["asked"], question_text), idf, "asked"), "asked", "left").select("asked", *filled)
+
+    def own(key: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(n // BLOCK + 1)).cast("bigint")
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n // BLOCK).cast("bigint")))
+
+    types = {field.name: field.dataType.simpleString() for field in passages.select(*passage_keys).schema}
+    asked_type = questions.select(question_id).schema[0].dataType.simpleString()
+    asked_rows = asked.select(own("asked", n_questions).alias("_q"), every(n_passages).alias("_p"), "asked",
+                              *[F.lit(None).cast(t).alias(name) for name, t in types.items()], "grams", "weights")
+    held_rows = held.select(every(n_questions).alias("_q"), own("_first", n_passages).alias("_p"),
+                            F.lit(None).cast(asked_type).alias("asked"), *[F.col(f"_first.{name}").alias(name) for name in types], "grams", "weights")
+    schema = ", ".join(f"`{name}` {t}" for name, t in {"asked": asked_type, **types, "score": "double"}.items())
+    best = asked_rows.union(held_rows).groupBy("_q", "_p").applyInArrow(_best_of_block(passage_keys, k), schema)
+
+    def ranked(df: DataFrame) -> DataFrame:
+        order = Window.partitionBy("asked").orderBy(F.desc("score"), *passage_keys)
+        return df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    best = ranked(best).select("asked", "score", first).checkpoint()
+    with_copies = copies.join(copies.where("_copy = 1").select("_text", first), "_text").drop("_text", "_copy")
+    return ranked(best.join(with_copies, "_first")).select(
+        F.col("asked").alias(question_id), F.col("rank").cast("int"), *passage_keys, "score")

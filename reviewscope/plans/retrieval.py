@@ -4,7 +4,7 @@
   theme table, the aggregate tables and the digest.
 * Routing: keyword families send a question to fixed result tables.
 * Similarity: character n-gram TF-IDF cosine, top 8 per question, for all
-  questions at once (one join, not a loop over questions).
+  questions at once (in blocks, not a loop over questions).
 * Answers: the question plus its first four passages and their sources.
 """
 
@@ -169,9 +169,10 @@ def routed_passages(questions: DataFrame, route_chunks: DataFrame) -> DataFrame:
 
 
 def similar_passages(questions: DataFrame, corpus: DataFrame) -> DataFrame:
-    top = retrieve(corpus, ["chunk_id"], "text", questions.select("question_id", "question"),
+    chunks = corpus.select("chunk_id", "source", "text").dropDuplicates(["chunk_id"])
+    top = retrieve(chunks, ["chunk_id"], "text", questions.select("question_id", "question"),
                    "question_id", "question", TOP_K)
-    return top.join(corpus.select("chunk_id", "source", "text").dropDuplicates(["chunk_id"]), "chunk_id").select(
+    return top.join(chunks, "chunk_id").select(
         "question_id", "rank", "source", F.substring(text_fn.clean_text(F.col("text")), 1, PASSAGE_CHARS)
         .alias("text"), F.bround("score", 4).alias("score"))
 

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reviewscope.operators import nmf
+from reviewscope.operators import char_ngrams
 from reviewscope.operators.char_ngrams import char_grams, retrieve
 from reviewscope.operators.dedupe import asc_key, desc_number_key, desc_time_key, keep_first
 from reviewscope.operators.lexicon import NEGATORS, with_lexicon_sentiment
@@ -113,6 +114,19 @@ def test_retrieve_matches_brute_force(spark):
             assert abs(s + ns) < 1e-9
 
 
+def test_retrieve_keeps_ties_in_key_order(spark, monkeypatch):
+    # made-up passages for the test: copies and reordered words score alike
+    monkeypatch.setattr(char_ngrams, "BLOCK", 7)
+    texts = ["slow login page", "page login slow", "bright colours", "slow page"]
+    rows = [(i, texts[i % 4]) for i in range(60)]
+    passages = spark.createDataFrame(rows[::-1], "pid int, text string").repartition(5)
+    questions = spark.createDataFrame([(i, q) for i, q in enumerate(["slow login page", "zzz", None] * 6)], "qid int, q string")
+    got = retrieve(passages, ["pid"], "text", questions, "qid", "q", k=8).orderBy("qid", "rank").collect()
+    alike = [i for i, text in rows if text in texts[:2]][:8]
+    assert [r["pid"] for r in got] == (alike + list(range(8)) * 2) * 6
+    assert [r["rank"] for r in got] == list(range(1, 9)) * 18
+
+
 def test_top_terms_matches_counter(spark):
     # made-up reviews for the test
     docs = ["app crashes on start", "the app crashes again", "great app", "app crashes", "crashes crashes app",
