@@ -126,12 +126,13 @@ def theme_scorecard(rows: DataFrame, theme: str, population: DataFrame | None =
 
 
 def representatives(rows: DataFrame, theme: str, strength: str) -> DataFrame:
-    """Representative row per theme by (strength desc, helpful desc, date desc, text asc)."""
+    """Representative row per theme: greatest strength, most helpful, latest, then smallest text and keys."""
     key = F.struct(
         (-F.col(strength).cast("double")).alias("a"), (-F.col("helpful_count")).alias("b"),
         F.col("review_date").isNull().alias("c0"),
         (-F.coalesce(F.unix_micros("review_date"), F.lit(0))).alias("c"),
-        F.col("review_text_clean").alias("d"))
+        F.col("review_text_clean").alias("d"), F.col("source_key").alias("e"), F.col("item_id").alias("f"),
+        F.col("review_score").alias("g"))
     kept = rows.groupBy(theme).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(F.struct("review_text", "title"), key).alias("_best"))
@@ -233,6 +234,33 @@ def summary_of(assigned: DataFrame, terms: DataFrame) -> DataFrame:
         "priority_level", "trend_label", F.lit("tfidf_nmf").alias("analysis_method"))
 
 
+# ---------------------------------------------------------------- fixed complaint themes
+
+def themed_of(cands: DataFrame, stop_words: DataFrame, theme_terms: DataFrame) -> DataFrame:
+    """The candidates that hold a listed term, with their strongest theme and its strength."""
+    terms = with_terms(cands, "review_text_clean", stop_words).select("review_id", F.explode("terms").alias("term"))
+    strengths = terms.join(theme_terms, "term").groupBy("review_id", "theme").agg(F.sum("weight").alias("strength"))
+    best = strengths.groupBy("review_id").agg(F.min(F.struct((-F.col("strength")).alias("least"), "theme")).alias("best"))
+    return cands.join(best.select("review_id", "best.theme", (-F.col("best.least")).alias("strength")), "review_id")
+
+
+def theme_summary_of(cands: DataFrame, stop_words: DataFrame, theme_terms: DataFrame) -> DataFrame:
+    """One row per complaint theme of ``theme_terms`` with at least 20 reviews, laid out like discovered themes."""
+    cands = _checkpointed(cands)
+    rows = _checkpointed(themed_of(cands, stop_words, theme_terms))
+    listed = theme_terms.groupBy("theme").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct((-F.col("weight")).alias("w"), "term"))), lambda t: t["term"]).alias("terms"))
+    names = listed.select("theme", F.array_join(F.slice("terms", 1, NAME_TERMS), " / ").alias("topic_name"),
+                          F.array_join(F.slice("terms", 1, CORE_TERMS), " | ").alias("core_keywords"))
+    return (theme_scorecard(rows, "theme", population=cands).join(names, "theme")
+            .join(representatives(rows, "theme", "strength"), "theme")
+            .join(top_values(rows, "theme", "primary_category", "top_categories"), "theme", "left")
+            .select("theme", "topic_name", "core_keywords", "representative_review", "representative_title", "review_count",
+                    round_even(F.col("average_rating"), 4).alias("average_rating"), "unique_titles", "top_categories", "top_titles",
+                    "recent_7d_count", "recent_7d_growth_rate", "recent_30d_count", "recent_30d_growth_rate",
+                    "priority_score", "priority_level", "trend_label"))
+
+
 # ---------------------------------------------------------------- queries
 
 @job
@@ -291,12 +319,19 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_of(assigned, terms_of(spark, vocab, model))
 
 
+@job
+def theme_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low-score reviews by the complaint themes that the table ``theme_terms`` lists."""
+    cands = candidates_of(load_base(spark, data_dir)).select(*CANDIDATE_COLUMNS, "review_text", "review_id")
+    return theme_summary_of(cands, read_table(spark, data_dir, "stop_words"), read_table(spark, data_dir, "theme_terms"))
+
+
 @job
 def topic_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Theme scorecard with primary category standing in for the theme."""
     rows = candidates_of(load_base(spark, data_dir)).withColumn("theme", F.col("primary_category"))
     return theme_scorecard(rows, "theme").select(
-        "theme", "review_count", "average_rating", "unique_titles", "top_titles", "recent_7d_count",
+        "theme", "review_count", round_even(F.col("average_rating"), 4).alias("average_rating"), "unique_titles", "top_titles", "recent_7d_count",
         "recent_7d_growth_rate", "recent_30d_count", "recent_30d_growth_rate", "priority_score",
         "priority_level", "trend_label")
 
