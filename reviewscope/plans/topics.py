@@ -246,8 +246,7 @@ def themed_of(cands: DataFrame, stop_words: DataFrame, theme_terms: DataFrame) -
 
 def theme_summary_of(cands: DataFrame, stop_words: DataFrame, theme_terms: DataFrame) -> DataFrame:
     """One row per complaint theme of ``theme_terms`` with at least 20 reviews, laid out like discovered themes."""
-    cands = _checkpointed(cands)
-    rows = _checkpointed(themed_of(cands, stop_words, theme_terms))
+    rows = themed_of(cands, stop_words, theme_terms)
     listed = theme_terms.groupBy("theme").agg(
         F.transform(F.sort_array(F.collect_list(F.struct((-F.col("weight")).alias("w"), "term"))), lambda t: t["term"]).alias("terms"))
     names = listed.select("theme", F.array_join(F.slice("terms", 1, NAME_TERMS), " / ").alias("topic_name"),
