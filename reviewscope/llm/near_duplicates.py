@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
 
+from .bit_table import may_be_in
 from .components import connected_components
 from .hashing import mix, shingle_sets, slices, windows
 from .store import read_table, stored
@@ -76,6 +77,10 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    return (found for part in slices(texts) for found in shingle_sets(part, SHINGLE_WORDS))
+
+
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch.column(1)):
@@ -98,38 +103,39 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ], names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
 
-def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch.column(1)):
-            sets = list(shingle_sets(part, SHINGLE_WORDS))
-            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(part.first, len(sets)),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(_signed(np.concatenate(sets)))),
-            ], names=["id", "shingles"])
+def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of doc_ids whose full shingle sets overlap by ``percent``.
 
+    Only texts of the pairs travel, as texts: they compress, and hashes of their shingles don't.
+    """
+    def texts(side: str) -> DataFrame:
+        wanted = pairs.select(F.xxhash64(side).alias("key"))
+        own = F.xxhash64(F.coalesce("doc_id", F.lit(0).cast("long")))
+        return documents.where(may_be_in(wanted, "key", own)).select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+
+    @arrow_udf(BooleanType())
+    def overlap(one: pa.Array, other: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(_sets(one), _sets(other), strict=True):
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            found.append(100 * shared >= percent * (len(x) + len(y) - shared))
+        return pa.array(found, pa.bool_())
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose full shingle sets overlap by ``percent``."""
-    documents = documents.select("doc_id", "text")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # A doc_id that comes with several texts brings them all; one that fits is enough.
-    texts = documents.join(wanted, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(_set_batches, "id long, shingles array<long>"))
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.select("a", "b", shared.alias("n"), (F.size("of_a") + F.size("of_b")).alias("total")) \
-        .where(F.col("n") * 100 >= F.lit(percent) * (F.col("total") - F.col("n"))).select("a", "b").distinct()
+    return (pairs.join(texts("b"), "b").join(texts("a"), "a")
+            .where(overlap("text_a", "text_b")).select("a", "b").distinct())
 
 
 def _led_pairs(members: DataFrame) -> DataFrame:
-    """Each class of a band value with the value's leader, once for each pair."""
-    order = F.xxhash64("id", "band")
+    """Each class (b) of a band value with the value's leader (a), once for each pair.
+
+    One order of leaders holds for all bands, so that a large group has few of them.
+    """
+    order = F.xxhash64("id")
     leaders = members.groupBy("band").agg(F.min(F.struct(order.alias("order"), F.col("id"))).alias("first"),
                                           F.count("*").alias("n")).where("n > 1")
     return (members.join(leaders.select("band", F.col("first.id").alias("leader")), "band").where("id <> leader")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+            .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
 
 
 def _alike(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
