@@ -10,9 +10,9 @@ the asked share; linked documents form groups, of which the smallest doc_id stay
    coordinate fills. Most texts need two or three rounds, not one hash per coordinate.
 2. Texts with equal sets are one class from here on, however many copies there are.
 3. Classes that agree on a band of the sketch may be linked. Within a band value, all
-   are compared with one leader; bands choose different leaders. Where that leaves several
+   are compared with one leader. Where that leaves several
    groups, the classes outside the largest one are compared with the others block by
-   block, on the sketches. So no list of all pairs of a group arises, and no link is lost.
+   block. So no list of all pairs of a group arises, and no link is lost.
 4. Pairs whose sketches agree are confirmed on the full shingle sets, built anew.
 
 With 32 bands of 5 coordinates, a pair at similarity 0.85 shares no band with a
@@ -42,6 +42,8 @@ SKETCH_SIZE = BANDS * BAND_WIDTH
 
 #: Rows of either side in one block of comparisons.
 BLOCK = 1000
+#: Shingles of either side in one block, unless a single text has more.
+BLOCK_SHINGLES = 1_000_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -103,23 +105,28 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ], names=["doc_id", "text_key", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
 
+def _overlap(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
+def _texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in ``ids`` (id), and of a few others."""
+    own = F.xxhash64(F.coalesce("doc_id", F.lit(0).cast("long")))
+    return documents.where(may_be_in(ids.select(F.xxhash64("id").alias("key")), "key", own)).select("doc_id", "text")
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose full shingle sets overlap by ``percent``.
 
     Only texts of the pairs travel, as texts: they compress, and hashes of their shingles don't.
     """
     def texts(side: str) -> DataFrame:
-        wanted = pairs.select(F.xxhash64(side).alias("key"))
-        own = F.xxhash64(F.coalesce("doc_id", F.lit(0).cast("long")))
-        return documents.where(may_be_in(wanted, "key", own)).select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}"))
+        return _texts_of(pairs.select(F.col(side).alias("id")), documents).toDF(side, f"text_{side}")
 
     @arrow_udf(BooleanType())
     def overlap(one: pa.Array, other: pa.Array) -> pa.Array:
-        found = []
-        for x, y in zip(_sets(one), _sets(other), strict=True):
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pa.array(found, pa.bool_())
+        return pa.array([_overlap(x, y, percent) for x, y in zip(_sets(one), _sets(other), strict=True)], pa.bool_())
 
     # A doc_id that comes with several texts brings them all; one that fits is enough.
     return (pairs.join(texts("b"), "b").join(texts("a"), "a")
@@ -157,33 +164,67 @@ def _compare_block(percent: int):
     def compare(block: pa.Table) -> pa.Table:
         ids, groups, outside = (block.column(name).to_numpy() for name in ("id", "component", "outside"))
         sketch = np.frombuffer(b"".join(block.column("sketch").to_pylist()), np.uint8).reshape(len(ids), SKETCH_SIZE)
+        bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+        band = block.column("band")[0].as_py()
         others = np.flatnonzero(~outside)
-        found = [np.empty((0, 2), np.int64)]
+        found = [np.empty((0, 3), np.int64)]
         for row in np.flatnonzero(outside):
-            near = others[((sketch[others] == sketch[row]).sum(axis=1) >= least) & (groups[others] != groups[row])]
-            found.append(np.stack([np.minimum(ids[near], ids[row]), np.maximum(ids[near], ids[row])], axis=1))
+            same = (sketch[others] == sketch[row]).sum(axis=1)
+            like = (same >= least) & (groups[others] != groups[row])
+            near, same = others[like], same[like]
+            # A pair that shares several bands is looked at in the first of them.
+            here = bands[row][(bands[near] == bands[row]).argmax(axis=1)] == band
+            found.append(np.stack([same[here], np.full(here.sum(), row), near[here]], axis=1))
         pairs = np.concatenate(found)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        pairs = pairs[np.argsort(-pairs[:, 0], kind="stable"), 1:]
+        rows = np.unique(pairs)
+        sets = dict(zip(rows.tolist(), _sets(block.column("text").take(pa.array(rows))), strict=True))
+        leads_to: dict[int, int] = {}
+
+        def group(row: int) -> int:
+            at = groups[row]
+            while at in leads_to:
+                at = leads_to[at]
+            return at
+
+        links = []
+        for one, other in pairs.tolist():
+            a, b = group(one), group(other)
+            if a != b and _overlap(sets[one], sets[other], percent):
+                leads_to[max(a, b)] = min(a, b)
+                links.append((ids[one], ids[other]))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
     return compare
 
 
-def _apart_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a band value that are in different groups so far and have like sketches."""
+def _apart_links(members: DataFrame, groups: DataFrame, classes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes of a band value that are in different groups so far.
+
+    Each block compares its sketches, then the full shingle sets of those alike, and
+    gives back only the links that join groups, not all pairs.
+    """
     placed = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("band", "id", F.coalesce("component", "id").alias("component")))
-    sizes = placed.groupBy("band", "component").count()
-    mixed = (sizes.groupBy("band").agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("n"), F.count("*").alias("parts"))
+              .select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
+    weight = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK).cast("long"))
+    sizes = placed.groupBy("band", "component").agg(F.sum(weight).alias("weight"))
+    blocks = lambda amount: F.ceil(amount / BLOCK_SHINGLES)
+    mixed = (sizes.groupBy("band").agg(F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("all"), F.count("*").alias("parts"))
              .where("parts > 1")
-             .select("band", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
-                     F.ceil((F.col("n") - F.col("largest.count")) / BLOCK).alias("outside_blocks")))
-    placed = stored(placed.join(mixed, "band").join(sketches, "id"))
+             .select("band", F.col("largest.component").alias("largest"), blocks(F.col("all")).alias("blocks"),
+                     blocks(F.col("all") - F.col("largest.weight")).alias("outside_blocks")))
+    placed = stored(placed.join(mixed, "band").drop("n_shingles"))
+    content = (_texts_of(placed, documents).withColumnRenamed("doc_id", "id")
+               .join(classes.select("id", "bands", "sketch"), "id"))
     part = lambda n: F.pmod(F.xxhash64("id"), n)
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    columns = ("band", "id", "component", "sketch")
-    all_rows = placed.select(*columns, F.lit(False).alias("outside"), part(F.col("blocks")).alias("block"), every("outside_blocks").alias("with"))
-    outside = placed.where("component <> largest").select(
-        *columns, F.lit(True).alias("outside"), every("blocks").alias("block"), part(F.col("outside_blocks")).alias("with"))
-    return all_rows.union(outside).groupBy("band", "block", "with").applyInArrow(_compare_block(percent), "a long, b long").distinct()
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    cell = lambda outside, block, other: F.struct(F.lit(outside).alias("outside"), block.alias("block"), other.alias("with"))
+    cells = F.concat(
+        F.transform(every("outside_blocks"), lambda n: cell(False, part(F.col("blocks")), n)),
+        F.when(F.col("component") != F.col("largest"),
+               F.transform(every("blocks"), lambda n: cell(True, n, part(F.col("outside_blocks"))))).otherwise(F.array()))
+    return (placed.join(content, "id").select("band", "id", "component", "sketch", "bands", "text", F.explode(cells).alias("cell"))
+            .select("band", "id", "component", "sketch", "bands", "text", "cell.*")
+            .groupBy("band", "block", "with").applyInArrow(_compare_block(percent), "a long, b long"))
 
 
 def _grouped(documents: DataFrame, percent: int) -> DataFrame:
@@ -192,15 +233,14 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     sketched = stored(documents.mapInArrow(
         _sketch_batches, "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"))
     classes = stored(sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-                     .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
-                     .select("set_a", "set_b", F.col("first.doc_id").alias("id"), "first.bands", "first.sketch"))
-    members = classes.select("id", F.explode("bands").alias("band"))
+                     .agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("first"))
+                     .select("set_a", "set_b", F.col("first.doc_id").alias("id"), "first.n_shingles", "first.bands", "first.sketch"))
+    members = classes.select("id", "n_shingles", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = stored(members.join(crowded, "band"))
     sketches = stored(classes.select("id", "sketch").join(members.select("id").distinct(), "id", "left_semi"))
     links = stored(_confirmed(stored(_alike(_led_pairs(members), sketches, percent)), documents, percent))
-    apart = stored(_apart_pairs(members, connected_components(links), sketches, percent))
-    links = links.union(_confirmed(apart, documents, percent))
+    links = links.union(stored(_apart_links(members, connected_components(links), classes, documents, percent)))
     groups = stored(connected_components(links))
     classes = stored(classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
                      .select("set_a", "set_b", F.coalesce("component", "id").alias("component_id")))
