@@ -40,7 +40,7 @@ RULES = (
     Rule(ALLOW, "org", "/"),
     Rule(BLOCK, "example.org", "/es/"),
     Rule(BLOCK, "example.org", "/en/1"),
-    Rule(ALLOW, "com", "/fr"),
+    Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
 
