@@ -1,11 +1,12 @@
 """Finding benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, names and units of measure turn into placeholders of
-their type. Windows of five template words are hashed and joined with those of the
-benchmark. What stood in the placeholders is then compared: a copied question keeps its
-values, a re-parameterised one replaces each of them by the same new value throughout,
-and windows that do neither don't count. A document holds a question when at least
-``LEAST_SHARE`` of the question's windows occur in it.
+Windows of five words are hashed and joined with those of the benchmark, in several
+readings: as they are, which finds copies whatever they hold, and as templates, in which
+numbers, names and units of measure are placeholders of their type.
+
+What stood in the placeholders is then compared: a re-parameterised question replaces each
+value by the same new value throughout, and windows that don't do so don't count. A document holds a question when at least ``LEAST_SHARE`` of the question's
+windows occur in it.
 
 Only windows that may be in the benchmark leave a document. A bit table of fixed size
 decides that: it may let a foreign window pass, which the join then drops, but none is lost.
@@ -14,6 +15,7 @@ decides that: it may let a foreign window pass, which the join then drops, but n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from .store import read_table, stored
 
 WINDOW = 5
 LEAST_SHARE = 0.8
-#: A window with more placeholders says too little.
+#: A template with more placeholders says too little; such a window only counts as it is.
 MOST_SLOTS = 3
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles g kg mg lb lbs pound pounds ounce ounces ton tons l ml liter liters litre litres "
          "gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years percent dollar dollars "
@@ -53,11 +55,26 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hashes_of(UNITS)
 
 
-def template_words(part: Slice) -> tuple[np.ndarray, ...]:
-    """Template hashes of the words of a slice, whether each is a placeholder, their byte
-    ranges, and the first word of each text.
+class Reading(NamedTuple):
+    """The hashes of words, and which of them are placeholders."""
+
+    hashes: np.ndarray
+    slot: np.ndarray
+
+
+class TemplateWords(NamedTuple):
+    """The words of a slice as they are and as a template; their byte ranges, and the first
+    word of each text."""
 
-    A word is letters and digits, with points and commas between digits. One that begins
+    plain: Reading
+    template: Reading
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
+
+def template_words(part: Slice) -> TemplateWords:
+    """A word is letters and digits, with points and commas between digits. One that begins
     with a digit is a number, a unit follows a number, and a capitalised word that does
     not begin a sentence is a name.
     """
@@ -73,8 +90,9 @@ def template_words(part: Slice) -> tuple[np.ndarray, ...]:
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     first = np.searchsorted(starts, part.offsets)
     hashes = stretch_hashes(prefix_hashes(_LOWER[data]), starts, ends)
+    plain = Reading(hashes, np.zeros(len(starts), dtype=bool))
     if not len(starts):
-        return hashes, np.empty(0, bool), starts, ends, first
+        return TemplateWords(plain, plain, starts, ends, first)
 
     opens = np.ones(len(starts), dtype=bool)  # a text or sentence
     opens[1:] = edge[ends[:-1]] | _STOP[data[np.minimum(ends[:-1], len(data) - 1)]]
@@ -84,71 +102,119 @@ def template_words(part: Slice) -> tuple[np.ndarray, ...]:
     name = _CAPITAL[data[starts]] & (ends - starts > 1) & ~_CAPITAL[second] & ~opens
     place = np.minimum(np.searchsorted(_UNIT_HASHES, hashes), len(_UNIT_HASHES) - 1)
     unit = (_UNIT_HASHES[place] == hashes) & np.concatenate(([False], number[:-1])) & ~opens
-    hashes = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes)
-    return hashes, number | unit | name, starts, ends, first
+    template = Reading(np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes), number | unit | name)
+    return TemplateWords(plain, template, starts, ends, first)
 
 
-def _window_batches(table: Broadcast | None):
-    """Windows of each text (id, key, text): place, hash and values of the placeholders;
-    with a bit table, only those that have their bit set."""
+def _text_windows(part: Slice, words: TemplateWords, width: int, table: np.ndarray | None) -> Iterator[tuple]:
+    """(text, place, own, open, window, slots) for each reading of the windows of ``width`` words:
+    ``own`` is the hash of the words as they are, ``open`` whether they also count as a template.
+
+    Without a bit table, a width under ``WINDOW`` only takes texts of that many words.
+    """
+    first, own = words.first, windows(words.plain.hashes, width)
+    at = np.arange(len(own))
+    text = np.searchsorted(first, at, side="right") - 1
+    fits = at + width <= first[text + 1]
+    if table is None and width < WINDOW:
+        fits &= first[text + 1] - first[text] == width
+    inner = np.convolve(words.template.slot, np.ones(width, dtype=int), mode="valid") if len(own) else np.empty(0, int)
+    is_open = inner <= MOST_SLOTS - (WINDOW - width)
+    for reading, wanted in ((words.plain, fits), (words.template, fits & is_open & (inner > 0))):
+        keys = own if reading is words.plain else windows(reading.hashes, width)
+        if table is not None:
+            wanted = wanted & has_bit(table, keys)
+        seen = set()
+        for i in np.flatnonzero(wanted).tolist():
+            slots = [part.data[words.starts[k]:words.ends[k]].tobytes().decode("utf-8", "replace").lower()
+                     for k in range(i, i + width) if reading.slot[k]]
+            if width < WINDOW:  # A short question is one window, and each form of it is needed once.
+                form = (text[i], keys[i], *slots)
+                if form in seen:
+                    continue
+                seen.add(form)
+            yield text[i] + part.first, i - first[text[i]], own[i], is_open[i], keys[i], slots
+
+
+def _window_batches(widths: list[int], table: Broadcast | None):
+    """Windows of each text (id, key, text); with a bit table, only those that have their bit set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(2)):
-                hashes, slot, starts, ends, first = template_words(part)
-                keys = windows(hashes, WINDOW)
-                text = np.searchsorted(first, np.arange(len(keys)), side="right") - 1
-                slots = np.concatenate(([0], np.cumsum(slot)))
-                wanted = (np.arange(len(keys)) + WINDOW <= first[text + 1]) & (slots[WINDOW:][:len(keys)] - slots[:len(keys)] <= MOST_SLOTS)
-                if table is not None:
-                    wanted &= has_bit(table.value, keys)
-                at = np.flatnonzero(wanted)
-                values = [[part.data[starts[k]:ends[k]].tobytes().decode("utf-8", "replace").lower() for k in range(i, i + WINDOW) if slot[k]]
-                          for i in at.tolist()]
-                rows = pa.array(text[at] + part.first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(at - first[text[at]]), pa.array(keys[at].view(np.int64)),
-                     pa.array(values, pa.list_(pa.string()))], names=["id", "key", "place", "window", "slots"])
+                words = template_words(part)
+                for width in widths:
+                    found = list(_text_windows(part, words, width, table.value if table else None))
+                    if not found:
+                        continue
+                    text, place, own, is_open, keys, slots = zip(*found, strict=True)
+                    rows = pa.array(text, pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place, pa.int64()), pa.array(np.array(own).view(np.int64)),
+                         pa.array(is_open, pa.bool_()), pa.array(np.array(keys).view(np.int64)), pa.array(slots, pa.list_(pa.string())),
+                         pa.array([width] * len(found), pa.int64())],
+                        names=["id", "key", "place", "own", "open", "window", "slots", "width"])
     return run
 
 
-def _template_windows(texts: DataFrame, table: Broadcast | None = None) -> DataFrame:
-    return texts.mapInArrow(_window_batches(table), f"id {texts.dtypes[0][1]}, key long, place long, window long, slots array<string>")
+def _template_windows(texts: DataFrame, widths: list[int], table: Broadcast | None = None) -> DataFrame:
+    return texts.mapInArrow(_window_batches(widths, table), f"id {texts.dtypes[0][1]}, key long, place long, own long, open boolean, "
+                                                            "window long, slots array<string>, width long")
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
 
 
+def _shares(windows_found: DataFrame, by: list[str], sizes: DataFrame) -> DataFrame:
+    """The share of each question's windows (own, open, exact) that occur, all as they are or
+    those that count as templates in any form, and whether some only occur in another form."""
+    each = windows_found.groupBy(*by, "own").agg(F.max("open").alias("open"), F.max("exact").alias("exact"))
+    return (each.groupBy(*by).agg(F.count_if("exact").alias("n_exact"), F.count_if("open").alias("n_open"), (~F.min("exact")).alias("changed"))
+            .join(sizes, "item_id")
+            .withColumn("share", F.greatest(F.col("n_exact") / F.col("n_windows"), F.try_divide("n_open", "n_templates"))))
+
+
 def _leaks(documents: DataFrame, benchmark: DataFrame, least_share: float) -> DataFrame:
     """(id, key, item_id, share, changed) for each question that a document holds."""
-    questions = stored(_template_windows(benchmark.select("item_id", F.xxhash64("text"), "text"))
-                       .select(F.col("id").alias("item_id"), F.col("place").alias("number"), "window", F.col("slots").alias("asked")))
-    sizes = questions.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
+    questions = stored(_template_windows(benchmark.select("item_id", F.xxhash64("text"), "text"), list(range(1, WINDOW + 1)))
+                       .select(F.col("id").alias("item_id"), F.col("place").alias("number"), "own", "open", "window", F.col("slots").alias("asked"), "width"))
+    sizes = (questions.groupBy("item_id", "own").agg(F.max("open").alias("open"), F.max(F.col("number") + F.col("width")).alias("end"))
+             .groupBy("item_id").agg(F.count("*").alias("n_windows"), F.count_if("open").alias("n_templates"), F.max("end").alias("n_words")))
+    widths = sorted(row[0] for row in questions.select("width").distinct().collect())
     table = documents.sparkSession.sparkContext.broadcast(bit_table(questions, "window"))
-    found = stored(_template_windows(_keyed(documents), table).join(questions, "window")
-                   .select("id", "key", "item_id", "window", "place", "asked", "slots").distinct())
+    found = stored(_template_windows(_keyed(documents), widths, table).select("id", "key", "place", "window", "slots")
+                   .join(questions, "window").where(F.size("asked") == F.size("slots"))
+                   .select("id", "key", "item_id", "own", "open", (F.size("asked") == 0).alias("exact"),
+                           (F.col("place") - F.col("number")).alias("offset"), "asked", "slots").distinct())
 
-    # For each value of a question, the value that most often stands in its place.
     whole = ["id", "key", "item_id"]
-    pairs = found.select(*whole, F.explode(F.arrays_zip("asked", "slots")).alias("pair")).select(*whole, "pair.*")
-    usual = (pairs.groupBy(*whole, "asked", "slots").count().groupBy(*whole, "asked")
-             .agg(F.max(F.struct("count", F.col("asked") == F.col("slots"), "slots")).alias("usual"))
-             .groupBy(*whole).agg(F.map_from_entries(F.collect_list(F.struct("asked", "usual.slots"))).alias("usual")))
     same = lambda a, b: (a["id"].eqNullSafe(b["id"])) & (a["key"] == b["key"]) & (a["item_id"].eqNullSafe(b["item_id"]))
-    placed = found.alias("f").join(usual.alias("u"), same(found, usual), "left").select("f.*", "usual")
-    consistent = (F.size("asked") == 0) | F.coalesce(F.transform("asked", lambda value: F.element_at("usual", value)) == F.col("slots"), F.lit(False))
-    return (placed.where(consistent).groupBy(*whole)
-            .agg(F.countDistinct("window").alias("n"), F.max(F.col("asked") != F.col("slots")).alias("changed"))
-            .join(sizes, "item_id").withColumn("share", F.col("n") / F.col("n_windows")).where(F.col("share") >= least_share)
-            .select(*whole, "share", "changed"))
+    # Whatever the values are, a document can't hold more of a question than this.
+    likely = _shares(found, whole, sizes).where(F.col("share") >= least_share).select(*whole, "n_words")
+    found = found.alias("f").join(likely.alias("l"), same(found, likely)).select("f.*", "n_words")
+
+    part = lambda kind, number: F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+    found = stored(found.withColumn("part", F.explode(F.array(part(0, F.lit(0))))))
+
+    # For each value of a question, the value that most often stands in its place.
+    group = [*whole, "part"]
+    pairs = found.select(*group, F.explode(F.arrays_zip("asked", "slots")).alias("pair")).select(*group, "pair.*")
+    usual = (pairs.groupBy(*group, "asked", "slots").count().groupBy(*group, "asked")
+             .agg(F.max(F.struct("count", F.col("asked") == F.col("slots"), "slots")).alias("usual"))
+             .groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("asked", "usual.slots"))).alias("usual")))
+    placed = found.alias("f").join(usual.alias("u"), same(found, usual) & (found["part"] == usual["part"]), "left").select("f.*", "usual")
+    consistent = F.col("exact") | F.coalesce(F.transform("asked", lambda value: F.element_at("usual", value)) == F.col("slots"), F.lit(False))
+    return (_shares(placed.where(consistent), group, sizes).where(F.col("share") >= least_share)
+            .groupBy(*whole).agg(F.max(F.struct("share", (~F.col("changed")).alias("kept"))).alias("best"))
+            .select(*whole, "best.share", (~F.col("best.kept")).alias("changed")))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """The questions of ``benchmark`` (item_id, text) that ``documents`` (doc_id, text) hold.
 
     One row for each document and question: doc_id, item_id, share (of the question's
-    windows) and changed (whether numbers, names or units were replaced). Questions of
-    fewer than five words, and null texts, are never found. Repeated rows count once.
+    windows) and changed (whether numbers, names or units were replaced). A question of
+    fewer than five words is one window; null texts are never found. Repeated rows count once.
     """
     return _leaks(documents, benchmark, least_share).select(F.col("id").alias("doc_id"), "item_id", "share", "changed").distinct()
 

@@ -101,3 +101,15 @@ def test_leaks_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id, r.changed) for r in benchmark_leaks(documents, benchmark).collect()) == [(1, 7, False), (2, 7, True)]
     assert sorted(r.doc_id for r in without_leaks(documents, benchmark).collect()) == [3, 4, 5, 6]
     assert without_leaks(documents, benchmark.limit(0)).count() == 6
+
+
+def _held(spark, questions, texts):
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    return sorted((r.doc_id, r.item_id, r.changed) for r in benchmark_leaks(documents, benchmark).collect())
+
+
+def test_leaks_of_lists_and_short_questions(spark):
+    questions = ["Sort 14, 3, 27, 9, 41, 8 ascending", "Who wrote Hamlet?", "Why?"]
+    texts = [f"First. {questions[0]}. Next.", "Sort 1, 2, 3, 4, 5, 6 ascending", "Tell me: who wrote Hamlet? And why? Why?", "Who wrote it"]
+    assert _held(spark, questions, texts) == [(0, 0, False), (2, 1, False), (2, 2, False)]
