@@ -5,7 +5,9 @@ readings: as they are, which finds copies whatever they hold, and as templates,
 numbers, names and units of measure are placeholders of their type.
 
 What stood in the placeholders is then compared: a re-parameterised question replaces each
-value by the same new value throughout, and windows that don't do so don't count. A document holds a question when at least ``LEAST_SHARE`` of the question's
+value by the same new value throughout, and windows that don't do so don't count. This is
+looked at for each occurrence on its own, as a document may hold several variants of a
+question. A document holds a question when at least ``LEAST_SHARE`` of the question's
 windows occur in it.
 
 Only windows that may be in the benchmark leave a document. A bit table of fixed size
@@ -193,8 +195,12 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, least_share: float) -> Da
     likely = _shares(found, whole, sizes).where(F.col("share") >= least_share).select(*whole, "n_words")
     found = found.alias("f").join(likely.alias("l"), same(found, likely)).select("f.*", "n_words")
 
+    # An occurrence is one offset; or, with words put in or left out, a range of offsets that is
+    # shorter than the question and overlaps the next by half; or the whole document.
+    half = F.greatest(F.floor(F.col("n_words") / 2), F.lit(1))
+    step = F.floor(F.col("offset") / half)
     part = lambda kind, number: F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
-    found = stored(found.withColumn("part", F.explode(F.array(part(0, F.lit(0))))))
+    found = stored(found.withColumn("part", F.explode(F.array(part(0, F.lit(0)), part(1, F.col("offset")), part(2, step), part(2, step - 1)))))
 
     # For each value of a question, the value that most often stands in its place.
     group = [*whole, "part"]

@@ -113,3 +113,12 @@ def test_leaks_of_lists_and_short_questions(spark):
     questions = ["Sort 14, 3, 27, 9, 41, 8 ascending", "Who wrote Hamlet?", "Why?"]
     texts = [f"First. {questions[0]}. Next.", "Sort 1, 2, 3, 4, 5, 6 ascending", "Tell me: who wrote Hamlet? And why? Why?", "Who wrote it"]
     assert _held(spark, questions, texts) == [(0, 0, False), (2, 1, False), (2, 2, False)]
+
+
+def test_leaks_among_variants(spark):
+    question = "Tom buys 3 pens for 4 dollars and 5 books for 6 dollars"
+    variant = "then {} buys {} pens for {} dollars and {} books for {} dollars".format
+    first, second = variant("Ben", 7, 8, 9, 10), variant("Eve", 9, 7, 12, 8)
+    other = variant("Ann", 20, 21, 22, 23)
+    texts = [f"{first}; {second}", f"{first}; {other}; {other}; then {question}", "Tom buys pens and books for some dollars"]
+    assert _held(spark, [question], texts) == [(0, 0, True), (1, 0, False)]
