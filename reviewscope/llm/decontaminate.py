@@ -2,7 +2,8 @@
 
 Windows of five words are hashed and joined with those of the benchmark, in several
 readings: as they are, which finds copies whatever they hold, and as templates, in which
-numbers, names and units of measure are placeholders of their type.
+numbers, names and units of measure are placeholders of their type. A capitalised word
+that opens a sentence may be a name or not, so there is a template for either.
 
 What stood in the placeholders is then compared: a re-parameterised question replaces each
 value by the same new value throughout, and windows that don't do so don't count. This is
@@ -65,11 +66,12 @@ class Reading(NamedTuple):
 
 
 class TemplateWords(NamedTuple):
-    """The words of a slice as they are and as a template; their byte ranges, and the first
-    word of each text."""
+    """The words of a slice as they are, as a template, and as one in which sentences open
+    with names; their byte ranges, and the first word of each text."""
 
     plain: Reading
     template: Reading
+    opening: Reading
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -77,8 +79,8 @@ class TemplateWords(NamedTuple):
 
 def template_words(part: Slice) -> TemplateWords:
     """A word is letters and digits, with points and commas between digits. One that begins
-    with a digit is a number, a unit follows a number, and a capitalised word that does
-    not begin a sentence is a name.
+    with a digit is a number, a unit follows a number, and a capitalised word is a name,
+    though one that begins a sentence only in the last reading.
     """
     data = part.data
     inside = np.zeros(len(data) + 2, dtype=bool)
@@ -94,18 +96,19 @@ def template_words(part: Slice) -> TemplateWords:
     hashes = stretch_hashes(prefix_hashes(_LOWER[data]), starts, ends)
     plain = Reading(hashes, np.zeros(len(starts), dtype=bool))
     if not len(starts):
-        return TemplateWords(plain, plain, starts, ends, first)
+        return TemplateWords(plain, plain, plain, starts, ends, first)
 
     opens = np.ones(len(starts), dtype=bool)  # a text or sentence
     opens[1:] = edge[ends[:-1]] | _STOP[data[np.minimum(ends[:-1], len(data) - 1)]]
     opens[first[first < len(starts)]] = True
     number = _DIGIT[data[starts]]
     second = data[np.minimum(starts + 1, len(data) - 1)]
-    name = _CAPITAL[data[starts]] & (ends - starts > 1) & ~_CAPITAL[second] & ~opens
+    name = _CAPITAL[data[starts]] & (ends - starts > 1) & ~_CAPITAL[second]
     place = np.minimum(np.searchsorted(_UNIT_HASHES, hashes), len(_UNIT_HASHES) - 1)
     unit = (_UNIT_HASHES[place] == hashes) & np.concatenate(([False], number[:-1])) & ~opens
-    template = Reading(np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], hashes), number | unit | name)
-    return TemplateWords(plain, template, starts, ends, first)
+    template, opening = (Reading(np.select([number, unit, names], [_NUMBER, _UNIT, _NAME], hashes), number | unit | names)
+                         for names in (name & ~opens, name))
+    return TemplateWords(plain, template, opening, starts, ends, first)
 
 
 def _text_windows(part: Slice, words: TemplateWords, width: int, table: np.ndarray | None) -> Iterator[tuple]:
@@ -120,9 +123,12 @@ def _text_windows(part: Slice, words: TemplateWords, width: int, table: np.ndarr
     fits = at + width <= first[text + 1]
     if table is None and width < WINDOW:
         fits &= first[text + 1] - first[text] == width
-    inner = np.convolve(words.template.slot, np.ones(width, dtype=int), mode="valid") if len(own) else np.empty(0, int)
+    count = lambda slot: np.convolve(slot, np.ones(width, dtype=int), mode="valid") if len(own) else np.empty(0, int)
+    inner, all_names = count(words.template.slot), count(words.opening.slot)
     is_open = inner <= MOST_SLOTS - (WINDOW - width)
-    for reading, wanted in ((words.plain, fits), (words.template, fits & is_open & (inner > 0))):
+    # Of a text shorter than a window, too little is left without its first word.
+    opens = is_open & (all_names > inner) & (all_names < width) & (width == WINDOW)
+    for reading, wanted in ((words.plain, fits), (words.template, fits & is_open & (inner > 0)), (words.opening, fits & opens)):
         keys = own if reading is words.plain else windows(reading.hashes, width)
         if table is not None:
             wanted = wanted & has_bit(table, keys)

@@ -122,3 +122,9 @@ def test_leaks_among_variants(spark):
     other = variant("Ann", 20, 21, 22, 23)
     texts = [f"{first}; {second}", f"{first}; {other}; {other}; then {question}", "Tom buys pens and books for some dollars"]
     assert _held(spark, [question], texts) == [(0, 0, True), (1, 0, False)]
+
+
+def test_leaks_with_names_that_open_sentences(spark):
+    questions = ["Tom has 5 apples. Tom gives 2 apples to Ann. How many apples does Tom have?", "Tom sold 5 old books. Tom kept 2 of them. How many were there?"]
+    other = [q.replace("Tom", "Ben").replace("Ann", "Eve").replace("5", "9").replace("2", "4") for q in questions]
+    assert _held(spark, questions, other) == [(0, 0, True), (1, 1, True)]
