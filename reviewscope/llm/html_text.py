@@ -3,9 +3,10 @@
 A streaming parser turns a page into blocks of text (paragraphs, headings, list items),
 each with the number of tags in it. The ratio of text to tags, smoothed over neighbouring
 blocks with a Gaussian, is high in the article and low in menus and link lists; blocks
-above a threshold mark where the content is. The smallest part of the page that holds
-them is the article, and all its blocks count, short ones too, apart from what its
-element or class says is something else: a menu, an advert, a form, reader comments.
+above a threshold mark where the content is. The article or main element around most of
+them, or else the smallest part of the page that holds them all, is the article, and all its
+blocks count, short ones too, apart from what its element or class says is something else:
+a menu, an advert, a form, reader comments.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from .store import read_table
 
 #: Spread of the Gaussian, in blocks.
 SMOOTHING = 1.5
-#: Share of the marked text that the chosen part must hold.
+#: Share of the marked text by which an article or main element is chosen.
 LEAST_SHARE = 0.8
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +37,8 @@ _OTHER_ROLE = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|newsletter|subscribe|signup|paywall|popup|modal"
     r"|comments?|respond|disqus|sidebar|widget|menu|navbar|nav|navigation|breadcrumbs?|pagination|footer|share|social|related|recommended)(?:$|[^a-z])")
 _COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|respond|disqus)(?:$|[^a-z])")
+#: Classes of an article that is itself a comment, unlike has-comments or comments-open.
+_COMMENT_ARTICLE = re.compile(r"(?:^|\s)(?:comment(?![a-z])|(?:comments|respond|disqus)(?:$|\s))")
 
 
 class _Blocks(HTMLParser):
@@ -46,6 +49,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = self.parts = 0
+        self.kinds: dict[int, str] = {}
         #: Open elements: name, number if it is a part, and whether it hides what is in it.
         self.open: list[tuple[str, int | None, str]] = []
 
@@ -56,11 +60,13 @@ class _Blocks(HTMLParser):
         self.text, self.tags = [], 0
 
     def _hides(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        if tag in ("html", "body", "main"):
+            return ""  # Their classes speak of the whole page.
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         inside = any(name in ("article", "main") for name, _, _ in self.open)
-        if _COMMENTS.search(names):
+        if (_COMMENT_ARTICLE if tag == "article" else _COMMENTS).search(names):
             return "comments"
-        if tag in _NEVER or _OTHER_ROLE.search(names) and tag not in ("html", "body", "article", "main"):
+        if tag in _NEVER or _OTHER_ROLE.search(names) and tag != "article":
             return "other"
         return "other" if not inside and (tag == "header" or "header" in names.split()) else ""
 
@@ -76,6 +82,7 @@ class _Blocks(HTMLParser):
                 self.open.pop()
         if tag in _PARTS or tag in _NEVER or tag == "header" or attrs:
             self.parts += 1
+            self.kinds[self.parts] = tag
             self.open.append((tag, self.parts if tag in _PARTS else None, self._hides(tag, attrs)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -122,9 +129,13 @@ def main_text(html: str) -> str:
     for (_, _, parts), size in zip(blocks, sizes * marked, strict=True):
         for part in parts:
             held[part] = held.get(part, 0.0) + size
+    total = (sizes * marked).sum()
     # Parts are numbered as they open, so the last one that holds enough is the smallest.
-    enough = [part for part, size in held.items() if size >= LEAST_SHARE * (sizes * marked).sum()]
-    chosen = max(enough, default=None)
+    smallest = max((part for part, size in held.items() if size >= LEAST_SHARE * total), default=None)
+    around = next((parts[:parts.index(smallest) + 1] for _, _, parts in blocks if smallest in parts), ())
+    chosen = next((part for kind in ("article", "main") for part in around if parser.kinds[part] == kind), None)
+    if chosen is None:
+        chosen = max((part for part, size in held.items() if size >= total), default=None)
     return "\n".join(text for text, _, parts in blocks if chosen is None or chosen in parts)
 
 
