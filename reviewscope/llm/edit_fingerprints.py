@@ -6,6 +6,9 @@ them are put back into their order in the text, and each such tuple is hashed. T
 hold the same words in another order therefore differ, unlike with plain min-hash. One
 ranking of all k-mers serves every tuple, in place of a hash function for each.
 
+Long stretches without a space, as in Chinese, Japanese, Thai or minified code, count as
+overlapping pieces of a few characters, each like a word.
+
 All of it is column expressions, linear in the text apart from one sort of numbers.
 """
 
@@ -21,6 +24,9 @@ from .store import read_table, stored
 
 KMER_WORDS = 2
 TUPLES = 64
+#: Characters of a word; a longer one is cut into overlapping pieces.
+LONGEST_WORD = 20
+PIECE = 4
 #: Documents in a stretch of consecutive doc_ids, about.
 STRETCH = 4096
 
@@ -71,8 +77,19 @@ def fingerprint(text: Column | str) -> Column:
             return F.when(in_order, F.hash(first, second)).otherwise(F.hash(second, first))
         return F.slice(F.transform(own, pair), 1, F.greatest(F.size(own) - 1, F.lit(1)))
 
+    # One split into characters keeps this linear; the last few begin no whole piece.
+    def pieces(word: Column) -> Column:
+        return _let(F.split(word, ""), lambda letters: F.transform(
+            F.slice(letters, 1, F.size(letters) - PIECE + 1),
+            lambda letter, i: F.concat(letter, *(F.get(letters, i + k) for k in range(1, PIECE)))))
+
+    def cut(words: Column) -> Column:
+        is_long = lambda word: F.length(word) > LONGEST_WORD
+        return F.when(F.exists(words, is_long), F.flatten(F.transform(
+            words, lambda word: F.when(is_long(word), pieces(word)).otherwise(F.array(word))))).otherwise(words)
+
     words = F.filter(F.split(text, _SPACE), lambda word: word != "")
-    prints = _let(_let(_let(words, kmers), least), tuples)
+    prints = _let(_let(_let(_let(words, cut), kmers), least), tuples)
     return F.coalesce(prints, F.array().cast("array<int>"))
 
 
