@@ -78,15 +78,20 @@ def slices(column: pa.Array) -> Iterator[Slice]:
         first = last
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sums, from which the hash of any stretch of bytes follows."""
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[data] * _power_table(_BASE, len(data) + 1)[:len(data)], out=sums[1:], dtype=np.uint64)
+def prefix_sums(codes: np.ndarray) -> np.ndarray:
+    """Running polynomial sums of 64-bit codes, from which the hash of any stretch follows."""
+    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+    np.cumsum(codes * _power_table(_BASE, len(codes) + 1)[:len(codes)], out=sums[1:], dtype=np.uint64)
     return sums
 
 
+def prefix_hashes(data: np.ndarray) -> np.ndarray:
+    """``prefix_sums`` of bytes."""
+    return prefix_sums(BYTE_CODES[data])
+
+
 def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hashes of the stretches of bytes [start, end)."""
+    """The hashes of the stretches [start, end) of what ``sums`` was made from."""
     inverse = _power_table(_BASE_INVERSE, len(sums))
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
@@ -100,8 +105,8 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def words(part: Slice) -> Words:
-    data = _LOWER[part.data]
+def words(part: Slice, fold_case: bool = True) -> Words:
+    data = _LOWER[part.data] if fold_case else part.data
     inside = np.ones(len(data) + 2, dtype=bool)
     inside[0] = inside[-1] = False
     inside[1:-1] = ~_IS_SPACE[data]
