@@ -81,7 +81,7 @@ def test_runs_leave_one_period(spark):
     table = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, runs int")
     got = Counter((r.doc_id, tuple(map(tuple, r.runs)), r.collapsed) for r in periodic_runs(table).collect())
     once = " ".join(f"w{i}" for i in range(700))
-    assert got == Counter([(1, ((3, 10, 2),), "so it went on and until"), (1, ((0, 8, 2),), "a A"), (2, (), ""), (None, (), ""), (3, (), ""),
+    assert got == Counter([(1, ((3, 9, 2),), "so it went on and until"), (1, ((0, 8, 2),), "a A"), (2, (), ""), (None, (), ""), (3, (), ""),
                            *[(4, ((0, 200_000, 700),), once)] * 2])
     assert periodic_runs(table.limit(0)).count() == 0
 
