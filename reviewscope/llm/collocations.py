@@ -31,6 +31,8 @@ from .store import read_table, stored
 #: One word in so many starts a new chunk.
 CHUNK_WORDS = 16
 UNKNOWN = "und"
+#: Chunks with a frequent phrase of which one is first looked at for its words.
+SPELT_ONE_IN = 64
 #: Counted phrases that a task gathers before it passes them on.
 _GATHERED = 1 << 21
 _MARKS = np.zeros(256, dtype=bool)
@@ -145,29 +147,32 @@ def _count(dictionary: DataFrame, widths: tuple[int, ...], least_count: int, par
                   .where(F.col("n") >= least_count))
 
 
-def _spelt(dictionary: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
-    """(lang, phrase, n) for the hashes of ``frequent``."""
-    table = dictionary.sparkSession.sparkContext.broadcast(bit_table(frequent, "gram"))
+def _spelt(dictionary: DataFrame, grams: DataFrame, longest: int, one_in: int = 1) -> DataFrame:
+    """(gram, lang, phrase) for the hashes ``grams``, read off one in so many of the chunks
+    that hold each; rare phrases may then be missing."""
+    table = dictionary.sparkSession.sparkContext.broadcast(bit_table(grams, "gram"))
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, dtype=np.uint64)
         for part, phrases, lang, _ in _each(source):
+            starts, ends, first, data = phrases.words.starts, phrases.words.ends, phrases.words.first, part.data.tobytes()
+            draw = np.add.reduceat(phrases.words.hashes, first[:-1])[phrases.chunk]
             for width in range(1, longest + 1):
-                grams = phrases.of(width)
-                at = np.flatnonzero(phrases.owned & (phrases.left >= width) & has_bit(table.value, grams))
-                fresh, first = np.unique(grams[at], return_index=True)
+                gram = phrases.of(width)
+                at = np.flatnonzero(phrases.owned & (phrases.left >= width) & (mix(gram ^ draw) % np.uint64(one_in) == 0))
+                at = at[has_bit(table.value, gram[at])]
+                fresh, own = np.unique(gram[at], return_index=True)
                 new = ~np.isin(fresh, seen, assume_unique=True)
-                fresh, at = fresh[new], at[first[new]]
+                fresh, at = fresh[new], at[own[new]]
                 seen = np.concatenate((seen, fresh))
-                data = part.data.tobytes()
-                spelt = [b" ".join(data[a:b].split()) for a, b in zip(phrases.words.starts[at].tolist(), phrases.words.ends[at + width - 1].tolist(), strict=True)]
+                spelt = [b" ".join(data[a:b].split()) for a, b in zip(starts[at].tolist(), ends[at + width - 1].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(fresh.view(np.int64)), lang.take(pa.array(phrases.chunk[at])), pa.array(spelt, pa.binary()).cast(pa.string())],
                     names=["gram", "lang", "phrase"])
 
-    spelling = (dictionary.mapInArrow(batches, "gram long, lang string, phrase string")
-                .groupBy("gram").agg(F.min(F.struct("lang", "phrase")).alias("of")))
-    return spelling.join(frequent, "gram").select("of.lang", "of.phrase", "n")
+    return (dictionary.mapInArrow(batches, "gram long, lang string, phrase string")
+            .groupBy("gram").agg(F.min(F.struct("lang", "phrase")).alias("of")).select("gram", "of.*")
+            .join(grams.select("gram"), "gram", "left_semi"))
 
 
 def phrase_counts(documents: DataFrame, longest: int = 5, least_count: int = 100) -> tuple[DataFrame, DataFrame]:
@@ -180,7 +185,10 @@ def phrase_counts(documents: DataFrame, longest: int = 5, least_count: int = 100
     if longest > 2:
         frequent = frequent.union(_count(dictionary, tuple(range(3, longest + 1)), least_count, double))
     total = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("words"))
-    return stored(_spelt(dictionary, frequent, longest)), total
+    # Most frequent phrases stand in many chunks; a few of those are enough to spell them.
+    spelt = stored(_spelt(dictionary, frequent, longest, SPELT_ONE_IN))
+    rest = _spelt(dictionary, stored(frequent.join(spelt, "gram", "left_anti")), longest)
+    return stored(spelt.union(rest).join(frequent, "gram").select("lang", "phrase", "n")), total
 
 
 def _words_of(phrase: Column | str, first: int | Column, last: int | Column) -> Column:
