@@ -10,6 +10,7 @@ by the batch with one matrix product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BinaryType
 
 from .hashing import slices
-from .store import read_table
+from .store import read_table, stored
 
 GRAM_BYTES = 4
 BUCKETS = 1 << 15
@@ -32,6 +33,8 @@ UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 500
 
 _BLOCK = 128
+#: Tasks that sum over the sample.
+_SUM_TASKS = 8
 
 
 def letters_only(column: pa.Array) -> pa.Array:
@@ -98,39 +101,69 @@ class LanguageModel(NamedTuple):
         return language(text)
 
 
+def _kernel_sums(landmarks: np.ndarray, languages: list[str]):
+    """Sums over texts of the products of their landmark values with each other and with
+    their labels (1 for the own language, -1 for the others)."""
+    names = np.array(languages)
+
+    def sums(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, count = np.zeros((len(landmarks), len(landmarks) + len(names))), 0
+        dense = _unit_rows(landmarks)
+        for batch in source:
+            for first in range(0, len(batch), _BLOCK):
+                part = batch.slice(first, _BLOCK)
+                value = (_unit_rows(_rows(part.column(1))) @ dense.T).astype(np.float64)
+                label = np.where(np.array(part.column(0).to_pylist())[:, None] == names, 1.0, -1.0)
+                total += value.T @ np.hstack((value, label))
+                count += len(part)
+        yield pa.RecordBatch.from_arrays([pa.array([count]), pa.array([total.tobytes()], pa.binary())], names=["n", "sums"])
+    return sums
+
+
+def _rows(packed: pa.Array) -> np.ndarray:
+    return np.array([np.frombuffer(value.as_buffer(), np.uint8) for value in packed])
+
+
+def _unit_rows(packed: np.ndarray) -> np.ndarray:
+    present = np.unpackbits(packed, axis=1).astype(np.float32)
+    return present / np.sqrt(present.sum(axis=1, keepdims=True))
+
+
 def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Learn the languages of ``labelled`` (text, lang) from a sample of its rows.
 
     The sample takes about ``texts_per_language`` rows of each language, chosen by the
-    hash of the text; the n-gram buckets of those rows, 4 KB each, go to the driver. Rows
-    without lang or letters teach nothing. Without any other row, all texts are ``und``.
+    hash of the text. It stays on the executors; only ``LANDMARKS`` rows of 4 KB and sums of
+    fixed size come to the driver. Rows without lang or letters teach nothing. Without
+    any other row, all texts are ``und``.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
     shares = {row["lang"]: texts_per_language / row["count"] for row in labelled.groupBy("lang").count().collect()}
+    nothing = LanguageModel([], np.empty((BUCKETS, 0), dtype=np.float32))
     if not shares:
-        return LanguageModel([], np.empty((BUCKETS, 0), dtype=np.float32))
-    share = F.lit(0.0)
-    for lang, part in shares.items():
-        share = F.when(F.col("lang") == lang, part).otherwise(share)
+        return nothing
+    share = F.element_at(F.create_map(*(F.lit(x) for item in shares.items() for x in item)), F.col("lang"))
     draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 20)) / (1 << 20)
-    rows = (labelled.where(draw < share).select("lang", _packed_presence("text").alias("grams"))
-            .orderBy("lang", "grams").collect())
-    rows = [row for row in rows if any(row["grams"])]
-    languages = sorted({row["lang"] for row in rows})
+    sample = stored(labelled.where(draw < share).select("lang", _packed_presence("text").alias("grams"))
+                    .where(F.col("grams") != F.lit(bytes(BUCKETS // 8))))
+    languages = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], np.empty((BUCKETS, 0), dtype=np.float32))
-    present = np.unpackbits(np.array([np.frombuffer(row["grams"], np.uint8) for row in rows]), axis=1).astype(np.float32)
-    present /= np.sqrt(present.sum(axis=1, keepdims=True))
-    target = np.where(np.array([row["lang"] for row in rows])[:, None] == np.array(languages), 1.0, -1.0)
-
-    landmarks = present[np.random.default_rng(0).permutation(len(rows))[:LANDMARKS]]
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+        return nothing
+    chosen = sample.select("grams").orderBy(F.xxhash64("grams"), "grams").limit(LANDMARKS).toArrow()
+    landmarks = _rows(chosen.column("grams").combine_chunks())
+
+    # Equal texts meet in one task and stand in order, so that a run can be repeated exactly.
+    dealt = sample.repartition(_SUM_TASKS, "grams").sortWithinPartitions("grams", "lang")
+    parts = dealt.mapInArrow(_kernel_sums(landmarks, languages), "n long, sums binary").orderBy("n", "sums").collect()
+    total = sum(np.frombuffer(part["sums"]).reshape(len(landmarks), -1) for part in parts)
+    dense = _unit_rows(landmarks)
+    values, vectors = np.linalg.eigh((dense @ dense.T).astype(np.float64))
     usable = values > 1e-6 * values[-1]
     root = vectors[:, usable] / np.sqrt(values[usable])
-    features = (present @ landmarks.T) @ root
-    inner = features.T @ features + RIDGE * len(rows) / len(root) * np.eye(features.shape[1])
-    ridge = np.linalg.solve(inner, features.T @ target)
-    return LanguageModel(languages, (landmarks.T @ (root @ ridge)).astype(np.float32))
+    inner = root.T @ total[:, :len(landmarks)] @ root
+    inner += RIDGE * sum(part["n"] for part in parts) / len(root) * np.eye(len(inner))
+    ridge = np.linalg.solve(inner, root.T @ total[:, len(landmarks):])
+    return LanguageModel(languages, (dense.T @ (root @ ridge)).astype(np.float32))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
