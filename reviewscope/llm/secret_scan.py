@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .spans import SPAN_LIST, count_of, masked, of_kinds, written
+from .spans import SPAN_LIST, bound, count_of, masked, of_kinds, running, written
 from .store import read_table, stored
 
 
@@ -51,19 +51,24 @@ RULES = GENERAL_RULES + MARKED_RULES
 
 def _findings(text: Column, rule: Rule, rank: int) -> Column:
     """The rule's spans in ``text``, in order."""
-    pattern = F.lit(rule.pattern)
-    pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("before"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    between = F.split(text, rule.pattern, -1)
+    value = (lambda match: F.regexp_extract(match, rule.pattern, rule.part)) if rule.part else (lambda match: match)
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["before"])
-        end = start + F.coalesce(F.length(piece["found"]), F.lit(0))
-        long_enough = F.length(F.regexp_extract(piece["found"], rule.pattern, rule.part) if rule.part else piece["found"]) >= rule.least
-        span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")))
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(done["spans"], span)).otherwise(done["spans"]).cast(SPAN_LIST).alias("spans"))
+    def spans(found: Column) -> Column:
+        steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, match: F.length(gap) + F.length(match))
+        placed = F.zip_with(found, running(steps, lambda a, b: a + b), lambda match, end: F.struct(
+            (end - F.length(match)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
+            F.when(F.length(value(match)) >= rule.least, F.lit(rule.kind)).alias("kind")))
+        return F.filter(placed, lambda span: span["kind"].isNotNull()).cast(SPAN_LIST)
 
-    none = F.array().cast(SPAN_LIST)
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(none)
+    return F.when(text.rlike(rule.pattern), bound(found, spans)).otherwise(F.array().cast(SPAN_LIST))
+
+
+def _current(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(blob, spans): the findings of the given rule versions only."""
+    kinds = F.array_compact(F.array(*(F.when(F.array_contains("rules", rule.name), F.lit(rule.kind)) for rule in rules)))
+    return ledger.select("blob", F.filter("spans", lambda span: F.array_contains(kinds, span["kind"])).alias("spans"))
 
 
 def scan_blobs(blobs: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -89,19 +94,22 @@ def scan_blobs(blobs: DataFrame, ledger: DataFrame | None = None, rules: tuple[R
 def with_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``documents`` with a column ``spans``: the secrets in ``text``, by place.
 
-    A null text counts as empty. An input column named spans is replaced.
+    Of the ledger, only findings of the given rule versions count, so that a finding goes
+    when a newer version of its rule no longer makes it. A null text counts as empty. An
+    input column named spans is replaced; other columns may have any name.
     """
-    text = F.coalesce("text", F.lit(""))
-    address = F.unhex(F.sha2(text, 256))
-    scanned = scan_blobs(documents.select(address.alias("blob"), text.alias("text")), ledger, rules)
+    address = "_" * (1 + max(map(len, documents.columns)))  # like no other column
+    documents = documents.drop("spans").withColumn(address, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    scanned = scan_blobs(documents.select(F.col(address).alias("blob"), F.coalesce("text", F.lit("")).alias("text")), ledger, rules)
     if ledger is not None:
         scanned = scanned.unionByName(ledger.select("blob", "rules", "spans"))
-    found = (scanned.where(F.size("spans") > 0).groupBy("blob")
-             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
-    found = found.select(F.col("blob").alias("found_blob"), F.col("spans").alias("found_spans"))
-    kept = [documents[f"`{name}`"] for name in documents.columns if name != "spans"]
-    return (documents.join(found, address == F.col("found_blob"), "left")
-            .select(*kept, F.coalesce("found_spans", F.array().cast(SPAN_LIST)).alias("spans")))
+    found = (_current(scanned, rules).where(F.size("spans") > 0).groupBy("blob")
+             .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans")))
+    # A ledger may hold a row twice.
+    once = bound(F.col("spans"), lambda spans: F.filter(spans, lambda span, i: (i == 0) | (span != F.get(spans, i - 1))))
+    found = found.withColumn("spans", once)
+    return (documents.join(found.withColumnRenamed("blob", address), address, "left").drop(address)
+            .withColumn("spans", F.coalesce("spans", F.array().cast(SPAN_LIST))))
 
 
 def without_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
