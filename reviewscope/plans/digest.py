@@ -57,11 +57,13 @@ def context_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def context_of(t: dict[str, DataFrame]) -> DataFrame:
+    """The top rows of each table; of titles, those that were rated in both windows and fell."""
+    fallen = "rating_drop > 0 and recent_average_rating > 0 and previous_average_rating > 0"
     parts = [
         _ranked(t["snapshot"], "snapshot", [F.lit(1)], 1),
         _ranked(t["themes"], "themes", [F.desc("priority_score"), F.desc("review_count"), F.asc("topic_id")],
                 CONTEXT_ROWS["themes"]),
-        _ranked(t["rating_drops"], "rating_drops",
+        _ranked(t["rating_drops"].where(fallen), "rating_drops",
                 [F.desc("rating_drop"), F.desc("recent_review_count"), F.asc("title")], CONTEXT_ROWS["rating_drops"]),
         _ranked(t["categories"], "categories",
                 [F.desc("review_count"), F.asc("entity_type"), F.asc("primary_category")], CONTEXT_ROWS["categories"]),
@@ -78,11 +80,10 @@ def context_of(t: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _lines(ctx: DataFrame, section: str, name: str, text: Column, keep: Column | None = None) -> DataFrame:
+def _lines(ctx: DataFrame, section: str, name: str, text: Column) -> DataFrame:
     """The first ``LINES`` rows of a context section as lines of the digest section ``name``."""
-    rows = ctx.where(F.col("section") == section)
-    ranked = (rows if keep is None else rows.where(keep)).withColumn("ordinal", F.row_number().over(Window.orderBy("rank")))
-    return ranked.where(F.col("ordinal") <= LINES).select(F.lit(name).alias("section"), "ordinal", text.alias("text"))
+    rows = ctx.where((F.col("section") == section) & (F.col("rank") <= LINES))
+    return rows.select(F.lit(name).alias("section"), F.col("rank").alias("ordinal"), text.alias("text"))
 
 
 def digest_of(ctx: DataFrame) -> DataFrame:
@@ -93,15 +94,14 @@ def digest_of(ctx: DataFrame) -> DataFrame:
     number = lambda name: value[name].cast("double")
     count = F.format_string("%,d reviews", F.coalesce(F.coalesce(value["review_count"], value["total_review_count"]).cast("bigint"), F.lit(0)))
     low = F.format_string("%.1f%% low", F.coalesce(number("low_score_ratio"), F.lit(0.0)) * 100)
-    fallen = (number("rating_drop") > 0) & (number("recent_average_rating") > 0) & (number("previous_average_rating") > 0)
     parts = [
         _lines(ctx, "snapshot", "overall", F.concat_ws(", ", count, F.concat(F.lit("rated "), value["average_rating"]), low,
                                                        F.concat(F.lit("volume "), labels.growth_direction(number("recent_30d_review_growth_rate"))))),
         _lines(ctx, "themes", "themes", F.concat_ws(", ", value["topic_name"], count, F.concat(F.lit("priority "), value["priority_score"]))),
-        _lines(ctx, "rating_drops", "drops", F.concat(value["title"], F.lit(": "), value["previous_average_rating"], F.lit(" to "), value["recent_average_rating"]), fallen),
+        _lines(ctx, "rating_drops", "drops", F.concat(value["title"], F.lit(": "), value["previous_average_rating"], F.lit(" to "), value["recent_average_rating"])),
         _lines(ctx, "categories", "categories", F.concat_ws(", ", value["primary_category"], count, low)),
         _lines(ctx, "themes", "theme_actions", F.concat(F.lit("Look into "), value["topic_name"])),
-        _lines(ctx, "rating_drops", "title_actions", F.concat(F.lit("Check what changed in "), value["title"]), fallen),
+        _lines(ctx, "rating_drops", "title_actions", F.concat(F.lit("Check what changed in "), value["title"])),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -17,7 +17,9 @@ from reviewscope.functions import categories as cat
 from reviewscope.functions import parse, text
 from reviewscope.operators.dedupe import asc_key, desc_number_key, desc_time_key, keep_first
 from reviewscope.plans.common import job, with_base
+from reviewscope.sources.files import inspect_files
 from reviewscope.sources.schema import TableLayout, complete_sources
+from reviewscope.sources.sinks import ensure_session_defaults, new_output_dir, write_parquet
 from reviewscope.sources.tables import SOURCE_TABLES, path_exists, read_table, table_path
 
 # Unified item columns and their types; absent ones are null (price for games).
@@ -37,7 +39,13 @@ def _field(df: DataFrame, fmap: dict[str, str], logical: str, dtype: str) -> Col
     physical = fmap.get(logical)
     if physical is None:
         return F.lit(None).cast(dtype)
-    return F.col(physical).cast(dtype)
+    return F.col(physical).try_cast(dtype)
+
+
+def _item_id(layout: TableLayout) -> Column:
+    if "entity_id" not in layout.fields:
+        raise ValueError(f"{layout.name} has no column for the item id; it has {', '.join(layout.columns)}")
+    return F.col(layout.fields["entity_id"]).try_cast("bigint").alias("item_id")
 
 
 def inspect_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> list[tuple[TableLayout, DataFrame]]:
@@ -49,7 +57,7 @@ def inspect_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) ->
 def harmonize_items(meta: TableLayout, df: DataFrame) -> DataFrame:
     fm = meta.fields
     return df.select(F.lit(meta.source_key).alias("source_key"),
-                     F.col(fm["entity_id"]).cast("bigint").alias("item_id"),
+                     _item_id(meta),
                      *[_field(df, fm, name, dtype).alias(name) for name, dtype in ITEM_COLUMNS.items()])
 
 
@@ -59,9 +67,9 @@ def harmonize_reviews(meta: TableLayout, df: DataFrame) -> DataFrame:
     return df.select(
         F.lit(meta.source_key).alias("source_key"),
         F.lit(meta.entity_type).alias("entity_type"),
-        F.col(fm["entity_id"]).cast("bigint").alias("item_id"),
+        _item_id(meta),
         *[_field(df, fm, name, dtype).alias(name) for name, dtype in REVIEW_COLUMNS.items()],
-        (F.col(crawl).cast("timestamp") if crawl else F.lit(None).cast("timestamp")).alias("crawled_at"),
+        (F.col(crawl).try_cast("timestamp") if crawl else F.lit(None).cast("timestamp")).alias("crawled_at"),
     )
 
 
@@ -70,8 +78,12 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def paired_sources(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> tuple[DataFrame, DataFrame]:
+    """(all item rows, all review rows) of the source tables in ``data_dir``."""
+    return pair_up(inspect_sources(spark, data_dir, names))
+
+
+def pair_up(inspected: list[tuple[TableLayout, DataFrame]]) -> tuple[DataFrame, DataFrame]:
     """(all item rows, all review rows) of the sources that have both; others are skipped."""
-    inspected = inspect_sources(spark, data_dir, names)
     complete = complete_sources([layout for layout, _ in inspected])
     rows = {role: [read(layout, df) for layout, df in inspected if layout.role == role and layout.source_key in complete]
             for role, read in (("info", harmonize_items), ("reviews", harmonize_reviews))}
@@ -130,6 +142,20 @@ def parsed_reviews(reviews: DataFrame) -> DataFrame:
             .withColumn("review_date", parse.parse_date(F.col("review_date"))))
 
 
+def ingest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review in the CSV, JSON and Parquet files under ``folder``, parsed, with its
+    item's title and category; written to the shared folder and read back."""
+    ensure_session_defaults(spark)
+    items, reviews = pair_up(inspect_files(spark, folder))
+    joined = join_items(parsed_reviews(reviews), item_dimension(items), ["title", "primary_category"])
+    path = new_output_dir(spark, "ingested")
+    write_parquet(joined.select(
+        "source_key", "entity_type", "item_id", "review_text", "review_score", "review_date",
+        F.coalesce("helpful_count", F.lit(0)).cast("bigint").alias("helpful_count"), F.coalesce("title", F.lit("")).alias("title"),
+        F.coalesce("primary_category", F.lit("Unknown")).alias("primary_category")), path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- queries
 
 @job

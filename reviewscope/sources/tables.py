@@ -1,8 +1,7 @@
-"""Source tables: declared schemas, readers and writers.
+"""Source tables: declared schemas and readers.
 
-Tables are addressed as ``<data_dir>/<name>.<format>``. Parquet is the
-working format; CSV and JSON readers exist for raw drops, and a multi-line
-CSV (not splittable) should be ingested once to Parquet and read from there.
+Tables are addressed as ``<data_dir>/<name>.parquet``. Folders of CSV, JSON and Parquet
+files are read by ``reviewscope.sources.files``.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Source tables of a feedback drop, by role and source key.
-INFO_TABLES = {"app": "app_info", "game": "game_info"}
 REVIEW_TABLES = {"app": "app_reviews", "game": "game_reviews"}
 SOURCE_TABLES = ("app_info", "game_info", "app_reviews", "game_reviews")
 
@@ -47,26 +45,15 @@ DECLARED_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
-    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet",
-               schema: T.StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema (no inference pass over the data)."""
-    schema = schema if schema is not None else DECLARED_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    path = table_path(data_dir, name, fmt)
-    if fmt == "parquet":
-        return reader.parquet(path)
-    if fmt == "csv":
-        # Review text may hold quoted line breaks; such files are read whole per file.
-        return reader.options(header=True, multiLine=True, quote='"', escape='"').csv(path)
-    if fmt == "json":
-        return reader.option("multiLine", True).json(path)
-    raise ValueError(f"unsupported format: {fmt}")
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table with its declared schema, if it has one."""
+    schema = DECLARED_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -7,9 +7,10 @@
 * ``run_daily_volume``: after each batch, the months that it touches are counted anew from
   those reviews and replaced. Counts are never added up, so a stop between two writes or a
   replay leaves nothing counted twice.
-* ``merge_batches``: daily crawl batches upserted into a stored review table partitioned
-  by review month; a ledger of merged batch days lets a restart skip work, and merging a
-  batch twice changes nothing.
+* ``run_theme_trend``: the same for complaint themes, with weekly windows over their days.
+* ``merge_batches``: daily crawl batches upserted into a stored review table by review
+  month; a ledger of merged rows lets a restart skip work, and merging a batch twice
+  changes nothing.
 """
 
 from __future__ import annotations
@@ -17,15 +18,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewscope.functions import labels
 from reviewscope.operators.dedupe import desc_number_key, desc_time_key, keep_first
-from reviewscope.plans.base import DEDUPE_KEY
+from reviewscope.plans.base import DEDUPE_KEY, review_id
 from reviewscope.plans.common import job
-from reviewscope.plans.ingest import harmonize_reviews, inspect_sources, parsed_reviews
+from reviewscope.plans.ingest import harmonize_reviews, inspect_sources, paired_sources, parsed_reviews
+from reviewscope.plans.topics import MIN_CLEAN_CHARS, themed_of
 from reviewscope.sources.sinks import new_output_dir, shared_dir
-from reviewscope.sources.tables import REVIEW_TABLES, path_exists, table_path
+from reviewscope.sources.tables import REVIEW_TABLES, path_exists, read_table, table_path
 
 OUTPUT_COLUMNS = [*DEDUPE_KEY, "crawled_at", "helpful_count"]
 
@@ -111,47 +114,116 @@ def _best_per_key(rows: DataFrame) -> DataFrame:
     return keep_first(rows, DEDUPE_KEY, order)
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
-    """Upsert ``batch`` (parsed review rows) into the table partitioned by review month.
+_MONTHS = "months"
 
-    Only the months the batch touches are read and rewritten.
+
+def merged_reviews(spark: SparkSession, table: str) -> DataFrame | None:
+    """The merged reviews with their month; None before the first merge.
+
+    Each merge writes the months that it touches anew, beside the old ones, and then
+    lists them. A month is read as the last merge that lists it has written it.
+    """
+    if not path_exists(spark, f"{table}/{_MONTHS}"):
+        return None
+    # One row for each month.
+    latest = F.broadcast(_listed(spark, f"{table}/{_MONTHS}").groupBy("review_month").agg(F.max("merge_id").alias("merge_id")))
+    return spark.read.schema(_MERGED).parquet(f"{table}/rows").join(latest, ["review_month", "merge_id"]).drop("merge_id")
+
+
+_MERGED = ("source_key string, item_id bigint, review_date timestamp, review_score double, review_text_clean string, "
+           "crawled_at timestamp, helpful_count bigint, merge_id bigint, review_month string")
+
+
+def _listed(spark: SparkSession, ledger: str) -> DataFrame:
+    return spark.read.option("basePath", ledger).parquet(ledger).withColumn("merge_id", F.col("merge_id").cast("bigint"))
+
+
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
+    """Upsert ``batch`` (parsed review rows) by review; return the number of this merge.
+
+    Only the months that the batch touches are read and written. A merge that stops on
+    the way has listed no month, so it changes nothing, and the next one takes its number.
     """
-    rows = batch.select(*DEDUPE_KEY, "crawled_at",
-                        F.coalesce(F.col("helpful_count"), F.lit(0)).cast("bigint").alias("helpful_count"))
-    rows = rows.withColumn("review_month", F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit("none")))
-    candidates = rows
-    if path_exists(spark, table):
-        touched = rows.select("review_month").distinct()
-        candidates = spark.read.parquet(table).join(touched, "review_month", "left_semi").unionByName(rows)
-    merged = _best_per_key(candidates.drop("review_month")).withColumn(
-        "review_month", F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit("none")))
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("review_month").parquet(table))
+    rows = batch.select(*DEDUPE_KEY, "crawled_at", F.coalesce(F.col("helpful_count"), F.lit(0)).cast("bigint").alias("helpful_count"),
+                        _month("review_date").alias("review_month"))
+    known, merge_id = merged_reviews(spark, table), 1
+    if known is not None:
+        merge_id = 1 + _listed(spark, f"{table}/{_MONTHS}").agg(F.max("merge_id")).first()[0]
+        rows = rows.unionByName(known.join(rows.select("review_month").distinct(), "review_month", "left_semi"))
+    merged = _best_per_key(rows.drop("review_month")).withColumn("review_month", _month("review_date"))
+    written = f"{table}/rows/merge_id={merge_id}"
+    merged.hint("rebalance", "review_month").write.mode("overwrite").partitionBy("review_month").parquet(written)
+    months = spark.read.schema("review_month string").option("basePath", written).parquet(written).distinct()
+    months.write.mode("overwrite").parquet(f"{table}/{_MONTHS}/merge_id={merge_id}")
+    return merge_id
 
 
 def merge_batches(spark: SparkSession, data_dir: str, table: str, days_per_merge: int = 1) -> DataFrame:
     """Merge the crawl-day batches of both review tables in date order; return the table.
 
-    Batch days already in the ledger are skipped, so a restart resumes.
-    ``days_per_merge`` consecutive days are upserted together (the result is
-    the same as one day at a time).
+    A ledger keeps the number and checksum of the rows merged of each crawl day. Days whose
+    rows are all merged are skipped, and one that has got more files since is merged again,
+    which is safe. ``days_per_merge`` days are upserted together, with the same result.
     """
-    from reviewscope.plans.ingest import paired_sources
-    ledger = f"{table}_batches"
     _, reviews = paired_sources(spark, data_dir)
-    parsed = parsed_reviews(reviews).select(*DEDUPE_KEY, "crawled_at", "helpful_count") \
-        .withColumn("batch_day", F.to_date("crawled_at"))
-    shared_dir(spark)
-    parsed = parsed.checkpoint(eager=True)
-    days = [r[0] for r in parsed.select("batch_day").distinct().orderBy("batch_day").collect()]
-    done = {r[0] for r in spark.read.parquet(ledger).collect()} if path_exists(spark, ledger) else set()
-    pending = [d for d in days if d not in done]
-    for i in range(0, len(pending), days_per_merge):
-        chunk = pending[i:i + days_per_merge]
-        merge_batch(spark, table, parsed.where(F.col("batch_day").isin(chunk)).drop("batch_day"))
-        spark.createDataFrame([(d,) for d in chunk], "batch_day date").write.mode("append").parquet(ledger)
-    return spark.read.parquet(table).select(*OUTPUT_COLUMNS)
+    reviews = reviews.withColumn("batch_day", F.to_date("crawled_at"))
+    state = reviews.groupBy("batch_day").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*reviews.columns).cast("decimal(38,0)")).alias("checksum"))
+    if path_exists(spark, f"{table}/batches"):
+        state = state.join(_listed(spark, f"{table}/batches").drop("merge_id"), state.columns, "left_anti")
+    pending = state.orderBy("batch_day").collect()
+    if pending:
+        fresh = new_output_dir(spark, "crawl-days")
+        parsed_reviews(reviews.where(F.col("batch_day").isin([row["batch_day"] for row in pending]))).select(
+            *DEDUPE_KEY, "crawled_at", "helpful_count", "batch_day").hint("rebalance", "batch_day").write.partitionBy("batch_day").parquet(fresh)
+    for first in range(0, len(pending), days_per_merge):
+        days = pending[first:first + days_per_merge]
+        merge_id = merge_batch(spark, table, spark.read.parquet(fresh).where(F.col("batch_day").isin([row["batch_day"] for row in days])))
+        spark.createDataFrame(days, state.schema).coalesce(1).write.mode("overwrite").parquet(f"{table}/batches/merge_id={merge_id}")
+    return merged_reviews(spark, table).select(*OUTPUT_COLUMNS)
+
+
+# ---------------------------------------------------------------- complaint themes
+
+TREND = "theme string, review_day date, review_count bigint, recent_7d_count bigint, recent_7d_growth_rate double, trend_label string, month string"
+
+
+def theme_trend_of(days: DataFrame) -> DataFrame:
+    """Weekly volume and growth for each row of (theme, review_day, review_count)."""
+    day = F.unix_date("review_day")
+    window = lambda first, last: Window.partitionBy("theme").orderBy(day).rangeBetween(first, last)
+    recent, previous = (F.coalesce(F.sum("review_count").over(window(*span)), F.lit(0)) for span in ((-6, 0), (-13, -7)))
+    growth = F.when(F.col("previous") == 0, F.lit(1.0)).otherwise((F.col("recent_7d_count") - F.col("previous")) / F.col("previous"))
+    return days.withColumns({"recent_7d_count": recent, "previous": previous}).select(
+        "theme", "review_day", "review_count", "recent_7d_count", labels.round_even(growth, 4).alias("recent_7d_growth_rate"),
+        labels.growth_label(growth).alias("trend_label"))
+
+
+def update_themes(batch: DataFrame, batch_id: int, table: str, stop_words: DataFrame, theme_terms: DataFrame) -> None:
+    """Store a micro-batch, count the complaints of the months that it touches anew, and
+    renew the trend of those months and the next ones, whose first days look back on them."""
+    append_batch(batch, batch_id, f"{table}/reviews")
+    spark = batch.sparkSession
+    stored = _stored_reviews(spark, f"{table}/reviews")
+    touched = [row[0] for row in stored.where((F.col("batch_id") == batch_id) & F.col("review_date").isNotNull()).select("review_month").distinct().collect()]
+    complaints = first_copies(stored.where(F.col("review_month").isin(touched) & F.col("review_date").isNotNull())).where(
+        labels.is_low_score(F.col("review_score")) & (F.length("review_text_clean") >= MIN_CLEAN_CHARS)).withColumn("review_id", review_id())
+    counts = themed_of(complaints, stop_words, theme_terms).groupBy("theme", F.to_date("review_date").alias("review_day")).agg(F.count("*").alias("review_count"))
+    replace = lambda df, path: (df.withColumn("month", _month("review_day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                                .partitionBy("month").parquet(path))
+    replace(counts, f"{table}/days")
+
+    moved = lambda months, by: {f"{n // 12:04}-{n % 12 + 1:02}" for n in (12 * int(m[:4]) + int(m[5:]) - 1 + by for m in months)}
+    affected = {*touched} | moved(touched, 1)
+    days = spark.read.schema("theme string, review_day date, review_count bigint, month string").parquet(f"{table}/days")
+    trend = theme_trend_of(days.where(F.col("month").isin(*affected, *moved(affected, -1))))
+    replace(trend.where(_month("review_day").isin(*affected)), f"{table}/trend")
+
+
+def run_theme_trend(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> DataFrame:
+    """Bring the trend of complaint themes up to date with the review stream; return it."""
+    stop_words, theme_terms = (read_table(spark, data_dir, name) for name in ("stop_words", "theme_terms"))
+    _run(review_stream(spark, data_dir), lambda batch, batch_id: update_themes(batch, batch_id, table, stop_words, theme_terms), checkpoint)
+    return spark.read.schema(TREND).parquet(f"{table}/trend").drop("month")
 
 
 # ---------------------------------------------------------------- queries
@@ -177,3 +249,10 @@ def incremental_review_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl-day batches upserted in date order into a stored review table (a month of days per merge)."""
     root = new_output_dir(spark, "review_merge")
     return merge_batches(spark, data_dir, f"{root}/reviews", days_per_merge=31)
+
+
+@job
+def stream_theme_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume and weekly growth of each complaint theme, kept current from the review stream."""
+    root = new_output_dir(spark, "stream_theme_trend")
+    return run_theme_trend(spark, data_dir, f"{root}/themes", f"{root}/checkpoint")

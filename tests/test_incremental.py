@@ -52,6 +52,51 @@ def test_replayed_batches_count_once(spark, tmp_path):
     assert sorted((r.review_day.day, r.review_count) for r in spark.read.parquet(days).collect()) == [(5, 1), (6, 1), (7, 1)]
 
 
+def test_late_files_of_a_merged_day_count(spark, tmp_path):
+    data, table = str(tmp_path / "data"), str(tmp_path / "table")
+    _items(spark, data)
+    _write(spark, data, NEW)
+    merged = lambda: {r.review_text_clean: r.crawled_at.day for r in streaming.merge_batches(spark, data, table).collect()}
+    assert merged() == {"fine app": 20, "other": 21}
+    _write(spark, data, [(1, "late file", 9, 20), *OLD])
+    both = {"fine app": 20, "other": 21, "late file": 20, "late row": 3}
+    assert merged() == both == merged()
+    assert {r.review_text_clean: r.crawled_at.day for r in streaming.merge_batches(spark, data, f"{table}-at-once", 31).collect()} == both
+
+
+def test_a_stopped_merge_changes_nothing(spark, tmp_path, monkeypatch):
+    data, table = str(tmp_path / "data"), str(tmp_path / "table")
+    _items(spark, data)
+    _write(spark, data, NEW)
+    streaming.merge_batches(spark, data, table)
+    _write(spark, data, OLD)
+    with monkeypatch.context() as patch:
+        patch.setattr(streaming, "_MONTHS", "months/no/such/place/\0")
+        with pytest.raises(Exception):
+            streaming.merge_batches(spark, data, table)
+    assert streaming.merged_reviews(spark, table).count() == 2
+    assert streaming.merge_batches(spark, data, table).count() == 3
+
+
+def test_theme_trend_follows_late_reviews(spark, tmp_path):
+    data = str(tmp_path / "data")
+    spark.createDataFrame([("fails", "Access", 4)], "term string, theme string, weight bigint").write.parquet(f"{data}/theme_terms.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{data}/stop_words.parquet")
+
+    def write(days, crawl):
+        rows = [(i, f"login fails {i}", 1, day, 0, "1", "en", "us", dt.datetime(2024, 3, crawl)) for i, day in enumerate(days)]
+        spark.createDataFrame(rows, REVIEWS.format(text="review_text")).write.mode("append").parquet(f"{data}/app_reviews.parquet")
+
+    run = lambda name: sorted((str(r.review_day)[5:], *tuple(r)[2:]) for r in streaming.run_theme_trend(
+        spark, data, str(tmp_path / name), str(tmp_path / f"{name}-checkpoint")).collect())
+    write(["2024-01-28", "2024-02-05", "2024-02-05"], 1)
+    first = [("01-28", 1, 1, 1.0, "fast_rise"), ("02-05", 2, 2, 1.0, "fast_rise")]
+    assert run("table") == first == run("table")
+    write(["2024-01-28", "2024-01-30", "2024-01-30", "2024-01-25"], 9)  # the first is a copy
+    later = [("01-25", 1, 1, 1.0, "fast_rise"), ("01-28", 1, 2, 1.0, "fast_rise"), ("01-30", 2, 4, 1.0, "fast_rise"), ("02-05", 2, 4, 1.0, "fast_rise")]
+    assert run("table") == later == run("at once")
+
+
 def test_columns_are_found_by_their_stored_names(spark, tmp_path):
     data = str(tmp_path)
     _write(spark, data, NEW, text="comment")
