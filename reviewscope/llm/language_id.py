@@ -45,7 +45,9 @@ def letters_only(column: pa.Array) -> pa.Array:
 def gram_presence(column: pa.Array):
     """Blocks (first text, matrix): which n-gram buckets each text has, one row a text.
     Texts without letters have none."""
-    for part in slices(letters_only(column)):
+    # A few texts at a time: each step of the cleaning makes a copy.
+    pieces = ((start, part) for start in range(0, len(column), _BLOCK) for part in slices(letters_only(column.slice(start, _BLOCK))))
+    for start, part in pieces:
         for first in range(0, len(part.offsets) - 1, _BLOCK):
             offsets = part.offsets[first:first + _BLOCK + 1]
             data = part.data[offsets[0]:offsets[-1]].astype(np.uint32)
@@ -62,7 +64,7 @@ def gram_presence(column: pa.Array):
                 inside = row[:count] == row[size - 1:]
                 present[row[:count][inside], bucket[inside]] = 1
             present[lengths <= 1] = 0
-            yield part.first + first, present
+            yield start + part.first + first, present
 
 
 @arrow_udf(BinaryType())
@@ -126,7 +128,8 @@ def _rows(packed: pa.Array) -> np.ndarray:
 
 def _unit_rows(packed: np.ndarray) -> np.ndarray:
     present = np.unpackbits(packed, axis=1).astype(np.float32)
-    return present / np.sqrt(present.sum(axis=1, keepdims=True))
+    present /= np.sqrt(present.sum(axis=1, keepdims=True))
+    return present
 
 
 def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
