@@ -5,13 +5,14 @@ each with the number of tags in it. The ratio of text to tags, smoothed over nei
 blocks with a Gaussian, is high in the article and low in menus and link lists; blocks
 above a threshold mark where the content is. The article or main element around most of
 them, or else the smallest part of the page that holds them all, is the article, and all its
-blocks count, short ones too, apart from what its element or class says is something else:
-a menu, an advert, a form, reader comments.
+blocks count, short ones too, apart from menus, adverts, forms and reader comments. These
+are known by their elements and names, unless what they hold says otherwise.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,82 +29,144 @@ SMOOTHING = 1.5
 #: Share of the marked text by which an article or main element is chosen.
 LEAST_SHARE = 0.8
 
+#: Characters for each tag from which on a part reads as prose, whatever it is named.
+PROSE = 40
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that can hold an article.
 _PARTS = frozenset("html body main article section div td".split())
 _BLOCKS = _PARTS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tr th figure figcaption hr address".split())
-_NEVER = frozenset("head title script style noscript template svg math iframe object nav aside footer form button select textarea dialog menu".split())
-_OTHER_ROLE = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|newsletter|subscribe|signup|paywall|popup|modal"
-    r"|comments?|respond|disqus|sidebar|widget|menu|navbar|nav|navigation|breadcrumbs?|pagination|footer|share|social|related|recommended)(?:$|[^a-z])")
-_COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|respond|disqus)(?:$|[^a-z])")
-#: Classes of an article that is itself a comment, unlike has-comments or comments-open.
-_COMMENT_ARTICLE = re.compile(r"(?:^|\s)(?:comment(?![a-z])|(?:comments|respond|disqus)(?:$|\s))")
+#: Elements without text for readers.
+_SILENT = frozenset("head title script style noscript template svg math iframe object button select textarea".split())
+#: Elements beside the article.
+_BESIDE = frozenset("nav aside footer dialog menu".split())
+_OTHER_ROLE = (r"ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|newsletter|subscribe|signup|paywall|popup|modal"
+               r"|comments?|respond|disqus|sidebar|widget|menu|navbar|nav|navigation|breadcrumbs?|pagination|footer|share|social|related|recommended")
+#: Words that often stand beside those in a name, without changing what it says.
+_PLAIN = r"site|page|main|top|bottom|left|right|list|links?|items?|posts?|articles?|box|bar|block|area|section|wrap(?:per)?|container|buttons?|form|text|icons?|\d+"
+_MAYBE_OTHER = re.compile(rf"(?:^|[^a-z])(?:{_OTHER_ROLE})(?:$|[^a-z])")
+_SURELY_OTHER = re.compile(rf"(?:(?:{_PLAIN})[-_]+)*(?:{_OTHER_ROLE})(?:[-_]+(?:{_OTHER_ROLE}|{_PLAIN}))*")
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments?|respond|disqus)(?:[-_]+(?:thread|list|area|section|wrap(?:per)?|container|body|form|\d+))*(?:$|\s)")
+
+
+class _Node:
+    """An open or closed element: what it is, and what it holds with all that is in it."""
+
+    __slots__ = ("beside", "chars", "core", "hidden", "kind", "parent", "silent", "tag", "tags", "within")
+
+    def __init__(self, tag: str, parent: _Node | None, kind: str = "") -> None:
+        self.tag, self.parent, self.kind = tag, parent, kind
+        self.silent = tag in _SILENT or parent is not None and parent.silent
+        #: Whether an article or main element, or one that stands beside them, is around.
+        self.within = tag in ("article", "main") or parent is not None and parent.within
+        self.beside = tag in _BESIDE or parent is not None and parent.beside
+        self.chars = self.tags = self.core = 0
+        self.hidden = False
+
+
+def _kind(tag: str, attrs: list[tuple[str, str | None]], within: bool) -> str:
+    """What the element and its names say that it is: ``comments``, ``other``, or maybe other."""
+    if tag in ("html", "body", "main") or re.fullmatch("h[1-6]", tag):
+        return ""  # Their names speak of the page or of the text below.
+    names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+    if _COMMENTS.search(names):
+        return "comments"
+    if tag == "article":
+        return ""
+    if tag in _BESIDE or not within and (tag == "header" or "header" in names.split()) or any(map(_SURELY_OTHER.fullmatch, names.split())):
+        return "other"
+    return "form" if tag == "form" else "maybe" if _MAYBE_OTHER.search(names) else ""
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, tags in it, numbers of the parts around it)."""
+    """Collects blocks: their pieces of text with the elements that these stand in, the
+    number of tags, and the element around the block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
-        self.text: list[str] = []
-        self.tags = self.parts = 0
-        self.kinds: dict[int, str] = {}
-        #: Open elements: name, number if it is a part, and whether it hides what is in it.
-        self.open: list[tuple[str, int | None, str]] = []
+        self.blocks: list[tuple[list[tuple[str, _Node]], int, _Node]] = []
+        self.pieces: list[tuple[str, _Node]] = []
+        self.tags = 0
+        self.nodes = [_Node("", None)]
+        self.open = [self.nodes[0]]
+        self.number = Counter()
 
     def finish_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((text, self.tags, tuple(number for _, number, _ in self.open if number is not None)))
-        self.text, self.tags = [], 0
-
-    def _hides(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
-        if tag in ("html", "body", "main"):
-            return ""  # Their classes speak of the whole page.
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        inside = any(name in ("article", "main") for name, _, _ in self.open)
-        if (_COMMENT_ARTICLE if tag == "article" else _COMMENTS).search(names):
-            return "comments"
-        if tag in _NEVER or _OTHER_ROLE.search(names) and tag != "article":
-            return "other"
-        return "other" if not inside and (tag == "header" or "header" in names.split()) else ""
+        if self.pieces:
+            self.blocks.append((self.pieces, self.tags, self.open[-1]))
+        self.pieces, self.tags = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _close(self) -> None:
+        self.number[self.open.pop().tag] -= 1
+
+    def _count(self) -> None:
         self.tags += 1
-        if tag in _BLOCKS or tag in _NEVER or tag == "header":
+        self.open[-1].tags += 1
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._count()
+        parts = tag in _BLOCKS or tag in _SILENT or tag in _BESIDE or tag in ("form", "header")
+        if parts:
             self.finish_block()
+        if tag == "br":
+            self.handle_data(" ")
         if tag in _VOID:
             return
         if tag in ("body", "main", "article"):
-            # It can't be in a menu or advert, so that one has only not been closed.
-            while any(hides == "other" for _, _, hides in self.open):
-                self.open.pop()
-        if tag in _PARTS or tag in _NEVER or tag == "header" or attrs:
-            self.parts += 1
-            self.kinds[self.parts] = tag
-            self.open.append((tag, self.parts if tag in _PARTS else None, self._hides(tag, attrs)))
+            # It can't be in a menu, so that one has only not been closed.
+            while self.open[-1].beside or self.open[-1].silent:
+                self._close()
+        if tag == "h1":
+            self.open[-1].core = 1
+        if attrs or parts and tag not in ("p", "li", "tr"):
+            self.open.append(_Node(tag, self.open[-1], _kind(tag, attrs, self.open[-1].within)))
+            self.nodes.append(self.open[-1])
+            self.number[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += 1
+        self._count()
         if tag in _BLOCKS:
             self.finish_block()
+        if tag == "br":
+            self.handle_data(" ")
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
-        if tag in _BLOCKS or tag in _NEVER or tag == "header":
+        self._count()
+        if tag in _BLOCKS or tag in _SILENT or tag in _BESIDE or tag in ("form", "header"):
             self.finish_block()
-        for place in range(len(self.open) - 1, -1, -1):
-            if self.open[place][0] == tag:
-                del self.open[place:]
-                break
-            if self.open[place][1] is not None and tag not in _PARTS:
-                break  # an inline element's end does not close the part around it
+        if not self.number[tag]:
+            return
+        if tag not in _PARTS:
+            # An inline element's end does not close the part around it.
+            place = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag or self.open[i].tag in _PARTS), 0)
+            if self.open[place].tag != tag:
+                return
+        while self.open[-1].tag != tag:
+            self._close()
+        self._close()
 
     def handle_data(self, data: str) -> None:
-        if not any(hides for _, _, hides in self.open):
-            self.text.append(data)
+        if not self.open[-1].silent:
+            self.pieces.append((data, self.open[-1]))
+            self.open[-1].chars += len(data.strip())
+
+    def hide(self) -> None:
+        """Mark the elements that are not part of the article.
+
+        Names only raise a suspicion. What holds half of the page's text, the article or
+        the main heading is a wrapper, and what has much text for its tags is prose.
+        """
+        for node in reversed(self.nodes[1:]):
+            node.parent.chars += node.chars
+            node.parent.tags += node.tags
+            article = node.tag in ("article", "main") and node.kind != "comments"
+            node.parent.core = max(node.parent.core, node.core, node.chars if article else 0)
+        half = self.nodes[0].chars / 2
+        for node in self.nodes[1:]:
+            wraps = node.core >= max(half, 1) or node.kind in ("comments", "maybe", "form") and node.core > 0
+            large = node.kind in ("maybe", "form") and node.chars >= half
+            prose = node.kind == "maybe" and node.chars >= PROSE * node.tags
+            node.hidden = node.parent.hidden or node.kind != "" and not (wraps or large or prose)
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:
@@ -119,24 +182,34 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.finish_block()
-    blocks = parser.blocks
+    parser.hide()
+    found = ((" ".join("".join(data for data, node in pieces if not node.hidden).split()), tags, node) for pieces, tags, node in parser.blocks)
+    blocks = [block for block in found if block[0]]
     if not blocks:
         return ""
     sizes = np.array([len(text) for text, _, _ in blocks], dtype=float)
     ratio = _smoothed(sizes / np.array([max(1, tags) for _, tags, _ in blocks]))
-    marked = ratio >= min(ratio.std(), ratio.max())
-    held: dict[int, float] = {}
-    for (_, _, parts), size in zip(blocks, sizes * marked, strict=True):
-        for part in parts:
-            held[part] = held.get(part, 0.0) + size
-    total = (sizes * marked).sum()
-    # Parts are numbered as they open, so the last one that holds enough is the smallest.
-    smallest = max((part for part, size in held.items() if size >= LEAST_SHARE * total), default=None)
-    around = next((parts[:parts.index(smallest) + 1] for _, _, parts in blocks if smallest in parts), ())
-    chosen = next((part for kind in ("article", "main") for part in around if parser.kinds[part] == kind), None)
+    marked = sizes * (ratio >= min(ratio.std(), ratio.max()))
+    total = marked.sum()
+    held = dict.fromkeys(parser.nodes, 0.0)
+    for (_, _, node), size in zip(blocks, marked, strict=True):
+        held[node] += size
+    for node in reversed(parser.nodes[1:]):
+        held[node.parent] += held[node]
+    # Elements are in the order in which they open, so the last one that holds enough is the smallest.
+    chosen = None
+    part = next((node for node in reversed(parser.nodes) if node.tag in _PARTS and held[node] >= LEAST_SHARE * total), None)
+    while part is not None:
+        if part.tag == "article" or part.tag == "main" and (chosen is None or chosen.tag != "article"):
+            chosen = part
+        part = part.parent
     if chosen is None:
-        chosen = max((part for part, size in held.items() if size >= total), default=None)
-    return "\n".join(text for text, _, parts in blocks if chosen is None or chosen in parts)
+        chosen = next((node for node in reversed(parser.nodes) if node.tag in _PARTS and held[node] >= total), parser.nodes[0])
+    inside = {chosen}
+    for node in parser.nodes[1:]:
+        if node.parent in inside:
+            inside.add(node)
+    return "\n".join(text for text, _, node in blocks if node in inside)
 
 
 def main_text_of(html: Column | str) -> Column:
