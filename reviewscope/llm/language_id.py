@@ -136,7 +136,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
     """Learn the languages of ``labelled`` (text, lang) from a sample of its rows.
 
     The sample takes about ``texts_per_language`` rows of each language, chosen by the
-    hash of the text. It stays on the executors; only ``LANDMARKS`` rows of 4 KB and sums of
+    hash of the text, and copies once. It stays on the executors; only ``LANDMARKS`` rows of 4 KB and sums of
     fixed size come to the driver. Rows without lang or letters teach nothing. Without
     any other row, all texts are ``und``.
     """
@@ -148,11 +148,14 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
     share = F.element_at(F.create_map(*(F.lit(x) for item in shares.items() for x in item)), F.col("lang"))
     draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 20)) / (1 << 20)
     sample = stored(labelled.where(draw < share).select("lang", _packed_presence("text").alias("grams"))
-                    .where(F.col("grams") != F.lit(bytes(BUCKETS // 8))))
+                    .where(F.col("grams") != F.lit(bytes(BUCKETS // 8))).distinct())
     languages = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
     if not languages:
         return nothing
-    chosen = sample.select("grams").orderBy(F.xxhash64("grams"), "grams").limit(LANDMARKS).toArrow()
+    # Every task sends its first rows to the driver, so these are hashes; only the chosen texts follow.
+    place = F.xxhash64("grams")
+    first = [row[0] for row in sample.select(place.alias("place")).distinct().orderBy("place").limit(LANDMARKS).collect()]
+    chosen = sample.where(place <= first[-1]).select("grams").distinct().toArrow().sort_by("grams")
     landmarks = _rows(chosen.column("grams").combine_chunks())
 
     # Equal texts meet in one task and stand in order, so that a run can be repeated exactly.
