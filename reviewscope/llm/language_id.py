@@ -10,7 +10,6 @@ by the batch with one matrix product.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +32,8 @@ UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 500
 
 _BLOCK = 128
-#: Tasks that sum over the sample.
-_SUM_TASKS = 8
+#: Groups in which the sample is summed.
+_SUM_GROUPS = 8
 
 
 def letters_only(column: pa.Array) -> pa.Array:
@@ -108,17 +107,15 @@ def _kernel_sums(landmarks: np.ndarray, languages: list[str]):
     their labels (1 for the own language, -1 for the others)."""
     names = np.array(languages)
 
-    def sums(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, count = np.zeros((len(landmarks), len(landmarks) + len(names))), 0
-        dense = _unit_rows(landmarks)
-        for batch in source:
-            for first in range(0, len(batch), _BLOCK):
-                part = batch.slice(first, _BLOCK)
-                value = (_unit_rows(_rows(part.column(1))) @ dense.T).astype(np.float64)
-                label = np.where(np.array(part.column(0).to_pylist())[:, None] == names, 1.0, -1.0)
-                total += value.T @ np.hstack((value, label))
-                count += len(part)
-        yield pa.RecordBatch.from_arrays([pa.array([count]), pa.array([total.tobytes()], pa.binary())], names=["n", "sums"])
+    def sums(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by([("grams", "ascending"), ("lang", "ascending")])
+        total, dense = np.zeros((len(landmarks), len(landmarks) + len(names))), _unit_rows(landmarks)
+        for first in range(0, len(texts), _BLOCK):
+            part = texts.slice(first, _BLOCK).combine_chunks()
+            value = (_unit_rows(_rows(part["grams"].combine_chunks())) @ dense.T).astype(np.float64)
+            label = np.where(np.array(part["lang"].to_pylist())[:, None] == names, 1.0, -1.0)
+            total += value.T @ np.hstack((value, label))
+        return pa.table({"n": [len(texts)], "sums": pa.array([total.tobytes()], pa.binary())})
     return sums
 
 
@@ -158,9 +155,9 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PER_
     chosen = sample.where(place <= first[-1]).select("grams").distinct().toArrow().sort_by("grams")
     landmarks = _rows(chosen.column("grams").combine_chunks())
 
-    # Equal texts meet in one task and stand in order, so that a run can be repeated exactly.
-    dealt = sample.repartition(_SUM_TASKS, "grams").sortWithinPartitions("grams", "lang")
-    parts = dealt.mapInArrow(_kernel_sums(landmarks, languages), "n long, sums binary").orderBy("n", "sums").collect()
+    # A fixed number of groups in a fixed order: few sums for the driver, and the same in every run.
+    dealt = sample.groupBy(F.pmod(place, F.lit(_SUM_GROUPS)).alias("group"))
+    parts = sorted(dealt.applyInArrow(_kernel_sums(landmarks, languages), "n long, sums binary").collect())
     total = sum(np.frombuffer(part["sums"]).reshape(len(landmarks), -1) for part in parts)
     dense = _unit_rows(landmarks)
     values, vectors = np.linalg.eigh((dense @ dense.T).astype(np.float64))
