@@ -2,19 +2,19 @@
 
 A byte goes when a string of ``length`` bytes that covers it also starts elsewhere:
 where its longest previous factor (the longest earlier match of what starts at a
-position) reaches ``length``. In suffix order, suffixes that share their first
-``length`` bytes are neighbours, and the smallest position among them is the first
-copy. A corpus has no room for one suffix array, so that comparison is made on hashes
-of ``length``-byte prefixes, and only where a repeat is possible:
+position) reaches ``length``. The previous and next smaller positions in a suffix array
+tell that. A corpus has no room for one suffix array, so small ones are built, each over
+all the places that could match one another:
 
 1. Every string of ``length`` bytes contains one *anchor*, the smallest-hashed stretch
    of ``ANCHOR_BYTES`` in it. Equal strings have equal anchors. Consecutive strings
-   with the same anchor make a *run*; there is about one run for 150 bytes of text.
-2. Runs with equal bytes are grouped, with their first place and their number.
+   with the same anchor make a *run*; there is about one run for 75 bytes of text.
+2. Runs with equal bytes are grouped, with their first place and their number: the
+   later ones repeat as a whole, and one run of each kind is enough for the next step.
 3. Where one anchor has runs of different bytes (the borders of a repeated passage),
-   one run of each kind is compared string by string. A few thousand of them fit in a
-   block with all runs of their anchors; the strings of an anchor with more kinds than
-   ``MOST_KINDS`` are compared across the cluster instead.
+   a block takes one run of each kind, for many anchors, and sorts their suffixes. An
+   anchor with more kinds than ``MOST_KINDS`` has its strings compared by their hashes
+   across the cluster instead.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ from pyspark.sql import functions as F
 from .bit_table import may_be_in
 from .hashing import Slice, prefix_hashes, slices, stretch_hashes
 from .store import read_table, stored
+from .suffix_order import earlier_matches
 
 ANCHOR_BYTES = 100
-#: Kinds of runs of one anchor that a block has room for: about 3 MB of text, 100 MB of hashes.
+#: Kinds of runs of one anchor that a block has room for: about 3 MB of text, 200 MB of ranks.
 MOST_KINDS = 4000
 #: Runs in one block of comparisons, about.
 BLOCK_RUNS = 2000
@@ -127,19 +128,22 @@ def _string_batches(length: int):
 def _compare_block(length: int, keep_first: bool):
     """Where the contexts of a block, in order of their places, have strings in common."""
     def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by([(name, "ascending") for name in ("doc_id", "text_key", "start")]) if keep_first else block
-        block = block.combine_chunks()
-        context, place, string = _strings(block.column("bytes").combine_chunks(), length)
-        _, first, number, count = np.unique(string, return_index=True, return_inverse=True, return_counts=True)
-        repeated = count[number] > 1
-        if keep_first:
-            repeated[first] = False
-        # Neighbouring strings make one span.
-        joined = np.concatenate(([False], repeated[1:] & repeated[:-1] & (context[1:] == context[:-1]), [False]))
-        begin, end = np.flatnonzero(repeated & ~joined[:-1]), np.flatnonzero(repeated & ~joined[1:])
-        rows, start = pa.array(context[begin]), block.column("start").to_numpy()[context[begin]]
+        block = block.sort_by([(name, "ascending") for name in ("doc_id", "text_key", "start")]).combine_chunks()
+        contexts = block.column("bytes").to_pylist()
+        ends = np.cumsum([len(context) for context in contexts])
+        data = np.frombuffer(b"".join(contexts), np.uint8)
+        later, earlier = earlier_matches(data, ends, length)
+        repeated = np.zeros(len(data) + 2, dtype=bool)
+        repeated[later + 1] = True
+        if not keep_first:
+            repeated[earlier + 1] = True
+        # Neighbouring strings make one span; no string begins near the end of a context.
+        begin, end = np.flatnonzero(repeated[1:] != repeated[:-1]).reshape(-1, 2).T
+        context = np.searchsorted(ends, begin, side="right")
+        moved = block.column("start").to_numpy()[context] - np.concatenate(([0], ends))[context]
+        rows = pa.array(context)
         return pa.table({"doc_id": block.column("doc_id").take(rows), "text_key": block.column("text_key").take(rows),
-                         "start": start + place[begin], "end": start + place[end] + length})
+                         "start": begin + moved, "end": end + moved + length - 1})
     return compare
 
 
@@ -183,8 +187,9 @@ def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool =
 
     runs = stored(texts.where(F.octet_length("text") >= length).mapInArrow(
         _run_batches(length), f"doc_id {id_type}, text_key long, start long, more long, lead long, anchor long, body long"))
-    again = runs.groupBy("anchor").count().where("count > 1").select("anchor")
-    runs = stored(runs.join(again, "anchor", "left_semi"))
+    # Runs whose anchor is nowhere else need no shuffle; the few that pass all the same do no harm.
+    again = runs.groupBy("anchor").count().where("count > 1")
+    runs = stored(runs.where(may_be_in(again, "anchor", "anchor")))
     kinds = stored(runs.groupBy(*kind).agg(F.min(place).alias("first"), F.count("*").alias("n")))
 
     # The borders: anchors with runs of different bytes.
@@ -208,7 +213,13 @@ def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool =
     single = (strings.join(repeated, "string").where(later)
               .select("doc_id", "text_key", "start", (F.col("start") + length).alias("end")))
 
-    full = (runs.join(kinds.where("n > 1"), kind).where(later)
+    # Runs of a very common kind are spread over all tasks, and meet a copy of its row in each.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = may_be_in(kinds.where(F.col("n") > 4 * tasks), "body", "body")
+    shares = F.when(common, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(F.lit(0)))
+    share = F.when(common, F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.lit(tasks)).cast("int")).otherwise(0)
+    copied = kinds.where("n > 1").withColumn("share", F.explode(shares))
+    full = (runs.withColumn("share", share).join(copied, [*kind, "share"]).where(later)
             .select("doc_id", "text_key", "start", (F.col("start") + F.col("more") + length).alias("end")))
     spans = stored(full.union(borders).union(single).groupBy("doc_id", "text_key")
                    .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))

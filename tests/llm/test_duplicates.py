@@ -90,6 +90,16 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, keep_first, mos
     assert got == _cut(texts, 200, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeated_passages_of_a_very_common_text(spark, keep_first):
+    copies = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 10
+    common = " ".join(_words(60, 8))
+    texts = [common] * copies + [f"{common} and more", f"{' '.join(_words(40, 9))} {common}"]
+    rows = spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], SCHEMA)
+    got = sorted((r.doc_id, bytes(r.kept)) for r in passages.without_repeats(rows, 200, keep_first).collect())
+    assert got == _cut(texts, 200, keep_first)
+
+
 QUESTION = "A train leaves the old station with 40 passengers. After 3 hours it has gone 120 km and passed 2 towns. How fast was it on the way?"
 
 
