@@ -12,7 +12,7 @@ Alternating non-negative least squares with HALS inner solvers
   recomputes its cached blocks from the (checkpointed) input.
 
 Stops when the relative loss decrease falls below ``tol`` or after
-``max_iter`` passes. The initial H is seeded random, scaled like X.
+``max_iter`` passes. W and H start from the main directions of X, or at random.
 """
 
 from __future__ import annotations
@@ -26,12 +26,16 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from reviewscope.operators.directions import StartFactors, start_factors
+
 # Tasks run this module's functions; ship their code with the task so executors
 # need only numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 4096
 INNER_SWEEPS = 20
+#: The start needs no exact directions.
+START_TOL = 0.01
 
 
 @dataclass
@@ -62,24 +66,24 @@ def _blocks(rows, n_features):
         yield pack()
 
 
-def solve_w(indptr, indices, data, H, gram):
-    """Rows of W >= 0 minimising ||X_b - W H||^2 for one CSR block (HALS sweeps)."""
+def solve_w(indptr, indices, data, H, gram, start=None):
+    """Rows of W >= 0 minimising ||X_b - W H||^2 for one CSR block (HALS sweeps), from ``start`` if given."""
     b, k = len(indptr) - 1, H.shape[0]
     rows = np.repeat(np.arange(b), np.diff(indptr))
     xht = np.empty((b, k))
     for j in range(k):
         xht[:, j] = np.bincount(rows, weights=data * H[j, indices], minlength=b)
     diag = np.maximum(np.diag(gram), 1e-12)
-    w = np.maximum(xht / diag, 0.0)
+    w = np.maximum(xht / diag, 0.0) if start is None else start
     for _ in range(INNER_SWEEPS):
         for j in range(k):
             w[:, j] = np.maximum(0.0, w[:, j] + (xht[:, j] - w @ gram[:, j]) / diag[j])
     return w, xht, rows
 
 
-def _pass_stats(block, H, gram, n_features):
+def _pass_stats(block, H, gram, n_features, start=None):
     indptr, indices, data = block
-    w, xht, rows = solve_w(indptr, indices, data, H, gram)
+    w, xht, rows = solve_w(indptr, indices, data, H, gram, start.rows(block) if start else None)
     k = H.shape[0]
     wtx = np.empty((k, n_features))
     for j in range(k):
@@ -103,27 +107,49 @@ def _update_h(H, wtw, wtx, sweeps=INNER_SWEEPS):
     return H
 
 
+def _packed(docs: DataFrame, idx_col: str, weight_col: str, n_features: int):
+    return (docs.select(idx_col, weight_col).rdd
+            .mapPartitions(lambda rows: _blocks(rows, n_features))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def start_of(docs: DataFrame, idx_col: str, weight_col: str, n_features: int, k: int, n_rows: int, seed: int = 42) -> StartFactors:
+    """The start factors of ``docs`` from exact directions; ``n_rows`` also counts rows without a weight."""
+    blocks = _packed(docs, idx_col, weight_col, n_features)
+    try:
+        return start_factors(blocks, n_rows, n_features, k, seed)
+    finally:
+        blocks.unpersist()
+
+
 def fit(docs: DataFrame, idx_col: str, weight_col: str, n_features: int, k: int,
-        seed: int = 42, max_iter: int = 400, tol: float = 1e-4) -> NMFModel:
-    """Factorise the sparse rows of ``docs`` (index and weight arrays) into k themes."""
+        seed: int = 42, max_iter: int = 400, tol: float = 1e-4, random_start: bool = False) -> NMFModel:
+    """Factorise the sparse rows of ``docs`` (index and weight arrays) into k themes.
+
+    From the main directions, there are at most as many themes as the rank of the rows.
+    """
     spark = docs.sparkSession
     sc = spark.sparkContext
-    blocks = (docs.select(idx_col, weight_col).rdd
-              .mapPartitions(lambda rows: _blocks(rows, n_features))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    blocks = _packed(docs, idx_col, weight_col, n_features)
     try:
         total, n_rows = blocks.map(lambda b: (float(b[2].sum()), len(b[0]) - 1)).fold(
             (0.0, 0), lambda a, c: (a[0] + c[0], a[1] + c[1]))
-        rng = np.random.RandomState(seed)
-        mean = total / max(n_rows * n_features, 1)
-        H = np.sqrt(max(mean, 1e-12) / k) * np.abs(rng.standard_normal((k, n_features)))
+        start = None
+        if random_start or total == 0:
+            rng = np.random.RandomState(seed)
+            mean = total / max(n_rows * n_features, 1)
+            H = np.sqrt(max(mean, 1e-12) / k) * np.abs(rng.standard_normal((k, n_features)))
+        else:
+            start = start_factors(blocks, n_rows, n_features, k, seed, START_TOL)
+            H = start.components
+            k = len(H)
         prev, loss, it = None, float("nan"), 0
         for it in range(1, max_iter + 1):
             gram = H @ H.T
-            bc = sc.broadcast((H, gram))
+            bc = sc.broadcast((H, gram, start if it == 1 else None))
             zero = (np.zeros((k, n_features)), np.zeros((k, k)), 0.0)
             wtx, wtw, loss = blocks.map(
-                lambda b: _pass_stats(b, bc.value[0], bc.value[1], n_features)).treeAggregate(
+                lambda b: _pass_stats(b, bc.value[0], bc.value[1], n_features, bc.value[2])).treeAggregate(
                 zero, _add, _add, depth=2)
             bc.destroy()
             H = _update_h(H, wtw, wtx)

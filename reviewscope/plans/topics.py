@@ -170,6 +170,19 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def weighted_candidates(base: DataFrame, stop_words: DataFrame):
+    """(Candidates of ``base``; their TF-IDF rows as review_id, idx, w; the vocabulary).
+
+    The rows and the vocabulary are kept in the shared folder, as every pass reads them.
+    """
+    cands = candidates_of(base).select(*CANDIDATE_COLUMNS, "review_text", "review_id")
+    vecs, vocab = tfidf_of(cands.select("review_id", "review_text_clean"), stop_words)
+    vocab = _checkpointed(vocab)
+    vecs = vecs.select("review_id", F.transform("vec", lambda e: e["idx"]).alias("idx"),
+                       F.transform("vec", lambda e: e["weight"]).alias("w"))
+    return cands, _checkpointed(vecs), vocab
+
+
 def discover(spark: SparkSession, base: DataFrame, stop_words: DataFrame, seed: int = NMF_SEED,
              max_iter: int = NMF_MAX_ITER):
     """Run TF-IDF + NMF over the candidates of ``base``.
@@ -178,12 +191,7 @@ def discover(spark: SparkSession, base: DataFrame, stop_words: DataFrame, seed:
     topic_id and topic_strength; the assigned rows are checkpointed to the
     shared folder so later aggregations do not re-run the model.
     """
-    cands = candidates_of(base).select(*CANDIDATE_COLUMNS, "review_text", "review_id")
-    vecs, vocab = tfidf_of(cands.select("review_id", "review_text_clean"), stop_words)
-    vocab = _checkpointed(vocab)
-    vecs = vecs.select("review_id", F.transform("vec", lambda e: e["idx"]).alias("idx"),
-                       F.transform("vec", lambda e: e["weight"]).alias("w"))
-    vecs = _checkpointed(vecs)
+    cands, vecs, vocab = weighted_candidates(base, stop_words)
     n = cands.count()
     n_terms = vocab.count()
     model = None
@@ -296,6 +304,22 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic_id", "term", "weight", F.lit(model.n_iter).alias("n_iter"), F.lit(model.loss).alias("loss"))
 
 
+@job
+def topic_start_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main directions of the candidates, as the term weights that the factorisation starts from."""
+    cands, vecs, vocab = weighted_candidates(load_base(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    n, n_terms = cands.count(), vocab.count()
+    weights, sizes = [], []
+    if n_terms and not vecs.isEmpty():
+        start = nmf.start_of(vecs, "idx", "w", n_terms, min(topic_count_for(n), n_terms), n_rows=n, seed=NMF_SEED)
+        weights, sizes = list(enumerate(start.components.T.tolist())), start.singular_values.tolist()
+    # One row per vocabulary term, of which there are at most a few thousand.
+    weights = spark.createDataFrame(weights, "idx int, weights array<double>")
+    return (vocab.join(weights, "idx").select("term", F.posexplode("weights").alias("place", "weight"))
+            .select((F.col("place") + 1).alias("component"), "term",
+                    F.get(F.lit(sizes).cast("array<double>"), "place").alias("singular_value"), "weight"))
+
+
 @job
 def topic_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate review with its strongest theme and that strength (null theme: no known term)."""

@@ -170,3 +170,58 @@ def test_nmf_recovers_planted_topics(spark):
     assert all(len(s) == 1 for s in mapping.values())
     assert len({next(iter(s)) for s in mapping.values()}) == k
     assert model.loss < 1e-3 * sum(sum(x * x for x in r[2]) for r in rows)
+
+
+def _sparse_rows(spark, x):
+    rows = [([int(j) for j in np.flatnonzero(row)], [float(value) for value in row[row > 0]]) for row in x]
+    return spark.createDataFrame(rows, "idx array<int>, w array<double>").repartition(3)
+
+
+def _themes_with_noise(n, v, k, seed):
+    """Rows that mix k overlapping themes, with some noise; some rows are empty."""
+    rng = np.random.RandomState(seed)
+    themes = np.where(rng.rand(k, v) < 0.25, rng.rand(k, v), 0) * np.linspace(2, 1, k)[:, None]
+    x = np.where(rng.rand(n, k) < 0.3, rng.rand(n, k), 0) @ themes + np.where(rng.rand(n, v) < 0.02, rng.rand(n, v), 0)
+    x[::50] = 0
+    return x
+
+
+def test_start_factors_match_dense_decomposition(spark):
+    x, k = _themes_with_noise(400, 60, 5, 1), 5
+    start = nmf.start_of(_sparse_rows(spark, x), "idx", "w", 60, k, n_rows=400)
+    u, s, vt = np.linalg.svd(x, full_matrices=False)
+    assert np.allclose(start.singular_values, s[:k], rtol=1e-6)
+    for j in range(k):
+        pairs = [(np.abs(u[:, j]), np.abs(vt[j]))] if j == 0 else [(np.maximum(sign * u[:, j], 0), np.maximum(sign * vt[j], 0)) for sign in (1, -1)]
+        a, b = max(pairs, key=lambda pair: np.linalg.norm(pair[0]) * np.linalg.norm(pair[1]))
+        size = np.sqrt(s[j] * np.linalg.norm(a) * np.linalg.norm(b))
+        weight = size * b / np.linalg.norm(b)
+        assert np.allclose(start.components[j], np.where(weight > 0, weight, x.mean()), atol=1e-4)
+        block = (np.arange(401) * 60, np.tile(np.arange(60), 400), x.ravel())
+        share = size * a / np.linalg.norm(a)
+        assert np.allclose(start.rows(block)[:, j][share > 1e-3], share[share > 1e-3], atol=1e-4)
+
+
+def test_start_factors_of_low_rank(spark):
+    x = np.outer(np.arange(1, 9), [1.0, 2.0, 0.0, 3.0])
+    start = nmf.start_of(_sparse_rows(spark, x), "idx", "w", 4, 3, n_rows=8)
+    assert np.allclose(start.singular_values, [np.linalg.norm(x)])
+    assert len(nmf.fit(_sparse_rows(spark, x), "idx", "w", 4, 3).components) == 1
+
+
+def _planted_texts(n, v, k, seed):
+    """Unit rows of 20 words each, most of them from one of k themes."""
+    rng = np.random.RandomState(seed)
+    chances = rng.dirichlet(np.full(v, 0.05), k)[rng.randint(k, size=n)] * 0.85 + 0.15 / v
+    x = np.stack([rng.multinomial(20, chance) for chance in chances]).astype(float)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def test_directions_need_fewer_passes_than_a_random_start(spark):
+    passes = np.zeros(2)
+    for seed in range(4):
+        rows = _sparse_rows(spark, _planted_texts(2000, 200, 8, seed)).cache()
+        informed, drawn = (nmf.fit(rows, "idx", "w", 200, 8, seed=1, random_start=start) for start in (False, True))
+        assert informed.loss <= 1.001 * drawn.loss
+        passes += informed.n_iter, drawn.n_iter
+    assert passes[0] < passes[1]
