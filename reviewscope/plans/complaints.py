@@ -60,6 +60,28 @@ def explain_drops_of(base: DataFrame, stop_words: DataFrame, theme_terms: DataFr
         share("previous").alias("previous_share"), (share("recent") - share("previous")).alias("share_change"))
 
 
+def rival_gaps_of(base: DataFrame, stop_words: DataFrame, theme_terms: DataFrame) -> DataFrame:
+    """Per title and complaint theme: its complaints, and those of all other titles of its
+    category together, as numbers and as shares of all their reviews.
+
+    A title has a row for each theme that anyone in its category complains about. Rivals'
+    numbers are the category's less the title's own, so that titles never meet in pairs.
+    """
+    sizes = materialize(base.groupBy(*agg.TITLE).agg(F.count("*").alias("review_count")))
+    rivals = sizes.groupBy(*agg.CATEGORY).agg(F.sum("review_count").alias("all_reviews"), F.count("*").alias("titles")).where("titles > 1")
+    complaints = materialize(candidates_of(base).select("review_id", *agg.TITLE, "review_text_clean"))
+    own = materialize(themed_of(complaints, stop_words, theme_terms).groupBy(*agg.TITLE, "theme").agg(F.count("*").alias("complaints")))
+    themes = own.groupBy(*agg.CATEGORY, "theme").agg(F.sum("complaints").alias("all_complaints"))
+    rows = (sizes.join(rivals, agg.CATEGORY).join(themes, agg.CATEGORY).join(own, [*agg.TITLE, "theme"], "left")
+            .withColumn("complaints", F.coalesce("complaints", F.lit(0)))
+            .withColumns({"rival_review_count": F.col("all_reviews") - F.col("review_count"),
+                          "rival_complaints": F.col("all_complaints") - F.col("complaints")})
+            .withColumns({"share": F.col("complaints") / F.col("review_count"),
+                          "rival_share": F.col("rival_complaints") / F.col("rival_review_count")}))
+    return rows.select(*agg.TITLE, "theme", "review_count", "rival_review_count", "complaints", "rival_complaints", "share", "rival_share",
+                       (F.col("share") - F.col("rival_share")).alias("share_gap"))
+
+
 def theme_index_of(themes: DataFrame, options: DataFrame) -> DataFrame:
     """Per option (kind, value) the themes whose categories or titles contain it, case ignored,
     in order of priority. Kind ``all`` holds every theme, as when nothing is picked.
@@ -96,6 +118,12 @@ def explain_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_drops_of(load_base(spark, data_dir), read_table(spark, data_dir, "stop_words"), read_table(spark, data_dir, "theme_terms"))
 
 
+@job
+def rival_theme_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which complaint themes each title suffers from more, or less, than its rivals."""
+    return rival_gaps_of(load_base(spark, data_dir), read_table(spark, data_dir, "stop_words"), read_table(spark, data_dir, "theme_terms"))
+
+
 @job
 def dashboard_theme_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes to show for every category and title that a user can pick."""
