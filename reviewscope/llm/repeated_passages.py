@@ -51,10 +51,10 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchored_runs(part: Slice, length: int) -> tuple[np.ndarray, ...]:
     """The runs of a slice: text number, first string's start, number of strings less
-    one, distance to the anchor, hash of the anchor and hash of all bytes."""
+    one, hash of the anchor and hash of all bytes."""
     size = len(part.data)
     if size < length:
-        return tuple(np.empty(0, dtype) for dtype in (np.int64,) * 4 + (np.uint64,) * 2)
+        return tuple(np.empty(0, dtype) for dtype in (np.int64,) * 3 + (np.uint64,) * 2)
     sums = prefix_hashes(part.data)
     starts = np.arange(size - ANCHOR_BYTES + 1, dtype=np.int64)
     stretches = stretch_hashes(sums, starts, starts + ANCHOR_BYTES)
@@ -69,7 +69,7 @@ def anchored_runs(part: Slice, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(inside[1:-1] & (~inside[:-2] | turn[:-1]))
     last = np.flatnonzero(inside[1:-1] & (~inside[2:] | turn[1:]))
     text = np.searchsorted(part.offsets, first, side="right") - 1
-    return (text, first - part.offsets[text], last - first, anchor[first] - first, stretches[anchor[first]],
+    return (text, first - part.offsets[text], last - first, stretches[anchor[first]],
             stretch_hashes(sums, first, last + length))
 
 
@@ -82,7 +82,7 @@ def _run_batches(length: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, numbers),
                      pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64))],
-                    names=["doc_id", "text_key", "start", "more", "lead", "anchor", "body"])
+                    names=["doc_id", "text_key", "start", "more", "anchor", "body"])
     return run
 
 
@@ -183,14 +183,14 @@ def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool =
     id_type = dict(texts.dtypes)["doc_id"]
     place = F.struct("doc_id", "text_key", "start")
     same_row = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
-    kind = ["anchor", "lead", "more", "body"]
+    kind = ["anchor", "body"]
 
     runs = stored(texts.where(F.octet_length("text") >= length).mapInArrow(
-        _run_batches(length), f"doc_id {id_type}, text_key long, start long, more long, lead long, anchor long, body long"))
+        _run_batches(length), f"doc_id {id_type}, text_key long, start long, more long, anchor long, body long"))
     # Runs whose anchor is nowhere else need no shuffle; the few that pass all the same do no harm.
     again = runs.groupBy("anchor").count().where("count > 1")
     runs = stored(runs.where(may_be_in(again, "anchor", "anchor")))
-    kinds = stored(runs.groupBy(*kind).agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    kinds = stored(runs.groupBy(*kind).agg(F.min(place).alias("first"), F.first("more").alias("more"), F.count("*").alias("n")))
 
     # The borders: anchors with runs of different bytes.
     mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"))
@@ -213,12 +213,12 @@ def without_repeats(documents: DataFrame, length: int = 400, keep_first: bool =
     single = (strings.join(repeated, "string").where(later)
               .select("doc_id", "text_key", "start", (F.col("start") + length).alias("end")))
 
-    # Runs of a very common kind are spread over all tasks, and meet a copy of its row in each.
+    # A kind with more runs than a task's fair share is spread over all tasks, with a copy of its row in each.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    common = may_be_in(kinds.where(F.col("n") > 4 * tasks), "body", "body")
+    common = may_be_in(kinds.where(F.col("n") > max(4 * tasks, runs.count() // tasks)), "body", "body")
     shares = F.when(common, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(F.lit(0)))
     share = F.when(common, F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.lit(tasks)).cast("int")).otherwise(0)
-    copied = kinds.where("n > 1").withColumn("share", F.explode(shares))
+    copied = kinds.where("n > 1").select(*kind, "first", F.explode(shares).alias("share"))
     full = (runs.withColumn("share", share).join(copied, [*kind, "share"]).where(later)
             .select("doc_id", "text_key", "start", (F.col("start") + F.col("more") + length).alias("end")))
     spans = stored(full.union(borders).union(single).groupBy("doc_id", "text_key")
