@@ -12,6 +12,7 @@ input and survives lost executors.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,8 @@ BASE_COLUMNS = [
 # Further columns kept in the stored table for the aggregate jobs.
 EXTRA_COLUMNS = ["review_text_length", "review_word_count", "is_empty_review", "version",
                  "downloads", "crawled_at", "copies"]
+# Where a review comes from, in lower case; null if unknown.
+MARKET_COLUMNS = ["country", "language"]
 
 
 def max_reasonable_length(parsed: DataFrame) -> Column:
@@ -59,11 +62,13 @@ def abnormal_flag(threshold: Column) -> Column:
             | (F.col("review_text_length") > threshold))
 
 
-def dedupe(parsed: DataFrame) -> DataFrame:
-    """One row per review key: latest crawl, then more helpful votes, then smaller text."""
+def dedupe(parsed: DataFrame, then_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """One row per review key: latest crawl, then more helpful votes, then smaller text,
+    then the smaller value of each column in ``then_by``."""
     order = [desc_time_key(F.col("crawled_at")),
              desc_number_key(F.coalesce(F.col("helpful_count"), F.lit(0))),
-             asc_key(F.col("review_text"))]
+             asc_key(F.col("review_text")),
+             *(asc_key(F.col(name)) for name in then_by)]
     return keep_first(parsed, DEDUPE_KEY, order, count_col="copies")
 
 
@@ -79,12 +84,16 @@ def review_id() -> Column:
                        F.substring(F.md5(key), 1, 16))
 
 
-def analysis_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lazy plan of the full base (published columns plus the extra ones)."""
+def analysis_base(spark: SparkSession, data_dir: str, crawled_before: dt.date | None = None) -> DataFrame:
+    """Lazy plan of the full base (published columns plus the extra ones), or of the base as
+    it was when only the reviews crawled before a day (UTC) were known."""
     items, reviews = paired_sources(spark, data_dir)
+    if crawled_before is not None:
+        reviews = reviews.where(F.col("crawled_at") < F.lit(crawled_before).cast("timestamp"))
     parsed = parsed_reviews(reviews)
     threshold = max_reasonable_length(parsed)
-    unique = dedupe(parsed.drop("raw_score", "raw_date", "language", "country"))
+    markets = {name: F.nullif(F.lower(F.trim(name)), F.lit("")) for name in MARKET_COLUMNS}
+    unique = dedupe(parsed.drop("raw_score", "raw_date").withColumns(markets), MARKET_COLUMNS)
     dim = item_dimension(items)
     joined = join_items(unique, dim, ["title", "primary_category", "downloads"])
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
@@ -104,7 +113,7 @@ def analysis_base(spark: SparkSession, data_dir: str) -> DataFrame:
            .withColumn("is_abnormal_text", abnormal_flag(threshold))
            .withColumn("review_month", periods.month_label(F.col("review_date")))
            .withColumn("review_id", review_id()))
-    return out.select(*BASE_COLUMNS, *EXTRA_COLUMNS)
+    return out.select(*BASE_COLUMNS, *EXTRA_COLUMNS, *MARKET_COLUMNS)
 
 
 def new_base_location(spark: SparkSession, data_dir: str) -> str:

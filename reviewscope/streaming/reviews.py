@@ -8,6 +8,7 @@
   those reviews and replaced. Counts are never added up, so a stop between two writes or a
   replay leaves nothing counted twice.
 * ``run_theme_trend``: the same for complaint themes, with weekly windows over their days.
+* ``run_rating_alerts``: the same for items whose rating falls, by the day of the crawl.
 * ``merge_batches``: daily crawl batches upserted into a stored review table by review
   month; a ledger of merged rows lets a restart skip work, and merging a batch twice
   changes nothing.
@@ -226,6 +227,67 @@ def run_theme_trend(spark: SparkSession, data_dir: str, table: str, checkpoint:
     return spark.read.schema(TREND).parquet(f"{table}/trend").drop("month")
 
 
+# ---------------------------------------------------------------- rating alerts
+
+#: Days of the recent window, and of the one before it.
+ALERT_DAYS = 30
+#: An alert needs so many reviews in one of the windows, and such a fall in stars.
+ALERT_REVIEWS = 25
+ALERT_DROP = 0.5
+_ITEM = ["source_key", "item_id"]
+
+
+def rating_alerts_of(days: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which an item is in alarm: opened_on, closed_on, largest_drop.
+
+    ``days`` has the reviews, scored reviews and sum of scores (decimal) of each item and
+    crawl day, in one or more rows. An alert that lasts to the latest of all days is open.
+    """
+    sums = ("reviews", "scored", "score")
+    # Reviews enter the recent window on their day, move to the previous one and leave it;
+    # between such days nothing changes, so no row is needed for them.
+    step = lambda after, recent, previous: F.struct(
+        F.date_add("crawl_day", after).alias("day"), *((F.col(name) * recent).alias(f"recent_{name}") for name in sums),
+        *((F.col(name) * previous).alias(f"previous_{name}") for name in sums))
+    columns = [f"{window}_{name}" for window in ("recent", "previous") for name in sums]
+    steps = (days.select(*_ITEM, F.explode(F.array(step(0, 1, 0), step(ALERT_DAYS, -1, 1), step(2 * ALERT_DAYS, 0, -1))).alias("step"))
+             .select(*_ITEM, "step.*").where(F.col("day") <= days.agg(F.max("crawl_day")).scalar())
+             .groupBy(*_ITEM, "day").agg(*(F.sum(name).alias(name) for name in columns)))
+    in_order = Window.partitionBy(*_ITEM).orderBy("day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    average = lambda window: F.try_divide(F.col(f"{window}_score").cast("double"), F.col(f"{window}_scored"))
+    spans = (steps.select(*_ITEM, "day", F.lead("day").over(in_order).alias("next_day"), *(F.sum(name).over(so_far).alias(name) for name in columns))
+             .withColumn("drop", labels.round_even(average("previous") - average("recent"), 4)))
+    many = F.greatest("recent_reviews", "previous_reviews") >= ALERT_REVIEWS
+    spans = spans.withColumn("alarm", F.coalesce(many & (F.col("drop") >= ALERT_DROP), F.lit(False)))
+    return (spans.withColumn("quiet_before", F.count_if(~F.col("alarm")).over(so_far)).where("alarm")
+            .groupBy(*_ITEM, "quiet_before").agg(F.min("day").alias("opened_on"), F.max_by("next_day", "day").alias("closed_on"), F.max("drop").alias("largest_drop"))
+            .drop("quiet_before"))
+
+
+def update_alerts(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Store a micro-batch, sum the posting months that it touches anew by item and crawl day,
+    and write the alerts that follow from all sums as the version of this batch."""
+    append_batch(batch, batch_id, f"{table}/reviews")
+    spark = batch.sparkSession
+    stored = _stored_reviews(spark, f"{table}/reviews")
+    touched = stored.where(F.col("batch_id") == batch_id).select("review_month").distinct()
+    sums = (first_copies(stored.join(touched, "review_month", "left_semi")).where("crawled_at is not null")
+            .groupBy(*_ITEM, F.to_date("crawled_at").alias("crawl_day"), _month("review_date").alias("month"))
+            .agg(F.count("*").alias("reviews"), F.count("review_score").alias("scored"),
+                 F.coalesce(F.sum(F.col("review_score").cast("decimal(18,9)")), F.lit(0)).cast("decimal(24,9)").alias("score")))
+    sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{table}/days")
+    days = spark.read.schema(sums.schema).parquet(f"{table}/days")
+    rating_alerts_of(days).write.mode("overwrite").parquet(f"{table}/alerts/batch_id={batch_id}")
+
+
+def run_rating_alerts(spark: SparkSession, data_dir: str, table: str, checkpoint: str) -> DataFrame:
+    """Bring the alerts up to date with the review stream; return them."""
+    _run(review_stream(spark, data_dir), lambda batch, batch_id: update_alerts(batch, batch_id, table), checkpoint)
+    versions = spark.read.schema("source_key string, item_id bigint, opened_on date, closed_on date, largest_drop double, batch_id bigint").parquet(f"{table}/alerts")
+    return versions.where(F.col("batch_id") == _stored_reviews(spark, f"{table}/reviews").agg(F.max("batch_id")).scalar()).drop("batch_id")
+
+
 # ---------------------------------------------------------------- queries
 
 @job
@@ -256,3 +318,10 @@ def stream_theme_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume and weekly growth of each complaint theme, kept current from the review stream."""
     root = new_output_dir(spark, "stream_theme_trend")
     return run_theme_trend(spark, data_dir, f"{root}/themes", f"{root}/checkpoint")
+
+
+@job
+def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose rating fell by half a star within a month, with the days on which that began and ended."""
+    root = new_output_dir(spark, "stream_rating_alerts")
+    return run_rating_alerts(spark, data_dir, f"{root}/table", f"{root}/checkpoint")
