@@ -14,7 +14,9 @@ regrouping is combined map-side and the shuffle carries one row per document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.operators.ngrams import term_stats
@@ -33,11 +35,26 @@ def vocabulary(docs: DataFrame, terms_col: str, n_docs, min_df_floor: int, min_d
     return kept.select(F.col("idx").cast("int"), "term", "doc_freq", idf.alias("idf"))
 
 
-def term_frequencies(terms_col: str):
-    """ARRAY<STRUCT<term, tf>> of a row's distinct terms with their counts."""
-    terms = F.col(terms_col)
-    return F.transform(F.array_distinct(terms),
-                       lambda t: F.struct(t.alias("term"), F.size(F.filter(terms, lambda x: x == t)).alias("tf")))
+def term_frequencies(terms_col: str) -> Column:
+    """ARRAY<STRUCT<term, tf>> of a row's distinct terms with their counts.
+
+    Sorted, equal terms are neighbours, and a term's count is the distance from its first
+    place to that of the next one.
+    """
+    def counted(terms: Column, firsts: Column) -> Column:
+        return F.transform(firsts, lambda first, i: F.struct(
+            F.get(terms, first).alias("term"), (F.coalesce(F.get(firsts, i + 1), F.size(terms)) - first).alias("tf")))
+
+    def firsts_of(terms: Column) -> Column:
+        places = F.transform(terms, lambda term, i: F.when((i == 0) | (term != F.get(terms, i - 1)), i))
+        return F.filter(places, lambda place: place.isNotNull())
+
+    return _once(F.sort_array(terms_col), lambda terms: _once(firsts_of(terms), lambda firsts: counted(terms, firsts)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, not again for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def tfidf_vectors(docs: DataFrame, doc_id: str, terms_col: str, vocab: DataFrame,

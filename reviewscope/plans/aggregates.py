@@ -248,9 +248,8 @@ def bucket_keywords_of(base: DataFrame, stop_words: DataFrame) -> DataFrame:
 def title_rating_zscore_of(base: DataFrame) -> DataFrame:
     agg = base.where(F.col("review_score").isNotNull()).groupBy(*TITLE).agg(
         _avg_score().alias("average_rating"))
-    w = Window.partitionBy()
-    sd = F.stddev_pop("average_rating").over(w)
-    z = F.when(sd == 0, F.lit(0.0)).otherwise((F.col("average_rating") - F.avg("average_rating").over(w)) / sd)
+    overall = agg.agg(F.struct(F.avg("average_rating").alias("mean"), F.stddev_pop("average_rating").alias("deviation"))).scalar()
+    z = F.try_divide(F.col("average_rating") - overall["mean"], overall["deviation"])
     return agg.withColumn("rating_zscore", F.coalesce(z, F.lit(0.0)))
 
 

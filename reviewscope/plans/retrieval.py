@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reviewscope.functions import text as text_fn
 from reviewscope.functions.parse import strip_edges
 from reviewscope.operators.char_ngrams import retrieve
+from reviewscope.operators.numbering import numbered
 from reviewscope.plans import aggregates as agg
 from reviewscope.plans.common import job, materialize
 from reviewscope.plans.digest import context_tables, context_of, digest_of
@@ -74,9 +75,11 @@ def _meta(df: DataFrame) -> Column:
                              F.array(*[F.col(c).cast("string") for c in df.columns]))
 
 
-def _render(df: DataFrame, source: str, order: list[Column], n: int | None = None) -> DataFrame:
-    ranked = df.withColumn("_row", F.row_number().over(Window.orderBy(*order)))
-    ranked = ranked if n is None else ranked.where(F.col("_row") <= n)
+def _render(df: DataFrame, source: str, order: list[Column], n: int | None = None, by_title: bool = False) -> DataFrame:
+    """The rows of a result table (its first ``n``) as passages. Tables with a row for each
+    title may be large and are numbered in ranges."""
+    rows = df if n is None else df.orderBy(*order).limit(n)
+    ranked = numbered(rows, order, "_row") if by_title else rows.withColumn("_row", F.row_number().over(Window.orderBy(*order)))
     body = df.columns
     view = ranked.select(*body, "_row")
     return view.select(F.lit(source).alias("source"), F.col("_row").cast("int").alias("row_no"),
@@ -103,15 +106,15 @@ def corpus_of(t: dict[str, DataFrame]) -> DataFrame:
     parts = [
         _render(t["themes"], "themes", [F.desc("priority_score"), F.desc("review_count"), F.asc("topic_id")]),
         _render(t["rating_drops"], "recent_rating_drop",
-                [F.desc("rating_drop"), F.desc("recent_review_count"), F.asc("title")]),
+                [F.desc("rating_drop"), F.desc("recent_review_count"), F.asc("title")], by_title=True),
         _render(t["categories"], "category_summary", [F.desc("review_count"), F.asc("primary_category")]),
-        _render(t["titles"], "title_summary", [F.desc("review_count"), F.asc("title")]),
+        _render(t["titles"], "title_summary", [F.desc("review_count"), F.asc("title")], by_title=True),
         _render(t["keywords"], "low_score_keywords", [F.asc("rank")]),
         _render(t["sentiment"], "sentiment_distribution", [F.desc("review_count")]),
         _render(t["trend_weekly"], "trend_weekly", [F.desc("period_start")]),
         _render(t["trend_monthly"], "trend_monthly", [F.desc("period_start")]),
         _render(t["category_sentiment"], "category_sentiment", [F.desc("review_count"), F.asc("primary_category")]),
-        _render(t["title_sentiment"], "title_sentiment", [F.desc("review_count"), F.asc("title")]),
+        _render(t["title_sentiment"], "title_sentiment", [F.desc("review_count"), F.asc("title")], by_title=True),
         _render(t["text_length_by_bucket"], "text_length_by_bucket", [F.asc("rating_bucket")]),
         t["digest"].select(F.lit("weekly_digest").alias("source"),
                            F.row_number().over(Window.orderBy("section", "ordinal")).cast("int").alias("row_no"),

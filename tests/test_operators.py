@@ -14,7 +14,9 @@ from reviewscope.operators.char_ngrams import char_grams, retrieve
 from reviewscope.operators.dedupe import asc_key, desc_number_key, desc_time_key, keep_first
 from reviewscope.operators.lexicon import NEGATORS, with_lexicon_sentiment
 from reviewscope.operators.ngrams import top_terms, with_terms
+from reviewscope.operators.numbering import numbered
 from reviewscope.operators.quantiles import exact_quantile
+from reviewscope.operators.tfidf import term_frequencies, tfidf_vectors, vocabulary
 
 
 def brute_sentiment(text, lex):
@@ -225,3 +227,30 @@ def test_directions_need_fewer_passes_than_a_random_start(spark):
         assert informed.loss <= 1.001 * drawn.loss
         passes += informed.n_iter, drawn.n_iter
     assert passes[0] < passes[1]
+
+
+def test_tfidf_matches_brute_force(spark):
+    rng = random.Random(3)
+    texts = [rng.choices("abcdefg", weights=[9, 7, 5, 3, 2, 1, 1], k=rng.randrange(12)) for _ in range(60)] + [[], None, ["a"] * 500, ["unknown"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, terms array<string>")
+    assert {r.id: {e.term: e.tf for e in r.tf or []} for r in docs.select("id", term_frequencies("terms").alias("tf")).collect()} == {
+        i: dict(Counter(terms or [])) for i, terms in enumerate(texts)}
+    held = Counter(term for terms in texts for term in set(terms or []))
+    idf = {term: math.log((1 + len(texts)) / (1 + n)) + 1 for term, n in held.items() if n >= 2}
+    got = {r.id: {e.term: round(e.weight, 9) for e in r.vec} for r in tfidf_vectors(
+        docs, "id", "terms", vocabulary(docs, "terms", F.lit(len(texts)), 2, 0.0, 100)).collect()}
+    want = {}
+    for i, terms in enumerate(texts):
+        weights = {term: n * idf[term] for term, n in Counter(terms or []).items() if term in idf}
+        norm = math.sqrt(sum(w * w for w in weights.values()))
+        if weights:
+            want[i] = {term: round(w / norm, 9) for term, w in weights.items()}
+    assert got == want
+
+
+def test_rows_are_numbered_in_order(spark):
+    values = [(v,) for v in random.Random(5).sample(range(9000), 5000)] + [(None,)]
+    rows = spark.createDataFrame(values, "v int").repartition(7)
+    got = {r.v: r.number for r in numbered(rows, [F.desc("v")], "number").collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted((v for v, in values if v is not None), reverse=True))} | {None: len(values)}
+    assert numbered(rows.limit(0), [F.desc("v")], "number").count() == 0
