@@ -146,6 +146,13 @@ def test_top_terms_matches_counter(spark):
     assert got == [(i + 1, t, occ[t]) for i, t in enumerate(ranked)]
 
 
+def test_stop_words_are_not_searched_one_by_one(spark):
+    stops = spark.createDataFrame([("The",), ("on",)], "word string")
+    df = with_terms(spark.createDataFrame([("the app on phone",), ("on the",), (None,)], "t string"), "t", stops)
+    assert [r.terms for r in df.collect()] == [["app", "phone", "app phone"], [], None]
+    assert "array_contains" not in df._jdf.queryExecution().toString()
+
+
 def test_nmf_recovers_planted_topics(spark):
     rng = np.random.RandomState(0)
     k, v = 3, 30
