@@ -26,6 +26,12 @@ def test_clean_and_normalize_text(spark):
     assert [r.n2 for r in again] == [r.n for r in rows]
 
 
+def test_empty_texts_are_found_without_normalising(spark):
+    raw = ["", "😀😀 。", "http://x.y/z", "HTTP://x.y !", "http://x.y ok", "É", "K", "'", "5", "http"]
+    rows = one_col(spark, [*raw, "\u212a"]).select(text.is_empty(F.col("v")).alias("e"), text.normalize_text(F.col("v")).alias("n")).collect()  # the last is the Kelvin sign
+    assert [r.e for r in rows] == [r.n == "" for r in rows]
+
+
 def test_parse_score(spark):
     raw = [" 4 ", "4.0", "", "N/A", "five", "-", "0", "10", None, "2.5", "6"]
     got = [r[0] for r in one_col(spark, raw).select(parse.parse_score(F.col("v"))).collect()]
