@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from reviewscope.functions.text import clean_text, normalize_text, text_length, word_count
 from reviewscope.operators import nmf
 from reviewscope.operators import char_ngrams
 from reviewscope.operators.char_ngrams import char_grams, retrieve
@@ -17,6 +18,7 @@ from reviewscope.operators.ngrams import top_terms, with_terms
 from reviewscope.operators.numbering import numbered
 from reviewscope.operators.quantiles import exact_quantile
 from reviewscope.operators.tfidf import term_frequencies, tfidf_vectors, vocabulary
+from reviewscope.plans.ingest import with_parsed_text
 
 
 def brute_sentiment(text, lex):
@@ -153,6 +155,21 @@ def test_stop_words_are_not_searched_one_by_one(spark):
     assert "array_contains" not in df._jdf.queryExecution().toString()
 
 
+def test_review_texts_are_parsed_by_the_batch_like_short_fields(spark):
+    # made-up texts with all kinds of white space, letters that change in lower case, and addresses
+    spaces = "\t\n\x0b\x0c\r\x1c\x1f \x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u200b\ufeff"
+    texts = [None, "", "  ", "http", "https://a.b/c?d e", "Don't  STOP\u00e9t\u00e9 http:// now", "\u0130stanbul 5\u212a", "\U0001f600 ok \U0001f600",
+             *(f"{space}A{space}{space} b{space}" for space in spaces)]
+    rows = spark.createDataFrame([(text,) for text in texts], "raw string")
+    parsed = with_parsed_text(rows.withColumn("review_text", F.col("raw")))
+    short = clean_text(F.col("raw"))
+    wanted = parsed.select(short, normalize_text(short), text_length(short), word_count(normalize_text(short)), normalize_text(short) == "")
+    got = parsed.select("review_text", "review_text_clean", "review_text_length", "review_word_count", "is_empty_review")
+    assert list(map(tuple, got.collect())) == list(map(tuple, wanted.collect()))
+    plan = parsed.where("not is_empty_review")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "regexp_replace" not in plan
+
+
 def test_nmf_recovers_planted_topics(spark):
     rng = np.random.RandomState(0)
     k, v = 3, 30
