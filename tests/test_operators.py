@@ -14,7 +14,7 @@ from reviewscope.operators import char_ngrams
 from reviewscope.operators.char_ngrams import char_grams, retrieve
 from reviewscope.operators.dedupe import asc_key, desc_number_key, desc_time_key, keep_first
 from reviewscope.operators.lexicon import NEGATORS, with_lexicon_sentiment
-from reviewscope.operators.ngrams import top_terms, with_terms
+from reviewscope.operators.ngrams import term_stats, top_terms, with_terms
 from reviewscope.operators.numbering import numbered
 from reviewscope.operators.quantiles import exact_quantile
 from reviewscope.operators.tfidf import term_frequencies, tfidf_vectors, vocabulary
@@ -170,6 +170,13 @@ def test_review_texts_are_parsed_by_the_batch_like_short_fields(spark):
     assert plan.count("ArrowEvalPython") == 1 and "regexp_replace" not in plan
 
 
+def test_terms_are_counted_before_they_are_spread_over_rows(spark):
+    docs = [("a", ["x", "y", "x"]), ("a", ["x"]), (None, ["x"]), ("a", []), ("a", None)]
+    stats = term_stats(spark.createDataFrame(docs, "g string, terms array<string>"), "terms", ["g"])
+    assert {tuple(row) for row in stats.collect()} == {("a", "x", 3, 2), ("a", "y", 1, 1), (None, "x", 1, 1)}
+    assert "Generate" not in stats._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nmf_recovers_planted_topics(spark):
     rng = np.random.RandomState(0)
     k, v = 3, 30
