@@ -5,22 +5,27 @@ then the ``max_features`` most frequent (ties by term). idf is the smoothed
 ln((1 + n) / (1 + df)) + 1, and each document's tf * idf vector is scaled to
 unit length.
 
-Weighting runs as: term frequencies inside each row -> explode -> broadcast
-hash join with the vocabulary (at most ``max_features`` rows, so bounded) ->
-regroup per document. A document's exploded rows sit in one task, so the
-regrouping is combined map-side and the shuffle carries one row per document.
-(A vocabulary map value would make every lookup a linear scan of the keys.)
+The vocabulary is small enough for every task, so documents are weighted where
+they are, by the batch, and never shuffled.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.operators.ngrams import term_stats
 
+# Documents are weighted in tasks; ship the code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def vocabulary(docs: DataFrame, terms_col: str, n_docs, min_df_floor: int, min_df_share: float,
                max_features: int) -> DataFrame:
@@ -57,20 +62,32 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def weigh(lists: pa.Array, terms: pa.Array, idf: np.ndarray) -> pa.Array:
+    """The unit-length vector of each term list, ordered by place in ``terms``; empty if it holds none of them."""
+    place = pc.index_in(lists.flatten(), value_set=terms)
+    known = place.is_valid().to_numpy(zero_copy_only=False)
+    row = pc.list_parent_indices(lists).to_numpy()[known].astype(np.int64)
+    cell, count = np.unique(row * len(terms) + place.drop_null().to_numpy(), return_counts=True)
+    row, idx = np.divmod(cell, max(len(terms), 1))
+    weight = count * idf[idx]
+    norm = np.sqrt(np.bincount(row, weights=weight * weight, minlength=len(lists)))
+    entries = pa.StructArray.from_arrays([pa.array(idx, pa.int32()), terms.take(pa.array(idx)), pa.array(weight / norm[row])], ["idx", "term", "weight"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(lists) + 1)), pa.int32()), entries)
+
+
 def tfidf_vectors(docs: DataFrame, doc_id: str, terms_col: str, vocab: DataFrame,
                   carry: list[str] = ()) -> DataFrame:
     """One row per document holding a vocabulary term: ``doc_id``, carried columns and
     ``vec`` ARRAY<STRUCT<idx, term, weight>> (unit length, ordered by idx)."""
-    carry = [c for c in carry if c != doc_id]
-    exploded = docs.select(doc_id, *carry, F.explode(term_frequencies(terms_col)).alias("e"))
-    # The vocabulary holds at most max_features rows: a bounded broadcast side.
-    joined = exploded.join(F.broadcast(vocab.select("term", "idx", "idf")),
-                           F.col("e.term") == F.col("term"), "inner")
-    weighted = joined.select(doc_id, *carry, "idx", "term", (F.col("e.tf") * F.col("idf")).alias("w"))
-    grouped = weighted.groupBy(doc_id).agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.sort_array(F.collect_list(F.struct("idx", "term", "w"))).alias("_raw"),
-        F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    vec = F.transform("_raw", lambda e: F.struct(e["idx"].alias("idx"), e["term"].alias("term"),
-                                                 (e["w"] / F.col("_norm")).alias("weight")))
-    return grouped.select(doc_id, *carry, vec.alias("vec"))
+    # At most max_features rows.
+    listed = sorted((row.idx, row.term, row.idf) for row in vocab.select("idx", "term", "idf").collect())
+    shared = docs.sparkSession.sparkContext.broadcast(([term for _, term, _ in listed], np.array([idf for *_, idf in listed])))
+
+    @F.arrow_udf("array<struct<idx: int, term: string, weight: double>>")
+    def vectors(lists: pa.Array) -> pa.Array:
+        terms, idf = shared.value
+        return weigh(lists, pa.array(terms, pa.string()), idf)
+
+    # The filter would otherwise run the function once more, for itself.
+    weighted = docs.select(doc_id, *(c for c in carry if c != doc_id), vectors.asNondeterministic()(terms_col).alias("vec"))
+    return weighted.where(F.size("vec") > 0)

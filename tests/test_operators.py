@@ -177,6 +177,15 @@ def test_terms_are_counted_before_they_are_spread_over_rows(spark):
     assert "Generate" not in stats._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_are_weighted_without_a_shuffle(spark):
+    vocab = spark.createDataFrame([(0, "a", 3, 1.0), (1, "b", 1, 2.0)], "idx int, term string, doc_freq long, idf double")
+    docs = spark.createDataFrame([(1, "m", ["b", "a", "c", "a"]), (2, "n", ["c"]), (3, None, None)], "id int, kept string, terms array<string>")
+    vectors = tfidf_vectors(docs, "id", "terms", vocab, ["kept"])
+    (row,) = vectors.collect()
+    assert (row.id, row.kept, [(e.idx, e.term, round(e.weight, 9)) for e in row.vec]) == (1, "m", [(0, "a", round(0.5 ** 0.5, 9)), (1, "b", round(0.5 ** 0.5, 9))])
+    assert "Exchange" not in vectors._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nmf_recovers_planted_topics(spark):
     rng = np.random.RandomState(0)
     k, v = 3, 30
