@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from reviewscope.plans.topics import theme_summary_of
+from reviewscope.plans.topics import theme_summary_of, themed_of
 
 COLUMNS = ("source_key string, item_id bigint, review_date timestamp, review_score double, review_text_clean string, "
            "title string, primary_category string, helpful_count bigint, review_text string, review_id string")
@@ -27,3 +27,11 @@ def test_theme_summary(spark):
     assert (theme.recent_7d_count, theme.recent_30d_count, theme.recent_30d_growth_rate) == (10, 10, 0.0)
     # 40 * 20/40 + 25 * 3.5/4 + 20 * 1/2 + 15 * 4/4
     assert (theme.average_rating, theme.priority_score, theme.priority_level) == (1.5, 66.88, "high")
+
+
+def test_themes_are_found_without_a_shuffle(spark):
+    cands = spark.createDataFrame([("1", "ads ads login"), ("2", "login"), ("3", "none"), ("4", "")], "review_id string, review_text_clean string")
+    terms = spark.createDataFrame([("login", "Access", 3.0), ("login", "Start", 3.0), ("ads", "Ads", 2.0)], "term string, theme string, weight double")
+    themed = themed_of(cands, spark.createDataFrame([("the",)], "word string"), terms)
+    assert {(row.review_id, row.theme, row.strength) for row in themed.collect()} == {("1", "Ads", 4.0), ("2", "Access", 3.0)}
+    assert "Exchange" not in themed._jdf.queryExecution().executedPlan().toString()
