@@ -69,7 +69,7 @@ def rival_gaps_of(base: DataFrame, stop_words: DataFrame, theme_terms: DataFrame
     """
     sizes = materialize(base.groupBy(*agg.TITLE).agg(F.count("*").alias("review_count")))
     rivals = sizes.groupBy(*agg.CATEGORY).agg(F.sum("review_count").alias("all_reviews"), F.count("*").alias("titles")).where("titles > 1")
-    complaints = materialize(candidates_of(base).select("review_id", *agg.TITLE, "review_text_clean"))
+    complaints = candidates_of(base).select("review_id", *agg.TITLE, "review_text_clean")
     own = materialize(themed_of(complaints, stop_words, theme_terms).groupBy(*agg.TITLE, "theme").agg(F.count("*").alias("complaints")))
     themes = own.groupBy(*agg.CATEGORY, "theme").agg(F.sum("complaints").alias("all_complaints"))
     rows = (sizes.join(rivals, agg.CATEGORY).join(themes, agg.CATEGORY).join(own, [*agg.TITLE, "theme"], "left")

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 from reviewscope.operators.lexicon import with_lexicon_sentiment
+from reviewscope.plans import complaints
 from reviewscope.plans.complaints import rival_gaps_of
 from reviewscope.plans.learned_lexicon import learned_lexicon_of
 from reviewscope.plans.quality import split_by_faults
@@ -59,3 +60,15 @@ def test_complaints_of_rivals(spark):
         ("A", "account"): (4, 6, 3, 1, round(3 / 4 - 1 / 6, 6)), ("A", "ads"): (4, 6, 1, 0, 0.25),
         ("B", "account"): (4, 6, 1, 3, round(1 / 4 - 3 / 6, 6)), ("B", "ads"): (4, 6, 0, 1, round(-1 / 6, 6)),
         ("C", "account"): (2, 8, 0, 4, -0.5), ("C", "ads"): (2, 8, 0, 1, -0.125)}
+
+
+def test_rival_gaps_keep_no_copy_of_the_texts(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(complaints, "materialize", lambda df: kept.append(df.columns) or df)
+    # made-up reviews for the test
+    base = spark.createDataFrame([(str(i), "app", f"App {i % 2}", "Tools", "account locked", True, False, False) for i in range(4)],
+                                 "review_id string, entity_type string, title string, primary_category string, review_text_clean string, "
+                                 "is_low_score boolean, is_empty_review boolean, is_abnormal_text boolean")
+    terms = spark.createDataFrame([("account", "login", 1.0)], "term string, theme string, weight double")
+    assert rival_gaps_of(base, spark.createDataFrame([("the",)], "word string"), terms).count() == 2
+    assert kept and not any("review_text_clean" in columns for columns in kept)
