@@ -20,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -31,10 +32,14 @@ from .store import read_table, stored
 #: One word in so many starts a new chunk.
 CHUNK_WORDS = 16
 UNKNOWN = "und"
-#: Chunks with a frequent phrase of which one is first looked at for its words.
+#: Chunks of which one is first looked at for the words of frequent phrases.
 SPELT_ONE_IN = 64
+#: Chunks that are stored as one row.
+PACKED = 1 << 16
 #: Counted phrases that a task gathers before it passes them on.
 _GATHERED = 1 << 21
+#: Phrases that a task remembers as spelt.
+_REMEMBERED_BITS = 20
 _MARKS = np.zeros(256, dtype=bool)
 _MARKS[[*b".,;:!?\n\v\f\r"]] = True
 
@@ -74,17 +79,47 @@ def parse(documents: DataFrame, longest: int) -> DataFrame:
             .groupBy("lang", "chunk", "own").agg(F.count("*").alias("n")))
 
 
+def _packed(dictionary: DataFrame) -> DataFrame:
+    """The dictionary with thousands of chunks of a language in each row (lang, words, chunks):
+    words is the number of words in the texts that they stand for, chunks an Arrow table.
+    Every count reads the dictionary again, and few large rows are read much faster."""
+    def rows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        langs, words, chunks = table["lang"].unique(), [], []
+        for lang in langs:
+            own = table.filter(pc.equal(table["lang"], lang)).drop_columns("lang").combine_chunks()
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, own.schema) as stream:
+                stream.write_table(own)
+            words.append(pc.sum(pc.multiply(own["own"], own["n"])).as_py())
+            chunks.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_arrays([langs, pa.array(words, pa.int64()), pa.array(chunks, pa.binary())], names=["lang", "words", "chunks"])
+
+    def pack(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
+        for batch in source:
+            gathered.append(batch)
+            size += len(batch)
+            if size >= PACKED:
+                yield rows(gathered)
+                gathered, size = [], 0
+        if size:
+            yield rows(gathered)
+
+    return dictionary.mapInArrow(pack, "lang string, words long, chunks binary")
+
+
 class _Phrases:
     """The phrases of a slice of chunks, by hash, first word and number of words."""
 
-    def __init__(self, part: Slice, lang: np.ndarray, own: np.ndarray) -> None:
+    def __init__(self, part: Slice, lang: np.uint64, own: np.ndarray) -> None:
         self.words: Words = words(part)
         count = np.diff(self.words.first)
         self.chunk = np.repeat(np.arange(len(count)), count)
         place = np.arange(len(self.chunk)) - self.words.first[:-1][self.chunk]
         self.owned = place < own[self.chunk]
         self.left = count[self.chunk] - place
-        self.lang = lang[self.chunk]
+        self.lang = lang
 
     def of(self, width: int) -> np.ndarray:
         """The hash of the phrase of ``width`` words from each word on, also where it would
@@ -93,23 +128,27 @@ class _Phrases:
         return mix(windows(padded, width) ^ self.lang)
 
 
-def _each(source: Iterator[pa.RecordBatch]) -> Iterator[tuple[Slice, _Phrases, pa.Array, np.ndarray]]:
-    """Slices of a dictionary with their phrases, languages and frequencies."""
+def _each(source: Iterator[pa.RecordBatch], one_in: int = 1) -> Iterator[tuple[Slice, _Phrases, str, np.ndarray]]:
+    """Slices of a packed dictionary, or of one in so many of its chunks, with their phrases,
+    language and frequencies."""
     for batch in source:
-        names = batch.column(0).dictionary_encode()
-        codes = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in names.dictionary.to_pylist()]
-        lang = np.array(codes, dtype=np.uint64)[names.indices.to_numpy()]
-        own, n = (batch.column(i).to_numpy() for i in (2, 3))
-        for part in slices(batch.column(1)):
-            rows = slice(part.first, part.first + len(part.offsets) - 1)
-            yield part, _Phrases(part, lang[rows], own[rows]), batch.column(0)[rows], n[rows]
+        for name, chunks in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
+            lang = np.uint64(int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little"))
+            table = pa.ipc.open_stream(chunks.as_buffer()).read_all().combine_chunks()
+            if one_in > 1:
+                table = table.take(pa.array(np.arange(0, len(table), one_in))).combine_chunks()
+            own, n = table["own"].to_numpy(), table["n"].to_numpy()
+            for part in slices(table["chunk"]):
+                rows = slice(part.first, part.first + len(part.offsets) - 1)
+                yield part, _Phrases(part, lang, own[rows]), name, n[rows]
 
 
 def _summed(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, number = np.unique(np.concatenate(grams), return_inverse=True)
-    total = np.zeros(len(distinct), dtype=np.int64)
-    np.add.at(total, number, np.concatenate(counts))
-    return distinct, total
+    gram = np.concatenate(grams)
+    order = np.argsort(gram)
+    gram = gram[order]
+    first = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1]))[:len(gram)])
+    return gram[first], np.add.reduceat(np.concatenate(counts)[order], first) if len(first) else np.empty(0, np.int64)
 
 
 def _count(dictionary: DataFrame, widths: tuple[int, ...], least_count: int, parts: DataFrame | None = None) -> DataFrame:
@@ -148,26 +187,26 @@ def _count(dictionary: DataFrame, widths: tuple[int, ...], least_count: int, par
 
 
 def _spelt(dictionary: DataFrame, grams: DataFrame, longest: int, one_in: int = 1) -> DataFrame:
-    """(gram, lang, phrase) for the hashes ``grams``, read off one in so many of the chunks
-    that hold each; rare phrases may then be missing."""
+    """(gram, lang, phrase) for the hashes ``grams``, read off one in so many of the chunks;
+    rare phrases may then be missing."""
     table = dictionary.sparkSession.sparkContext.broadcast(bit_table(grams, "gram"))
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, dtype=np.uint64)
-        for part, phrases, lang, _ in _each(source):
-            starts, ends, first, data = phrases.words.starts, phrases.words.ends, phrases.words.first, part.data.tobytes()
-            draw = np.add.reduceat(phrases.words.hashes, first[:-1])[phrases.chunk]
+        # Each phrase has one place here, and may lose it to another; it is then spelt once more.
+        seen = np.zeros(1 << _REMEMBERED_BITS, dtype=np.uint64)
+        for part, phrases, lang, _ in _each(source, one_in):
+            starts, ends, data = phrases.words.starts, phrases.words.ends, part.data.tobytes()
             for width in range(1, longest + 1):
                 gram = phrases.of(width)
-                at = np.flatnonzero(phrases.owned & (phrases.left >= width) & (mix(gram ^ draw) % np.uint64(one_in) == 0))
-                at = at[has_bit(table.value, gram[at])]
-                fresh, own = np.unique(gram[at], return_index=True)
-                new = ~np.isin(fresh, seen, assume_unique=True)
-                fresh, at = fresh[new], at[own[new]]
-                seen = np.concatenate((seen, fresh))
+                at = np.flatnonzero(phrases.owned & (phrases.left >= width) & has_bit(table.value, gram))
+                place = (gram[at] & np.uint64(len(seen) - 1)).astype(np.int64)
+                new = seen[place] != gram[at]
+                fresh, own = np.unique(gram[at[new]], return_index=True)
+                at = at[new][own]
+                seen[place[new][own]] = fresh
                 spelt = [b" ".join(data[a:b].split()) for a, b in zip(starts[at].tolist(), ends[at + width - 1].tolist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(fresh.view(np.int64)), lang.take(pa.array(phrases.chunk[at])), pa.array(spelt, pa.binary()).cast(pa.string())],
+                    [pa.array(fresh.view(np.int64)), pa.repeat(lang, len(at)), pa.array(spelt, pa.binary()).cast(pa.string())],
                     names=["gram", "lang", "phrase"])
 
     return (dictionary.mapInArrow(batches, "gram long, lang string, phrase string")
@@ -178,13 +217,13 @@ def _spelt(dictionary: DataFrame, grams: DataFrame, longest: int, one_in: int =
 def phrase_counts(documents: DataFrame, longest: int = 5, least_count: int = 100) -> tuple[DataFrame, DataFrame]:
     """All phrases of 1 to ``longest`` (2 or more) words that occur ``least_count`` times in
     their language (lang, phrase, n), and all words of each language (lang, words)."""
-    dictionary = stored(parse(documents, longest))
+    dictionary = stored(_packed(parse(documents, longest)))
     single = _count(dictionary, (1,), least_count)
     double = _count(dictionary, (2,), least_count, single)
     frequent = single.union(double)
     if longest > 2:
         frequent = frequent.union(_count(dictionary, tuple(range(3, longest + 1)), least_count, double))
-    total = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("words"))
+    total = dictionary.groupBy("lang").agg(F.sum("words").alias("words"))
     # Most frequent phrases stand in many chunks; a few of those are enough to spell them.
     spelt = stored(_spelt(dictionary, frequent, longest, SPELT_ONE_IN))
     rest = _spelt(dictionary, stored(frequent.join(spelt, "gram", "left_anti")), longest)

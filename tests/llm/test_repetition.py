@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from reviewscope.llm import collocations as phrases
 from reviewscope.llm.collocations import collocations
 from reviewscope.llm.common_lines import without_common_lines
 from reviewscope.llm.hashing import slices
@@ -121,3 +122,11 @@ def test_collocations_match_brute_force(spark, longest):
         got = sorted(map(tuple, collocations(table, longest, least, top).collect()))
         assert got and got == _phrases(rows + rows[:50], longest, least, top)
     assert collocations(table.limit(0)).count() == 0
+
+
+def test_chunks_of_a_language_are_stored_together(spark):
+    # made-up texts for the test
+    texts = [("en", f"one {i} two, three four") for i in range(500)] + [(None, "five six"), ("de", None)]
+    chunks = phrases.parse(spark.createDataFrame(texts, "lang string, text string"), 5).coalesce(1)
+    rows = phrases._packed(chunks).select("lang", "words").orderBy("lang").collect()
+    assert [tuple(row) for row in rows] == [("en", 2500), ("und", 2)]
