@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reviewscope.functions.text import clean_text, normalize_text, text_length, word_count
@@ -17,7 +18,9 @@ from reviewscope.operators.lexicon import NEGATORS, with_lexicon_sentiment
 from reviewscope.operators.ngrams import term_stats, top_terms, with_terms
 from reviewscope.operators.numbering import numbered
 from reviewscope.operators.quantiles import exact_quantile
+from reviewscope.operators.review_texts import parse_texts
 from reviewscope.operators.tfidf import term_frequencies, tfidf_vectors, vocabulary
+from reviewscope.plans.base import DEDUPE_KEY, dedupe_stored
 from reviewscope.plans.ingest import with_parsed_text
 
 
@@ -316,3 +319,28 @@ def test_rows_are_numbered_in_order(spark):
     got = {r.v: r.number for r in numbered(rows, [F.desc("v")], "number").collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted((v for v, in values if v is not None), reverse=True))} | {None: len(values)}
     assert numbered(rows.limit(0), [F.desc("v")], "number").count() == 0
+
+
+def test_texts_of_a_batch_keep_apart():
+    texts = ["see http://a.b", " x ", None, "! ", "Don\u2019t  STOP\n\u0130n", "http", "2 - b !"]
+    parsed = parse_texts(pa.array(texts))
+    assert parsed.field("clean").to_pylist() == ["see", "x", "", "", "don t stop i n", "http", "2 b"]
+    assert parsed.field("words").to_pylist() == [1, 1, 0, 0, 5, 1, 2]
+    assert parse_texts(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_reviews_that_are_there_once_are_not_sorted(spark):
+    key = "source_key string, item_id long, review_date timestamp, review_score double, review_text_clean string"
+    rows = [("app", 1, None, None, "a", 1, "x"), ("app", 1, None, None, "a", 3, "y"), ("app", 1, None, 2.0, "a", 1, "z"), ("game", None, None, None, None, 2, None)]
+    parsed = spark.createDataFrame(rows, f"{key}, helpful_count long, review_text string").withColumn("crawled_at", F.lit(None).cast("timestamp"))
+    found = dedupe_stored(parsed.withColumn("key_hash", F.xxhash64(*DEDUPE_KEY)))
+    assert sorted((r.review_text or "", r.helpful_count, r.copies) for r in found.collect()) == [("", 2, 1), ("y", 3, 2), ("z", 1, 1)]
+
+
+def test_keywords_are_counted_where_they_are_found(spark):
+    docs = spark.createDataFrame([("low", "slow app slow app"), ("low", "slow"), ("high", "the app")], "g string, text string")
+    stops = spark.createDataFrame([("the",)], "word string")
+    top = top_terms(docs, "text", 2, 1, 0.0, 3000, ["g"], stop_words=stops)
+    assert sorted(map(tuple, top.collect())) == [("high", 1, "app", 1), ("low", 1, "slow", 3), ("low", 2, "app", 2)]
+    # Lists of terms would go through a column of their own.
+    assert "ArrowEvalPython" not in top._jdf.queryExecution().executedPlan().toString()
