@@ -18,10 +18,13 @@ Stops when the relative loss decrease falls below ``tol`` or after
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -33,6 +36,7 @@ from reviewscope.operators.directions import StartFactors, start_factors
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 4096
+_BLOCK_TYPES = (np.int64, np.int64, np.float64)
 INNER_SWEEPS = 20
 #: The start needs no exact directions.
 START_TOL = 0.01
@@ -45,25 +49,19 @@ class NMFModel:
     loss: float                  # ||X - W H||_F^2 at the last pass
 
 
-def _blocks(rows, n_features):
-    """Pack (idx, weight) rows of one partition into CSR blocks."""
-    buf_i, buf_w = [], []
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack (index, weight) lists into CSR blocks: row ends, column numbers and values as bytes."""
+    for batch in batches:
+        for first in range(0, len(batch), BLOCK_ROWS):
+            idx, weights = batch.slice(first, BLOCK_ROWS).columns
+            lengths = pc.fill_null(pc.list_value_length(idx), 0).to_numpy(zero_copy_only=False)
+            parts = (np.concatenate(([0], np.cumsum(lengths))), idx.flatten().to_numpy(zero_copy_only=False), weights.flatten().to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part.astype(kind).tobytes()], pa.binary()) for part, kind in zip(parts, _BLOCK_TYPES, strict=True)], ["ends", "indices", "data"])
 
-    def pack():
-        lengths = np.fromiter((len(i) for i in buf_i), dtype=np.int64, count=len(buf_i))
-        indptr = np.concatenate([[0], np.cumsum(lengths)])
-        indices = np.concatenate(buf_i).astype(np.int64) if buf_i else np.zeros(0, np.int64)
-        data = np.concatenate(buf_w).astype(np.float64) if buf_w else np.zeros(0)
-        return indptr, indices, data
 
-    for r in rows:
-        buf_i.append(np.asarray(r[0] or [], dtype=np.int64))
-        buf_w.append(np.asarray(r[1] or [], dtype=np.float64))
-        if len(buf_i) >= BLOCK_ROWS:
-            yield pack()
-            buf_i, buf_w = [], []
-    if buf_i:
-        yield pack()
+def _unpacked(row) -> tuple[np.ndarray, ...]:
+    return tuple(np.frombuffer(part, kind) for part, kind in zip(row, _BLOCK_TYPES, strict=True))
 
 
 def solve_w(indptr, indices, data, H, gram, start=None):
@@ -107,15 +105,14 @@ def _update_h(H, wtw, wtx, sweeps=INNER_SWEEPS):
     return H
 
 
-def _packed(docs: DataFrame, idx_col: str, weight_col: str, n_features: int):
-    return (docs.select(idx_col, weight_col).rdd
-            .mapPartitions(lambda rows: _blocks(rows, n_features))
-            .persist(StorageLevel.MEMORY_AND_DISK))
+def _packed(docs: DataFrame, idx_col: str, weight_col: str):
+    return (docs.select(idx_col, weight_col).mapInArrow(_blocks, "ends binary, indices binary, data binary").rdd
+            .map(_unpacked).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def start_of(docs: DataFrame, idx_col: str, weight_col: str, n_features: int, k: int, n_rows: int, seed: int = 42) -> StartFactors:
     """The start factors of ``docs`` from exact directions; ``n_rows`` also counts rows without a weight."""
-    blocks = _packed(docs, idx_col, weight_col, n_features)
+    blocks = _packed(docs, idx_col, weight_col)
     try:
         return start_factors(blocks, n_rows, n_features, k, seed)
     finally:
@@ -130,7 +127,7 @@ def fit(docs: DataFrame, idx_col: str, weight_col: str, n_features: int, k: int,
     """
     spark = docs.sparkSession
     sc = spark.sparkContext
-    blocks = _packed(docs, idx_col, weight_col, n_features)
+    blocks = _packed(docs, idx_col, weight_col)
     try:
         total, n_rows = blocks.map(lambda b: (float(b[2].sum()), len(b[0]) - 1)).fold(
             (0.0, 0), lambda a, c: (a[0] + c[0], a[1] + c[1]))

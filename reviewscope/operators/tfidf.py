@@ -21,16 +21,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.operators.ngrams import term_stats
+from reviewscope.operators.ngrams import term_stats, text_term_stats
 
 # Documents are weighted in tasks; ship the code with them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def vocabulary(docs: DataFrame, terms_col: str, n_docs, min_df_floor: int, min_df_share: float,
-               max_features: int) -> DataFrame:
-    """(idx, term, doc_freq, idf) with idx 0-based in frequency order; at most max_features rows."""
-    stats = term_stats(docs, terms_col)
+               max_features: int, stop_words: DataFrame | None = None) -> DataFrame:
+    """(idx, term, doc_freq, idf) with idx 0-based in frequency order; at most max_features rows.
+
+    With ``stop_words``, ``terms_col`` holds texts instead of lists of terms.
+    """
+    stats = term_stats(docs, terms_col) if stop_words is None else text_term_stats(docs, terms_col, stop_words)
     floor_ = F.greatest(F.lit(min_df_floor), F.floor(n_docs * F.lit(min_df_share)))
     passing = stats.where(F.col("doc_freq") >= floor_)
     ranked = passing.withColumn(

@@ -22,6 +22,7 @@ from reviewscope.operators.review_texts import parse_texts
 from reviewscope.operators.tfidf import term_frequencies, tfidf_vectors, vocabulary
 from reviewscope.plans.base import DEDUPE_KEY, dedupe_stored
 from reviewscope.plans.ingest import with_parsed_text
+from reviewscope.plans.topics import tfidf_of
 
 
 def brute_sentiment(text, lex):
@@ -344,3 +345,12 @@ def test_keywords_are_counted_where_they_are_found(spark):
     assert sorted(map(tuple, top.collect())) == [("high", 1, "app", 1), ("low", 1, "slow", 3), ("low", 2, "app", 2)]
     # Lists of terms would go through a column of their own.
     assert "ArrowEvalPython" not in top._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vocabulary_is_counted_once(spark):
+    docs = spark.createDataFrame([(i, "slow app") for i in range(6)], "review_id long, review_text_clean string")
+    vectors, words = tfidf_of(docs, spark.createDataFrame([("the",)], "word string"))
+    assert [tuple(r)[:3] for r in words.orderBy("idx").collect()] == [(0, "app", 6), (1, "slow", 6), (2, "slow app", 6)]
+    assert vectors.count() == 6
+    # A stored table has no steps left.
+    assert "MapInArrow" not in words._jdf.queryExecution().executedPlan().toString()
